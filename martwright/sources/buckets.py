@@ -1,0 +1,103 @@
+"""Keyed tables that take batches of changes without being rewritten as a whole."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.sources.scratch import materialize_measured
+from martwright.sources.tables import (
+    declare_table,
+    new_version_folder,
+    quote_name,
+    quote_text,
+    read_table,
+    table_exists,
+)
+
+BUCKET = "key_bucket"
+_COUNT_PROPERTY = "martwright.buckets"
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet table partitioned by a hash of its key columns.
+
+    A batch rewrites only the buckets that its keys fall in. Each bucket switches to its new files in one
+    catalog update, so a stop leaves every bucket whole, old or new, and running the batch again finishes it.
+    """
+
+    spark: SparkSession
+    name: str
+    keys: Sequence[str]
+    bucket_count: int
+
+    @classmethod
+    def open(
+        cls, name: str, like: DataFrame, keys: Sequence[str], bucket_count: int | None = None
+    ) -> BucketedTable:
+        """Open the table, first creating it empty with the columns of ``like`` if it is absent.
+
+        The number of buckets is fixed at creation, by default one per core of the cluster.
+        """
+        spark, table = like.sparkSession, quote_name(name)
+        if not table_exists(spark, name):
+            declare_table(like.withColumn(BUCKET, F.lit(0)), name, new_version_folder(spark, name), [BUCKET])
+        recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_COUNT_PROPERTY)
+        if recorded is None:
+            recorded = bucket_count or spark.sparkContext.defaultParallelism
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_COUNT_PROPERTY}' = '{recorded}')")
+        if bucket_count not in (None, int(recorded)):
+            raise ValueError(f"{name} was created with {recorded} buckets, not {bucket_count}.")
+        return cls(spark, name, tuple(keys), int(recorded))
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, by default of all."""
+        rows = read_table(self.spark, self.name)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(sorted(buckets)))
+        return rows.drop(BUCKET)
+
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[int]:
+        """Upsert a batch, and return the buckets that it touched.
+
+        ``resolve`` reduces any rows to those that the table should hold for their keys. If resolving its
+        own output again, in any mix, changes nothing, then batches may be replayed and come in any order.
+        """
+        changes, touched = materialize_measured(resolve(batch), F.collect_set(self._bucket()))
+        self.replace(touched, resolve(self.read(touched).unionByName(changes)))
+        return set(touched)
+
+    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given buckets, to which they must all belong."""
+        if not buckets:
+            return
+        table, folder, written = quote_name(self.name), new_version_folder(self.spark, self.name), Observation()
+        (
+            rows.withColumn(BUCKET, self._bucket())
+            .hint("rebalance", BUCKET)
+            .observe(written, F.collect_set(BUCKET).alias("buckets"))
+            .write.parquet(folder, partitionBy=BUCKET)
+        )
+        filled = set(written.get["buckets"])
+        if not filled <= set(buckets):
+            raise ValueError(f"Rows for {self.name} fall outside the buckets that are being replaced.")
+        listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+        existing = {int(row.partition.rpartition("=")[2]) for row in listed}
+
+        def location(bucket: int) -> str:
+            return "LOCATION " + quote_text(f"{folder}/{BUCKET}={bucket}")
+
+        if added := filled - existing:
+            partitions = " ".join(f"PARTITION ({BUCKET} = {bucket}) {location(bucket)}" for bucket in added)
+            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        for bucket in filled & existing:
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET} = {bucket}) SET {location(bucket)}")
+        for bucket in existing.intersection(buckets) - filled:
+            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BUCKET} = {bucket})")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count)).cast("int")
