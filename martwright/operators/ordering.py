@@ -8,29 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.skew import has_crowded_group
 from martwright.sources.scratch import materialize
 
-TASK_ROWS = 250_000
-
 
 def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carried: Column | None = None,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column | None = None
 ) -> DataFrame:
     """The distinct rows, each with what precedes it in its group in ascending ``order``.
 
     Adds ``position`` (from 1), ``group_rows`` and ``greatest_before``, the maximum of ``carried`` over the
     earlier rows of the group. Keys must not be null, and ``order`` must tell a group's distinct rows apart.
 
-    Group sizes are counted first. If all fit ``task_rows``, a plain window does the work. Otherwise the
-    rows are cut into ranges that are scanned in parallel, and each range is then shifted by the totals of
-    the ranges before it.
+    If no group is crowded, a plain window does the work. Otherwise the rows are cut into ranges that are
+    scanned in parallel, and each range is then shifted by the totals of the ranges before it.
     """
     carried = F.lit(None).cast("int") if carried is None else carried
-    if rows.groupBy(*keys).count().where(F.col("count") > task_rows).isEmpty():
+    if not has_crowded_group(rows, keys):
         return _scan(rows.repartition(*keys).distinct(), keys, order, carried)
 
     # Range bounds come from a sample. The checkpoint fixes them for both readers and for retried tasks.

@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
+from martwright.operators.skew import has_crowded_group
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Every row that holds its key's greatest version, ties and repeats included.
-
-    Rows with a null key or version are dropped. The maximum is combined before the shuffle and joined
-    back, so even a key whose rows are all tied can be split over many tasks.
-    """
-    greatest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return rows.join(greatest, [*keys, version], "left_semi").select(*rows.columns)
 
+def latest_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    *,
+    distinct: bool = False,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every row that holds its key's greatest version, ties included, and repeats too unless ``distinct``.
 
-def distinct_latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The distinct rows of :func:`latest_rows`, from a single scan and partitioned by the keys.
+    Rows with a null key or version are dropped.
 
-    Copies are merged before the first shuffle. Spark applies the rank filter before the second one as
-    well, so a key's superseded versions never meet in one task.
+    Normally the rows are shuffled once, by ``spread_by`` (the first few keys, by default all), and a join or
+    grouping on those columns that follows needs no shuffle of its own. If one of their values is crowded,
+    the maximum is instead combined on the map side and joined back, which Spark can split over many tasks
+    even when all rows of a key are tied.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
-    for column in [*keys, version]:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows.distinct().withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    spread_by = spread_by or keys
+    rows = rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in [*keys, version])))
+    if has_crowded_group(rows, spread_by):
+        greatest = rows.groupBy(*keys).agg(F.max(version).alias(version))
+        candidates = rows.distinct() if distinct else rows
+        return lookup(candidates, greatest, [*keys, version], "left_semi").select(*rows.columns)
+
+    spread = rows.repartition(*spread_by)
+    candidates = spread.distinct() if distinct else spread
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return candidates.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def winning_rows(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

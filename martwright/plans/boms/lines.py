@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.parsing import as_number
 from martwright.functions.text import is_blank
 from martwright.operators.joins import lookup
-from martwright.operators.versions import distinct_latest_rows, latest_rows
+from martwright.operators.versions import latest_rows
 from martwright.plans.rules import DEFAULT_RULES, EQUIPMENT_BOM, STOCK_ITEM, MartRules
 
 LINE = ("stlnr", "stlkn")
@@ -56,7 +56,8 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 def latest_versions(lines: DataFrame, details: Sequence[str] = LINE_DETAILS) -> DataFrame:
     """The distinct rows of :func:`latest_lines`, with only those details that the caller needs shuffled."""
-    return distinct_latest_rows(lines.where(is_stock_item()).select(*LINE, "stpoz", *details), LINE, "stpoz")
+    versions = lines.where(is_stock_item()).select(*LINE, "stpoz", *details)
+    return latest_rows(versions, LINE, "stpoz", distinct=True)
 
 
 def readable_status(status: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def readable_status(status: DataFrame) -> DataFrame:
 
 def live_status(status: DataFrame) -> DataFrame:
     """The latest status rows of each line and alternative, as far as they do not delete it."""
-    return distinct_latest_rows(readable_status(status), ALTERNATIVE_LINE, "counter").where(is_blank("lkenz"))
+    latest = latest_rows(readable_status(status), [*LINE, "stlal"], "counter", distinct=True, spread_by=LINE)
+    return latest.where(is_blank("lkenz"))
 
 
 def status_marks(status: DataFrame) -> DataFrame:
@@ -102,17 +104,26 @@ def active_versions(lines: DataFrame, status: DataFrame, details: Sequence[str])
     return latest_versions(lines, details).join(live_alternatives(status), list(LINE), "left_semi")
 
 
-def active_lines(lines: DataFrame, status: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each latest version once per live status row, with its material's text from ``texts``."""
-    live = latest_versions(lines).join(live_status(status), list(LINE))
-    return lookup(live, texts, "idnrk").select(
-        F.lit(EQUIPMENT_BOM).alias("stlty"),
-        *LINE,
-        "stpoz",
-        *LINE_DETAILS,
-        *(column for column in texts.columns if column != "idnrk"),
-        class_key().alias("class_key"),
-        F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM)).alias("status_key"),
-        "stlal",
-        "lkenz",
+def active_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Each latest version once per live status row, with the ERP's run-together class and status keys."""
+    return (
+        latest_versions(lines)
+        .join(live_status(status), list(LINE))
+        .select(
+            F.lit(EQUIPMENT_BOM).alias("stlty"),
+            *LINE,
+            "stpoz",
+            *LINE_DETAILS,
+            class_key().alias("class_key"),
+            F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM)).alias("status_key"),
+            "stlal",
+            "lkenz",
+        )
     )
+
+
+def with_material_text(active: DataFrame, texts: DataFrame) -> DataFrame:
+    """The :func:`active_lines` once per text of their material, which follows the line's own columns."""
+    columns = active.columns
+    columns.insert(columns.index("class_key"), "material_text")
+    return lookup(active, texts, "idnrk").select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.parsing import as_date, as_number
 from martwright.functions.text import is_filled
 from martwright.operators.changes import compare_states
-from martwright.operators.versions import distinct_latest_rows
+from martwright.operators.versions import latest_rows
 from martwright.plans.boms.lines import (
     ALTERNATIVE_LINE,
     LINE,
@@ -62,7 +62,7 @@ def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[BucketedTable
     """Upsert raw lines into the stored latest versions. Returns that table and the buckets touched."""
     versions = lines.where(is_stock_item()).select(*LINE, "stpoz", "idnrk", "menge", "datuv")
     table = BucketedTable.open(f"{namespace}.{LATEST_LINES_TABLE}", versions, ["stlnr"])
-    return table, table.merge(versions, lambda rows: distinct_latest_rows(rows, LINE, "stpoz"))
+    return table, table.merge(versions, lambda rows: latest_rows(rows, LINE, "stpoz", distinct=True))
 
 
 def merge_status_changes(

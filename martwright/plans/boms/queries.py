@@ -28,7 +28,8 @@ def bom_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def bom_active_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present content of every equipment BOM: latest versions with live status and material text."""
     landing = Landing.in_folder(spark, data_dir)
-    return lines.active_lines(landing.table("bom_lines"), landing.table("bom_status"), material_texts(landing))
+    active = lines.active_lines(landing.table("bom_lines"), landing.table("bom_status"))
+    return lines.with_material_text(active, material_texts(landing))
 
 
 def bom_line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,9 +70,9 @@ def equipment_structure(master: DataFrame, families: DataFrame, rules: MartRules
         .where(_objection(F.col("level1"), rules).isNull())
         .distinct()
     )
-    kept = lookup(trees.where(F.col("nodes_in_tree") >= rules.least_tree_size), root_models, "level1")
+    kept = lookup(paths, trees.where(F.col("nodes_in_tree") >= rules.least_tree_size), "level1", "inner")
     return (
-        lookup(paths, kept, "level1", "inner")
+        lookup(kept, root_models, "level1")
         .withColumn("levels", F.slice(path_pieces("path"), 2, rules.level_count))
         .select(
             "equnr",

@@ -10,7 +10,7 @@ from martwright.operators.reach import count_reached
 from martwright.plans.boms import lines as bom
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.value import list_values
-from martwright.plans.mart.items import described_lines, headers_in_scope
+from martwright.plans.mart.items import headers_in_scope, material_facts
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
@@ -19,12 +19,22 @@ from martwright.sources.scratch import materialize
 def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Per equipment and BOM, the mart's rows against its lines and the summed against the true quantity.
 
-    The figures depend on the BOM alone, so they are computed before rows are repeated per equipment.
+    The mart is not built for this: a line's rows are the product of its matches in each lookup, and are the
+    same for all equipment that uses its BOM.
     """
+    classes = line_classification(landing, rules).groupBy(F.col("objek").alias("class_key"))
+    materials = material_facts(landing, rules).groupBy("idnrk")
+    lines = bom.active_lines(landing.table("bom_lines"), landing.table("bom_status"))
+    lines = lookup(lines, classes.agg(F.count("*").alias("class_rows")), "class_key")
+    lines = lookup(lines, materials.agg(F.count("*").alias("material_rows")), "idnrk")
+    rows = F.coalesce("class_rows", F.lit(1)) * F.coalesce("material_rows", F.lit(1))
     per_bom = (
-        described_lines(landing, rules)
-        .groupBy(*bom.LINE)
-        .agg(F.count("*").alias("rows"), F.sum("menge").alias("summed"), F.max("menge").alias("quantity"))
+        lines.groupBy(*bom.LINE)
+        .agg(
+            F.sum(rows).alias("rows"),
+            F.sum(rows * F.col("menge")).alias("summed"),
+            F.max("menge").alias("quantity"),
+        )
         .groupBy("stlnr")
         .agg(
             F.sum("rows").alias("mart_rows"),

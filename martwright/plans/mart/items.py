@@ -50,13 +50,13 @@ def material_facts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFr
     return facts
 
 
-def described_lines(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """The mart's rows for each BOM, before they are repeated for the equipment that uses it."""
-    lines = active_lines(landing.table("bom_lines"), landing.table("bom_status"), material_facts(landing, rules))
-    return lookup(lines, line_classification(landing, rules).withColumn("class_key", F.col("objek")), "class_key")
-
-
 def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """The item list for the equipment in the structure."""
-    items = lookup(described_lines(landing, rules), headers_in_scope(landing, structure, rules), "stlnr", "inner")
-    return items.select(*(F.col(_KEY_COPIES.get(name, name)).alias(name) for name in ITEM_COLUMNS))
+    """The item list for the equipment in the structure.
+
+    The join that drops lines comes first, and the one that widens and multiplies them most comes last.
+    """
+    lines = active_lines(landing.table("bom_lines"), landing.table("bom_status"))
+    in_scope = lookup(lines, headers_in_scope(landing, structure, rules), "stlnr", "inner")
+    classes = line_classification(landing, rules).withColumn("class_key", F.col("objek"))
+    items = lookup(lookup(in_scope, classes, "class_key"), material_facts(landing, rules), "idnrk")
+    return items.selectExpr(*(f"{_KEY_COPIES.get(name, name)} AS {name}" for name in ITEM_COLUMNS))

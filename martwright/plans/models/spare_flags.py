@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from martwright.functions.parsing import wall_clock
 from martwright.functions.text import is_blank
 from martwright.operators.joins import lookup
 from martwright.plans.boms.lines import LINE, has_material, is_stock_item
-from martwright.sources.scratch import materialize_measured
+from martwright.sources.scratch import fresh_folder, materialize_measured
 
 _WORD_SLOTS = 1 << 14
 
@@ -65,4 +65,9 @@ def _with_chance_by_description(history: DataFrame, words: DataFrame) -> DataFra
         .withColumn("weight", F.col("lines") * damping)
     )
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-    return model.transform(materials).withColumn("chance", vector_to_array("probability")[1])
+    # A freshly fitted model refers to the session through its training summary. A stored one does not, and
+    # can be sent to the executors whatever the session holds.
+    folder = fresh_folder(history.sparkSession, "spare_flag_model")
+    model.save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(materials)
+    return scored.withColumn("chance", vector_to_array(F.col("probability"))[1])
