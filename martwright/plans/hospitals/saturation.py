@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from martwright.plans.hospitals.panel import latest_counts
 
 # The grid: yearly growth rates (negative for decline), and shares of the ceiling reached at the last report.
-_RATES = (-0.4, -0.25, -0.1, 0.15, 0.25, 0.35, 0.45, 0.55, 0.7)
-_SHARES = (0.05, 0.15, 0.25, 0.35, 0.45, 0.55, 0.65, 0.73, 0.8, 0.86, 0.91, 0.95, 0.98, 0.995)
+# A long series pins its rate down closely, and a coarser grid would bend the ceiling to make up for that.
+_RATES = (*np.linspace(-0.4, -0.1, 4), *np.linspace(0.1, 0.7, 31))
+_SHARES = (*np.linspace(0.05, 0.95, 19), 0.98, 0.995)
 
 # The error model: Student's t around the curve, with a variance from rounding and one relative to the count.
 _DEGREES_OF_FREEDOM = 4

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,7 +158,7 @@ def declare_table(like: DataFrame, name: str, folder: str, partition_by: Sequenc
 def _versions_folder(spark: SparkSession, name: str) -> str:
     namespace, _, table = name.rpartition(".")
     location = spark.catalog.getDatabase(quote_name(namespace or spark.catalog.currentDatabase())).locationUri
-    return f"{location}/{table.lower()}.versions"
+    return f"{unquote(location)}/{table.lower()}.versions"
 
 
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:

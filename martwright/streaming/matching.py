@@ -28,7 +28,7 @@ def emit_status_matches(
     """Append to ``bom_line_status_matches`` each pair of a line and a status row that landed ``within`` reach.
 
     Each feed must arrive in ``loaded_at`` order, give or take ``disorder``. One feed may run ahead of the
-    other by any time: a row waits in the state store until both feeds have passed it.
+    other by any time: a row waits in the state store until a run has seen both feeds pass it.
 
     Time is part of the join key, in slots twice as long as ``within``. A status row has one slot and a line
     the two that it can reach, so the rows of a busy line are spread out and meet only their neighbours.

@@ -5,6 +5,8 @@ import pytest
 
 from martwright import build_session
 from martwright.sources.scratch import fresh_namespace
+from tests.dirty_tables import dirty_tables
+from tests.support import write_landing
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,11 @@ def data_root():
 @pytest.fixture
 def namespace(spark):
     return fresh_namespace(spark, "test")
+
+
+@pytest.fixture
+def data_dir(request, spark, data_root, tmp_path):
+    """A folder of landing tables, chosen by parameter: 'dirty', 'empty' or a sample scale such as 'sf0.01'."""
+    if request.param.startswith("sf"):
+        return str(data_root / request.param)
+    return write_landing(tmp_path, dirty_tables(seed=1) if request.param == "dirty" else {})

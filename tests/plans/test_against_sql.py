@@ -15,8 +15,7 @@ from martwright.plans.mart import queries as mart
 from martwright.plans.mart import sql as mart_sql
 from martwright.plans.materials import queries as materials
 from martwright.plans.materials import sql as materials_sql
-from tests.dirty_tables import dirty_tables
-from tests.support import assert_matches_sql, plan_of, settings, write_landing
+from tests.support import assert_matches_sql, plan_of, settings
 
 STATEMENTS = {
     hospitals.hospital_forecast_table: hospitals_sql.FORECAST_TABLE_SQL,
@@ -80,19 +79,9 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "4"}
 
 
-@pytest.fixture(scope="module")
-def dirty_dir(spark, tmp_path_factory):
-    return write_landing(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_landing(tmp_path_factory.mktemp("empty"), {})
-
-
 @every_job
-def test_on_sample_tables(spark, data_root, job, capsys):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("data_dir", ["sf0.01"], indirect=True)
+def test_on_sample_tables(spark, data_dir, job, capsys):
     result = job(spark, data_dir)
     assert assert_matches_sql(result, data_dir, STATEMENTS[job])
     plan = plan_of(result, capsys)
@@ -100,11 +89,13 @@ def test_on_sample_tables(spark, data_root, job, capsys):
 
 
 @every_job
-def test_on_dirty_tables_with_the_plans_for_large_data(spark, dirty_dir, job):
+@pytest.mark.parametrize("data_dir", ["dirty"], indirect=True)
+def test_with_the_plans_for_large_data(spark, data_dir, job):
     with settings(spark, AS_AT_SCALE):
-        assert assert_matches_sql(job(spark, dirty_dir), dirty_dir, STATEMENTS[job])
+        assert assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
 
 @every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
+def test_without_rows(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])

@@ -1,0 +1,56 @@
+import pytest
+from pyspark.sql import functions as F
+
+from martwright.sources.buckets import BucketedTable
+from tests.support import frame, rows_of
+
+SCHEMA = "key int, value int"
+
+
+def greatest(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+
+@pytest.fixture
+def table(spark, namespace):
+    rows = frame(spark, SCHEMA, [(key, 1) for key in range(20)])
+    table = BucketedTable.open(f"{namespace}.t", rows, ["key"], bucket_count=4)
+    assert table.merge(rows, greatest) == {0, 1, 2, 3}
+    return table
+
+
+def files(table):
+    return {row[0] for row in table.read().select(F.input_file_name()).collect()}
+
+
+def test_merge_rewrites_only_the_touched_bucket(spark, table):
+    before = files(table)
+    assert len(table.merge(frame(spark, SCHEMA, [(3, 5), (3, 4)]), greatest)) == 1
+    assert len(before - files(table)) == 1
+    assert rows_of(table.read()) == [(key, 5 if key == 3 else 1) for key in range(20)]
+
+
+def test_empty_batch_touches_nothing(spark, table):
+    before = files(table)
+    assert table.merge(frame(spark, SCHEMA, []), greatest) == set()
+    assert files(table) == before
+
+
+def test_bucket_can_be_emptied_and_filled_again(spark, table):
+    rows = rows_of(table.read({2}))
+    table.replace({2}, frame(spark, SCHEMA, []))
+    assert table.read().count() == 20 - len(rows)
+    table.replace({2}, frame(spark, SCHEMA, rows))
+    assert table.read().count() == 20
+
+
+def test_rows_of_other_buckets_are_refused(table):
+    with pytest.raises(ValueError, match="outside the buckets"):
+        table.replace({0}, table.read({1}))
+    assert table.read().count() == 20
+
+
+def test_bucket_count_is_fixed_at_creation(table):
+    assert BucketedTable.open(table.name, table.read(), ["key"]).bucket_count == 4
+    with pytest.raises(ValueError, match="4 buckets"):
+        BucketedTable.open(table.name, table.read(), ["key"], bucket_count=5)
