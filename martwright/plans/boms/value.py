@@ -12,7 +12,7 @@ from martwright.functions.text import is_blank, is_filled
 from martwright.operators.intervals import period_in_force
 from martwright.operators.joins import lookup
 from martwright.plans.boms.lines import LINE, latest_lines, latest_versions, live_alternatives
-from martwright.plans.materials.prices import general_amounts, list_conditions, material_prices, with_period
+from martwright.plans.materials.prices import greatest_amounts, list_conditions, material_prices, with_period
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
@@ -53,7 +53,7 @@ def prices_as_of(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFram
         latest_versions(landing.table("bom_lines"), ["idnrk", "datuv"]).withColumn("day", as_date("datuv"))
     )
     periods = with_period(list_conditions(landing, rules)).withColumnRenamed("matnr", "idnrk")
-    amounts = general_amounts(landing).groupBy("knumh").agg(F.max("kbetr").alias("price_then"))
+    amounts = greatest_amounts(landing).withColumnRenamed("kbetr", "price_then")
     then = lookup(period_in_force(lines, periods, "idnrk", "knumh"), amounts, "knumh")
     now = material_prices(landing, rules).withColumnRenamed("list_price", "price_now")
     return lookup(lookup(lines, then, ["idnrk", "day"]), now, "idnrk").select(

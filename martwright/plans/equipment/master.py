@@ -34,6 +34,12 @@ def allowed_equipment(landing: Landing, rules: MartRules = DEFAULT_RULES) -> Dat
     return landing.table("equipment").where(F.col("eqtyp").isin(list(rules.equipment_types)))
 
 
+def described_equipment(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """The model and assembly material of all allowed equipment, with its description and label if it has any."""
+    models = allowed_equipment(landing, rules).select("equnr", "typbz", "matnr").distinct()
+    return lookup(models, equipment_texts(landing, rules), "equnr")
+
+
 def location_addresses(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each location with its address and the name of that address's country, as far as they are known."""
     countries = landing.table("country_texts").where(F.col("spras") == rules.language)
@@ -47,9 +53,7 @@ def location_addresses(landing: Landing, rules: MartRules = DEFAULT_RULES) -> Da
 
 def equipment_master(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """One row per current equipment, or one per combination where its sources disagree."""
-    models = allowed_equipment(landing, rules).select("equnr", "typbz", "matnr").distinct()
-    described = lookup(models, equipment_texts(landing, rules), "equnr")
-    equipment = lookup(current_versions(landing, rules), described, "equnr", "inner")
+    equipment = lookup(current_versions(landing, rules), described_equipment(landing, rules), "equnr", "inner")
     # Addresses are joined last, which lets Spark skip them for readers that need only the hierarchy.
     return lookup(equipment, location_addresses(landing, rules), "iloan").select(
         F.col("equnr").alias("equipment_no"),

@@ -23,6 +23,21 @@ def equipment_structure(spark: SparkSession, data_dir: str, rules: MartRules = D
     return publish_session_view(structure.structure_from_landing(landing, rules), "v_structure")
 
 
+def equipment_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each equipment of the mart's plants is installed now, whatever its type."""
+    return master.current_versions(Landing.in_folder(spark, data_dir))
+
+
+def equipment_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All equipment of the allowed types, installed or not, with its English description."""
+    return master.described_equipment(Landing.in_folder(spark, data_dir))
+
+
+def location_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location with its address and country name."""
+    return master.location_addresses(Landing.in_folder(spark, data_dir))
+
+
 def equipment_model_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each equipment's free-text model reduced to a model family."""
     return master.model_families(Landing.in_folder(spark, data_dir))

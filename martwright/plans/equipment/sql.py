@@ -11,6 +11,25 @@ def _levels(array: str, skipped: int = 0) -> str:
     return ", ".join(f"{array}[{level + skipped}] AS level{level}" for level in range(1, 17))
 
 
+CURRENT_VERSIONS_SQL = f"""
+SELECT DISTINCT equnr, iloan, tidnr, {_PARENT} AS parent, iwerk FROM equipment_versions
+WHERE datbi = '99991231' AND eqlfn = '001' AND iwerk IN ('1100', '2800')
+"""
+
+DESCRIPTIONS_SQL = f"""
+SELECT DISTINCT equnr, typbz, matnr, txt AS description, equnr || ' ' || txt AS label
+FROM equipment LEFT JOIN object_texts ON tabname = 'EQKT' AND objkey = equnr AND spras = 'E'
+WHERE eqtyp IN {_ALLOWED_TYPES}
+"""
+
+LOCATION_ADDRESSES_SQL = """
+SELECT DISTINCT l.iloan, l.aufnr, l.adrnr, a.* EXCLUDE (tabname, iloan, aufnr, adrnr, addrnumber), c.landx, c.spras
+FROM site_records l
+LEFT JOIN site_records a ON a.tabname = 'ADRC' AND a.addrnumber = l.adrnr
+LEFT JOIN country_texts c ON c.land1 = a.country AND c.spras = 'E'
+WHERE l.tabname = 'ILOA'
+"""
+
 MASTER_SQL = f"""
 SELECT DISTINCT v.equnr AS equipment_no, v.equnr, v.iloan, v.tidnr, {_PARENT} AS parent,
        v.equnr || ' ' || t.txt AS label, t.txt AS description, v.iwerk, l.aufnr, l.adrnr,

@@ -83,7 +83,7 @@ def store_forecast(
     panel = Landing.in_namespace(spark, landing_namespace).table("hospital_years")
     rows = forecast_rows(panel, range(first_year, first_year + horizon))
     # The last sort key lets the range shuffle cut through a country and year that has very many rows.
-    order = [F.asc_nulls_last("country"), F.asc_nulls_last("report_year"), F.xxhash64(*rows.columns)]
+    order = [F.asc_nulls_last("country"), F.asc_nulls_last("report_year"), F.spark_partition_id()]
     create_namespace(spark, staging_namespace)
     return replace_table(rows.orderBy(*order), f"{staging_namespace}.{FORECAST_TABLE}")
 

@@ -87,6 +87,21 @@ def year_over_year(reports: DataFrame) -> DataFrame:
     )
 
 
+def restatements(reports: DataFrame) -> DataFrame:
+    """Each country and year whose count now differs from the one first loaded, and how many days that took."""
+    loads = reports.where(_has_key()).groupBy(*REPORT_KEY, "loaded_at").agg(F.max("hospitals").alias("hospitals"))
+    return (
+        loads.groupBy(*REPORT_KEY)
+        .agg(
+            F.min_by("hospitals", "loaded_at").alias("first_hospitals"),
+            F.max_by("hospitals", "loaded_at").alias("hospitals"),
+            F.datediff(F.max("loaded_at"), F.min("loaded_at")).alias("days_to_latest"),
+        )
+        .where("hospitals IS DISTINCT FROM first_hospitals")
+        .withColumn("revision", F.col("hospitals") - F.col("first_hospitals"))
+    )
+
+
 def fill_gaps(reports: DataFrame) -> DataFrame:
     """Every year between a country's first and last known count, missing ones interpolated linearly."""
     in_order = Window.partitionBy("country").orderBy("report_year")

@@ -46,6 +46,21 @@ def hospital_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.trend_lines(_reports(spark, data_dir))
 
 
+def stroke_centre_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly stroke cases and the centres needed to treat them."""
+    return forecast.with_need(forecast.country_profiles(_reports(spark, data_dir)))
+
+
+def hospital_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's trend for every future year, without the history and without storing it."""
+    return forecast.projection(_reports(spark, data_dir))
+
+
+def hospital_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that were changed after their first report, which shows how final fresh figures are."""
+    return panel.restatements(_reports(spark, data_dir))
+
+
 def hospital_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's change in hospitals since its previous report, beside its peak."""
     return panel.year_over_year(_reports(spark, data_dir))

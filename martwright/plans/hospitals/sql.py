@@ -43,6 +43,13 @@ FROM demand
 
 FORECAST_TABLE_SQL = f"SELECT * EXCLUDE (year, projected) FROM ({_HISTORY_AND_FORECAST})"
 
+CENTRE_NEED_SQL = f"SELECT DISTINCT * EXCLUDE (report_year, hospitals) FROM ({FORECAST_TABLE_SQL})"
+
+PROJECTION_SQL = f"""
+SELECT country, lmic, population, incidence, throughput, year AS report_year, hospitals
+FROM ({_HISTORY_AND_FORECAST}) WHERE projected
+"""
+
 FORECAST_CAPPED_SQL = f"""
 WITH RECURSIVE stored AS ({_HISTORY_AND_FORECAST}),
 flagged AS (
@@ -102,6 +109,17 @@ SELECT country, report_year, hospitals, CAST(row_number() OVER in_order AS INTEG
 FROM ({CLEAN_PANEL_SQL}) WINDOW in_order AS (PARTITION BY country ORDER BY report_year)
 """
 
+RESTATEMENTS_SQL = """
+SELECT *, hospitals - first_hospitals AS revision
+FROM (
+    SELECT country, report_year, first(h.hospitals ORDER BY loaded_at, h.hospitals DESC NULLS LAST) AS first_hospitals,
+           first(h.hospitals ORDER BY loaded_at DESC, h.hospitals DESC NULLS LAST) AS hospitals,
+           CAST(max(loaded_at)::DATE - min(loaded_at)::DATE AS INTEGER) AS days_to_latest
+    FROM hospital_years h WHERE country IS NOT NULL AND report_year IS NOT NULL GROUP BY country, report_year
+)
+WHERE hospitals IS DISTINCT FROM first_hospitals
+"""
+
 GAP_FILL_SQL = f"""
 WITH known AS ({_KNOWN}),
 grid AS (

@@ -11,6 +11,7 @@ from martwright.plans.boms import lines as bom
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.value import list_values
 from martwright.plans.mart.items import headers_in_scope, material_facts
+from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
@@ -75,8 +76,8 @@ def line_exclusions(landing: Landing, structure: DataFrame, rules: MartRules = D
     )
 
 
-def recommended_spares(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Recommended quantities per root model family, attribute and material, each line of an equipment once."""
+def bom_recommendations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Per BOM, attribute and material, the active ``lines`` that recommend it and the sum of their ``quantity``."""
     attributes = (
         line_classification(landing, rules)
         .where("attribute IS NOT NULL")
@@ -85,13 +86,36 @@ def recommended_spares(landing: Landing, structure: DataFrame, rules: MartRules
     )
     lines = bom.active_versions(landing.table("bom_lines"), landing.table("bom_status"), ["idnrk", "clszu"])
     keyed = lines.where(bom.has_material()).withColumn("class_key", bom.class_key())
-    per_bom = materialize(
+    return (
         lookup(keyed, attributes, "class_key", "inner")
         .groupBy(*bom.LINE, "attribute", "idnrk")
         .agg(F.max("quantity").alias("quantity"))
         .groupBy("stlnr", "attribute", "idnrk")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
+
+
+def site_demand(landing: Landing, sites: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """The spares that each site should stock for its equipment, per material, and their value at list price.
+
+    ``sites`` gives each equipment's address. Equipment without one is totalled under a null address.
+    """
+    links = bom.maintenance_links(landing.table("bom_links"), rules)
+    installed = lookup(links, sites.select("equnr", "adrnr"), "equnr", "inner").groupBy("adrnr", "stlnr").count()
+    per_bom = bom_recommendations(landing, rules).groupBy("stlnr", "idnrk").agg(F.sum("quantity").alias("quantity"))
+    demand = (
+        lookup(per_bom, installed, "stlnr", "inner")
+        .groupBy("adrnr", "idnrk")
+        .agg(F.sum(F.col("quantity") * F.col("count")).alias("recommended_qty"))
+    )
+    return lookup(demand, material_prices(landing, rules), "idnrk").select(
+        *demand.columns, (F.col("recommended_qty") * F.col("list_price")).alias("list_value")
+    )
+
+
+def recommended_spares(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Recommended quantities per root model family, attribute and material, each line of an equipment once."""
+    per_bom = materialize(bom_recommendations(landing, rules))
     families = structure.select("equnr", "root_family").distinct()
     users = materialize(lookup(bom.maintenance_links(landing.table("bom_links"), rules), families, "equnr", "inner"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.lines import active_lines, maintenance_links
-from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, plant_valuations
+from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, valuations_with_status
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
 from martwright.sources.landing import Landing
@@ -43,11 +43,9 @@ def material_facts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFr
     Combining these per material first means that the far more numerous lines are shuffled for one join
     instead of four.
     """
-    facts = material_texts(landing, rules)
-    status_dates = landing.source("MARA").select("matnr", "mstdv")
-    for more in (list_prices(landing, rules), plant_valuations(landing, rules), status_dates):
-        facts = facts.join(more.where("matnr IS NOT NULL").withColumnRenamed("matnr", "idnrk"), "idnrk", "full")
-    return facts
+    prices = list_prices(landing, rules).where("matnr IS NOT NULL").withColumnRenamed("matnr", "idnrk")
+    valuations = valuations_with_status(landing, rules).withColumnRenamed("matnr", "idnrk")
+    return material_texts(landing, rules).join(prices, "idnrk", "full").join(valuations, "idnrk", "full")
 
 
 def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.equipment.lineage import equipment_closure
+from martwright.plans.equipment.lineage import equipment_closure, inherited_addresses
 from martwright.plans.equipment.master import equipment_master
 from martwright.plans.equipment.structure import structure_from_landing
 from martwright.plans.mart import analysis, items
@@ -44,6 +44,12 @@ def recommended_spares_by_model(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.recommended_spares(landing, structure_from_landing(landing))
 
 
+def site_spare_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended spares per site and material, with equipment placed at its own or inherited address."""
+    landing = Landing.in_folder(spark, data_dir)
+    return analysis.site_demand(landing, inherited_addresses(equipment_master(landing), landing.source("ADRC")))
+
+
 def equipment_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """BOM lines and their list value, rolled up to every equipment from all that lies under it."""
     landing = Landing.in_folder(spark, data_dir)

@@ -1,9 +1,9 @@
 """What the jobs on the spare-parts mart return, in DuckDB SQL over the landing tables."""
 
 from martwright.plans.boms import sql as boms
-from martwright.plans.equipment.sql import ANCESTOR_CLOSURE_SQL, MASTER_SQL, STRUCTURE_SQL
+from martwright.plans.equipment.sql import ANCESTOR_CLOSURE_SQL, INHERITED_ADDRESS_SQL, MASTER_SQL, STRUCTURE_SQL
 from martwright.plans.materials.sql import LIST_PRICES_SQL
-from martwright.plans.sql import number_sql
+from martwright.plans.sql import MATERIAL_PRICES_SQL, number_sql
 
 HEADERS_IN_SCOPE_SQL = f"SELECT * FROM ({boms.MAINTENANCE_LINKS_SQL}) SEMI JOIN ({STRUCTURE_SQL}) USING (equnr)"
 
@@ -62,6 +62,19 @@ FROM (
 GROUP BY root_family, attribute, idnrk
 """
 
+SITE_DEMAND_SQL = f"""
+SELECT adrnr, idnrk, sum(quantity) AS recommended_qty, sum(quantity * list_price) AS list_value
+FROM (
+    SELECT stlnr, stlkn, idnrk, attribute, max(recommended_qty) AS quantity
+    FROM ({boms.ACTIVE_LINES_SQL}) JOIN ({boms.LINE_CLASSIFICATION_SQL}) ON objek = class_key
+    WHERE attribute IS NOT NULL AND idnrk <> '' GROUP BY ALL
+)
+JOIN ({boms.MAINTENANCE_LINKS_SQL}) USING (stlnr)
+JOIN ({INHERITED_ADDRESS_SQL}) USING (equnr)
+LEFT JOIN ({MATERIAL_PRICES_SQL}) USING (idnrk)
+GROUP BY adrnr, idnrk
+"""
+
 SUBTREE_ROLLUP_SQL = f"""
 WITH own AS (
     SELECT equnr, coalesce(sum(line_count), 0)::BIGINT AS lines, coalesce(sum(list_value), 0) AS value

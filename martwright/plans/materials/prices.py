@@ -5,7 +5,7 @@ A price is a condition (A909), which says for what and when it holds, and that c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_date
@@ -19,8 +19,10 @@ VALUATION_COLUMNS = ("laepr", "bwkey", "lplpr", "stprs", "verpr", "vprsv", "zplp
 
 def list_conditions(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The list-price conditions of the mart's sales organization, past and present."""
-    return landing.source("A909").where(
-        (F.col("vkorg") == rules.sales_organization) & (F.col("kschl") == rules.price_type)
+    return (
+        landing.source("A909")
+        .where((F.col("vkorg") == rules.sales_organization) & (F.col("kschl") == rules.price_type))
+        .select("matnr", "knumh", "datab", "datbi", "kschl", "vkorg")
     )
 
 
@@ -29,6 +31,11 @@ def general_amounts(landing: Landing) -> DataFrame:
     return landing.source("KONP").where(F.col("kunnr") == "").select("knumh", "kbetr", "kunnr")
 
 
+def greatest_amounts(landing: Landing) -> DataFrame:
+    """Each condition's greatest general amount."""
+    return general_amounts(landing).groupBy("knumh").agg(F.max("kbetr").alias("kbetr"))
+
+
 def with_period(conditions: DataFrame) -> DataFrame:
     """Add a condition's ``first_day`` and ``last_day`` as dates, each null if it is not a valid one."""
     return conditions.withColumns({"first_day": as_date("datab"), "last_day": as_date("datbi")})
@@ -36,8 +43,7 @@ def with_period(conditions: DataFrame) -> DataFrame:
 
 def list_prices(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each open-ended list-price condition with each of its general amounts, if it has any."""
-    current = list_conditions(landing, rules).where(F.col("datbi") == OPEN_END)
-    conditions = current.select("matnr", "knumh", "datab", "kschl", "vkorg").distinct()
+    conditions = list_conditions(landing, rules).where(F.col("datbi") == OPEN_END).drop("datbi").distinct()
     return lookup(conditions, general_amounts(landing).distinct(), "knumh").select(
         *conditions.columns, "kbetr", "kunnr"
     )
@@ -45,9 +51,8 @@ def list_prices(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame
 
 def material_prices(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """One ``list_price`` per material, its greatest current one, keyed by ``idnrk`` like the BOM lines."""
-    current = list_conditions(landing, rules).where(F.col("datbi") == OPEN_END).select("matnr", "knumh")
-    amounts = general_amounts(landing).groupBy("knumh").agg(F.max("kbetr").alias("kbetr"))
-    priced = lookup(current, amounts, "knumh", "inner")
+    current = list_conditions(landing, rules).where(F.col("datbi") == OPEN_END)
+    priced = lookup(current, greatest_amounts(landing), "knumh", "inner")
     return priced.groupBy(F.col("matnr").alias("idnrk")).agg(F.max("kbetr").alias("list_price"))
 
 
@@ -60,6 +65,29 @@ def plant_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> Data
     )
 
 
+def valuations_with_status(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Every combination of a material's plant valuations and sales status dates, either of which may be missing."""
+    return plant_valuations(landing, rules).join(landing.source("MARA").select("matnr", "mstdv"), "matnr", "full")
+
+
+def price_changes(landing: Landing, rules: MartRules = DEFAULT_RULES, suspect_factor: int = 10) -> DataFrame:
+    """Each day on which a material's list price changed. A change by the given factor or more is ``suspect``.
+
+    The greatest general amount stands for the conditions that start on a day, so the window holds one row per day.
+    """
+    conditions = with_period(list_conditions(landing, rules)).where("matnr IS NOT NULL AND first_day IS NOT NULL")
+    old, new = F.col("old_price"), F.col("new_price")
+    return (
+        lookup(conditions, greatest_amounts(landing).where("kbetr > 0"), "knumh", "inner")
+        .groupBy("matnr", "first_day")
+        .agg(F.max("kbetr").alias("new_price"))
+        .withColumn("old_price", F.lag(new).over(Window.partitionBy("matnr").orderBy("first_day")))
+        .where(old != new)
+        .select("matnr", "first_day", old, new)
+        .withColumn("suspect", F.greatest(old, new) >= F.least(old, new) * suspect_factor)
+    )
+
+
 def margins(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """List price against cost per material and plant. The price control picks standard or moving cost."""
     cost = F.when(F.col("vprsv") == "S", F.col("stprs")).when(F.col("vprsv") == "V", F.col("verpr"))

@@ -14,6 +14,16 @@ def material_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.list_prices(Landing.in_folder(spark, data_dir))
 
 
+def list_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a material's list price, flagging jumps that look like a slipped decimal point."""
+    return prices.price_changes(Landing.in_folder(spark, data_dir))
+
+
+def material_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each material's valuation prices per plant, beside the date of its sales status."""
+    return prices.valuations_with_status(Landing.in_folder(spark, data_dir))
+
+
 def material_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's list price against its valuation per plant, flagging sales below cost."""
     return prices.margins(Landing.in_folder(spark, data_dir))

@@ -9,6 +9,25 @@ FROM price_records c LEFT JOIN price_records a ON a.tabname = 'KONP' AND a.knumh
 WHERE c.tabname = 'A909' AND c.datbi = '99991231' AND c.vkorg = '1100' AND c.kschl = 'PR00'
 """
 
+PRICE_CHANGES_SQL = f"""
+WITH prices AS (
+    SELECT c.matnr, {date_sql("c.datab")} AS first_day, max(a.kbetr) AS price
+    FROM price_records c JOIN price_records a ON a.tabname = 'KONP' AND a.knumh = c.knumh AND a.kunnr = ''
+    WHERE c.tabname = 'A909' AND c.vkorg = '1100' AND c.kschl = 'PR00' AND a.kbetr > 0 GROUP BY ALL
+)
+SELECT n.matnr, n.first_day, o.price AS old_price, n.price AS new_price,
+       n.price >= 10 * o.price OR o.price >= 10 * n.price AS suspect
+FROM prices n ASOF JOIN prices o ON o.matnr = n.matnr AND o.first_day < n.first_day WHERE o.price <> n.price
+"""
+
+VALUATIONS_SQL = """
+WITH valued AS (FROM material_records WHERE tabname = 'MBEW' AND bwtar = '' AND bwkey IN ('1100', '2800')),
+masters AS (FROM material_records WHERE tabname = 'MARA')
+SELECT matnr, v.laepr, v.bwkey, v.lplpr, v.stprs, v.verpr, v.vprsv, v.zplp1, m.mstdv
+FROM (SELECT matnr FROM valued UNION SELECT matnr FROM masters)
+LEFT JOIN valued v USING (matnr) LEFT JOIN masters m USING (matnr)
+"""
+
 MARGINS_SQL = f"""
 SELECT matnr, bwkey, unit_cost, list_price, list_price - unit_cost AS margin,
        list_price::DOUBLE / unit_cost::DOUBLE AS markup,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.joins import lookup
 from martwright.plans.boms.lines import LINE, is_live, is_stock_item
-from martwright.plans.boms.loads import merge_line_versions, merge_status_changes
+from martwright.plans.boms.loads import LATEST_LINES_TABLE, merge_line_versions, merge_status_changes
 from martwright.plans.boms.value import line_value
 from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
@@ -31,13 +31,15 @@ def maintain_latest_lines(
     lines: DataFrame, namespace: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``bom_latest_lines`` at the latest stock-item version of every line."""
-    return for_each_batch(lines, lambda batch, _: merge_line_versions(batch, namespace), checkpoint, interval)
+    table = f"{namespace}.{LATEST_LINES_TABLE}"
+    return for_each_batch(lines, lambda batch, _: merge_line_versions(batch, namespace), table, checkpoint, interval)
 
 
 def maintain_line_counts(
     status: DataFrame, namespace: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``bom_line_counts`` at the live and deleted lines of every BOM alternative."""
+    table = f"{namespace}.{LINE_COUNTS_TABLE}"
 
     def recount(batch: DataFrame, _: int) -> None:
         states, touched = merge_status_changes(batch, namespace)
@@ -46,10 +48,9 @@ def maintain_line_counts(
             .groupBy("stlnr", "stlal")
             .agg(F.count_if(is_live()).alias("live_lines"), F.count_if(~is_live()).alias("deleted_lines"))
         )
-        table = BucketedTable.open(f"{namespace}.{LINE_COUNTS_TABLE}", counts, states.keys, states.bucket_count)
-        table.replace(touched, counts)
+        BucketedTable.open(table, counts, states.keys, states.bucket_count).replace(touched, counts)
 
-    return for_each_batch(status, recount, checkpoint, interval)
+    return for_each_batch(status, recount, table, checkpoint, interval)
 
 
 def emit_priced_lines(
@@ -65,6 +66,7 @@ def emit_priced_lines(
     Texts and prices are read from ``landing`` when the query starts. A repeat may arrive at any time, so
     every version seen stays in Spark's state store, spread by its whole content.
     """
+    table = f"{namespace}.{PRICED_LINES_TABLE}"
     texts = material_texts(landing, rules).groupBy("idnrk").agg(F.min("material_text").alias("material_text"))
     materials = materialize(texts.join(material_prices(landing, rules), "idnrk", "full"))
     first_seen = lines.where(is_stock_item()).select(*LINE, "stpoz", "idnrk", "menge").dropDuplicates()
@@ -73,6 +75,6 @@ def emit_priced_lines(
         priced = lookup(materialize(versions), materials, "idnrk").select(
             *versions.columns, "material_text", "list_price", line_value().alias("line_value")
         )
-        append_batch(priced, f"{namespace}.{PRICED_LINES_TABLE}", batch_id)
+        append_batch(priced, table, batch_id)
 
-    return for_each_batch(first_seen, append, checkpoint, interval)
+    return for_each_batch(first_seen, append, table, checkpoint, interval)

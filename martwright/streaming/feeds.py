@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.session import prepare_session
 from martwright.sources.schemas import LANDING_SCHEMAS
+from martwright.sources.tables import table_exists
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,12 +24,16 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
+    table: str,
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle(rows, batch_id)`` for each batch. After a crash, the last batch comes again.
 
+    ``table`` is the table that the handler maintains. It belongs with the checkpoint: if it is gone after the
+    first batch, as happens with a catalog that does not persist, the query fails and does not start over empty.
+
     With an ``interval`` such as '5 minutes' the query keeps running; without, it ends when it has caught up.
 
     Spark runs a stream in a session of its own, which has a separate cache of table locations and, if the
@@ -39,6 +44,8 @@ def for_each_batch(
     view = f"batch_{uuid.uuid4().hex}"
 
     def hand_over(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and not table_exists(spark, table):
+            raise RuntimeError(f"The checkpoint {checkpoint} has earlier batches, but {table} is missing.")
         rows.createOrReplaceGlobalTempView(view)
         try:
             handle(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)

@@ -21,12 +21,12 @@ def maintain_trends(
     A restatement replaces or withdraws an earlier count, which running sums cannot undo, so the countries
     in the touched buckets are fitted again from the panel.
     """
+    table = f"{namespace}.{TRENDS_TABLE}"
 
     def refit(batch: DataFrame, _: int) -> None:
         panel = open_panel(batch, namespace)
         touched = panel.merge(batch, latest_reports)
         trends = current_trends(panel.read(touched))
-        table = BucketedTable.open(f"{namespace}.{TRENDS_TABLE}", trends, panel.keys, panel.bucket_count)
-        table.replace(touched, trends)
+        BucketedTable.open(table, trends, panel.keys, panel.bucket_count).replace(touched, trends)
 
-    return for_each_batch(reports, refit, checkpoint, interval)
+    return for_each_batch(reports, refit, table, checkpoint, interval)

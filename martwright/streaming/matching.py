@@ -51,7 +51,7 @@ def emit_status_matches(
         .select(*LINE, "stpoz", "stlal", "stasz", "lkenz", (status_time - line_time).alias("lag_micros"))
     )
     table = f"{namespace}.{MATCHES_TABLE}"
-    return for_each_batch(pairs, lambda rows, batch_id: append_batch(rows, table, batch_id), checkpoint, interval)
+    return for_each_batch(pairs, lambda rows, batch: append_batch(rows, table, batch), table, checkpoint, interval)
 
 
 def _timed(feed: DataFrame, time: str, disorder: timedelta, *columns: str) -> DataFrame:

@@ -33,9 +33,10 @@ def maintain_daily_loads(
     Each line is read once and added to totals in Spark's state store. The report has just one row per day
     and category, so it is written whole after each batch, which makes a repeated batch harmless.
     """
+    table = f"{namespace}.{REPORT_TABLE}"
 
     def publish(totals: DataFrame, _: int) -> None:
-        replace_table(totals, f"{namespace}.{REPORT_TABLE}")
-        copy_table(totals.sparkSession, f"{namespace}.{REPORT_TABLE}", f"{namespace}.{COPY_TABLE}")
+        replace_table(totals, table)
+        copy_table(totals.sparkSession, table, f"{namespace}.{COPY_TABLE}")
 
-    return for_each_batch(daily_loads(lines), publish, checkpoint, interval, output_mode="complete")
+    return for_each_batch(daily_loads(lines), publish, table, checkpoint, interval, output_mode="complete")

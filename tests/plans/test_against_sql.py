@@ -29,6 +29,9 @@ STATEMENTS = {
     hospitals.year_need_is_met: hospitals_sql.YEAR_NEED_IS_MET_SQL,
     hospitals.hospital_forecast_backtest: hospitals_sql.BACKTEST_SQL,
     hospitals.hospital_forecast_uncertainty: hospitals_sql.UNCERTAINTY_SQL,
+    hospitals.stroke_centre_need: hospitals_sql.CENTRE_NEED_SQL,
+    hospitals.hospital_projection: hospitals_sql.PROJECTION_SQL,
+    hospitals.hospital_restatements: hospitals_sql.RESTATEMENTS_SQL,
     equipment.equipment_master: equipment_sql.MASTER_SQL,
     equipment.equipment_structure: equipment_sql.STRUCTURE_SQL,
     equipment.equipment_model_family: equipment_sql.MODEL_FAMILY_SQL,
@@ -42,6 +45,9 @@ STATEMENTS = {
     equipment.equipment_inherited_address: equipment_sql.INHERITED_ADDRESS_SQL,
     equipment.equipment_moves: equipment_sql.MOVES_SQL,
     equipment.equipment_hierarchy_as_of: equipment_sql.HIERARCHY_AS_OF_SQL,
+    equipment.equipment_current_versions: equipment_sql.CURRENT_VERSIONS_SQL,
+    equipment.equipment_descriptions: equipment_sql.DESCRIPTIONS_SQL,
+    equipment.location_addresses: equipment_sql.LOCATION_ADDRESSES_SQL,
     boms.bom_latest_lines: boms_sql.LATEST_LINES_SQL,
     boms.bom_live_status: boms_sql.LIVE_STATUS_SQL,
     boms.bom_active_lines: boms_sql.ACTIVE_LINES_SQL,
@@ -62,12 +68,15 @@ STATEMENTS = {
     materials.price_validity_conflicts: materials_sql.VALIDITY_CONFLICTS_SQL,
     materials.material_where_used: materials_sql.WHERE_USED_SQL,
     materials.frequent_materials: materials_sql.FREQUENT_MATERIALS_SQL,
+    materials.material_valuations: materials_sql.VALUATIONS_SQL,
+    materials.list_price_changes: materials_sql.PRICE_CHANGES_SQL,
     mart.bom_items: mart_sql.BOM_ITEMS_SQL,
     mart.bom_headers_in_scope: mart_sql.HEADERS_IN_SCOPE_SQL,
     mart.bom_items_row_multiplication: mart_sql.ROW_MULTIPLICATION_SQL,
     mart.bom_line_exclusions: mart_sql.LINE_EXCLUSIONS_SQL,
     mart.recommended_spares_by_model: mart_sql.RECOMMENDED_SPARES_SQL,
     mart.equipment_subtree_rollup: mart_sql.SUBTREE_ROLLUP_SQL,
+    mart.site_spare_demand: mart_sql.SITE_DEMAND_SQL,
     audits.landing_key_audit: audits_sql.KEY_AUDIT_SQL,
     audits.landing_reference_audit: audits_sql.DANGLING_IDS_SQL,
     audits.english_text_gaps: audits_sql.TEXT_GAPS_SQL,

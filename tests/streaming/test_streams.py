@@ -5,6 +5,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martwright.plans.boms.loads import LATEST_LINES_TABLE
 from martwright.sources.tables import read_table
@@ -56,6 +57,13 @@ def test_latest_lines(rig):
     assert run() == [("9", "M"), ("9", None)]
 
 
+def test_stream_does_not_continue_without_its_table(rig):
+    boms.maintain_latest_lines(rig.feed("bom_lines", [{}]), *rig.target).awaitTermination()
+    rig.spark.sql(f"DROP TABLE {rig.namespace}.{LATEST_LINES_TABLE}")
+    with pytest.raises(StreamingQueryException, match="is missing"):
+        boms.maintain_latest_lines(rig.feed("bom_lines", [{}]), *rig.target).awaitTermination()
+
+
 def test_line_counts(rig):
     def run(*deliveries):
         boms.maintain_line_counts(rig.feed("bom_status", *deliveries), *rig.target).awaitTermination()
