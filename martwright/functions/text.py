@@ -24,6 +24,11 @@ def is_filled(text: Column | str) -> Column:
     return F.coalesce(~is_blank(text), F.lit(False))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down to the files."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def blank_to_null(name: str) -> Column:
     """Null where the column is blank, otherwise its untrimmed value."""
     return F.when(~is_blank(name), F.col(name))

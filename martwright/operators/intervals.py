@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
+from martwright.sources.scratch import materialize
+
 
 def period_in_force(days: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
     """For each distinct key and day, the ``value`` of the latest-starting period that holds the day.
@@ -16,19 +19,21 @@ def period_in_force(days: DataFrame, periods: DataFrame, key: str, value: str) -
     Both sides are reduced to one row per key and calendar day before they meet, so the work for a key is
     bounded by the calendar and does not grow with its number of rows.
     """
-    starts = (
+    starts = materialize(
         periods.groupBy(key, "first_day", "last_day")
         .agg(F.max(value).alias(value))
         .groupBy(key, "first_day")
         .agg(F.max("last_day").alias("latest_end"), F.collect_list(F.struct("last_day", value)).alias("ends"))
     )
-    still_running = F.filter("ends", lambda end: end["last_day"] >= F.col("day"))
-    return (
+    latest_starts = (
         days.select(key, "day")
         .distinct()
         .join(starts, key)
-        .where(F.col("day").between(F.col("first_day"), F.col("latest_end")))
+        .where("day BETWEEN first_day AND latest_end")
         .groupBy(key, "day")
-        .agg(F.max_by("ends", "first_day").alias("ends"))
-        .select(key, "day", F.array_max(still_running[value]).alias(value))
+        .agg(F.max("first_day").alias("first_day"))
+    )
+    still_running = F.filter("ends", lambda end: end["last_day"] >= F.col("day"))
+    return lookup(latest_starts, starts, [key, "first_day"]).select(
+        key, "day", F.array_max(still_running[value]).alias(value)
     )

@@ -86,8 +86,8 @@ def _pairs_sharing_a_prefix(contents: DataFrame, bound: Fraction) -> DataFrame:
         .select("item", "set_id", "size", (size - F.col("position") + 1).alias("items_left"))
     )
     # The first shared item must leave room for the whole overlap, which is larger for the smaller set.
-    probes = ranked.where(F.col("items_left") >= _at_least(bound, size))
-    index = ranked.where(F.col("items_left") >= _at_least(2 * bound / (1 + bound), size))
+    probes = materialize(ranked.where(F.col("items_left") >= _at_least(bound, size)))
+    index = probes.where(F.col("items_left") >= _at_least(2 * bound / (1 + bound), size))
     postings = index.groupBy("item").agg(F.count("*").alias("postings"))
 
     probes = lookup(probes.toDF("item", "larger", "larger_size", "larger_left"), postings, "item", "inner")

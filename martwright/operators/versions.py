@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.text import all_present
 from martwright.operators.joins import lookup
 from martwright.operators.skew import has_crowded_group
 
@@ -31,16 +30,24 @@ def latest_rows(
     even when all rows of a key are tied.
     """
     spread_by = spread_by or keys
-    rows = rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in [*keys, version])))
-    if has_crowded_group(rows, spread_by):
-        greatest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-        candidates = rows.distinct() if distinct else rows
+    keyed = rows.where(all_present(keys))
+    versions = keyed.where(F.col(version).isNotNull())
+    if has_crowded_group(keyed, spread_by):
+        greatest = versions.groupBy(*keys).agg(F.max(version).alias(version))
+        candidates = versions.distinct() if distinct else versions
         return lookup(candidates, greatest, [*keys, version], "left_semi").select(*rows.columns)
 
-    spread = rows.repartition(*spread_by)
-    candidates = spread.distinct() if distinct else spread
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
-    return candidates.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    # Sorting by the whole row puts repeats side by side, which is cheaper than a separate deduplication.
+    content = [name for name in rows.columns if name not in (*keys, version)] if distinct else []
+    newest_first = (
+        Window.partitionBy(*keys)
+        .orderBy(F.desc(version), *content)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    wanted = F.col(version) == F.first(version).over(newest_first)
+    if distinct:
+        wanted &= F.row_number().over(newest_first) == F.rank().over(newest_first)
+    return versions.repartition(*spread_by).withColumn("_wanted", wanted).where("_wanted").drop("_wanted")
 
 
 def winning_rows(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

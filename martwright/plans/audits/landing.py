@@ -81,11 +81,13 @@ def key_audit(landing: Landing) -> DataFrame:
 
 
 def _key_counts(rows: DataFrame, source: str, key: Sequence[str]) -> DataFrame:
-    """One row per key value. Its rows conflict if the least and the greatest of them differ."""
-    content = F.struct(F.lit(0), *(name for name in rows.columns if name not in (*key, "loaded_at")))
+    """One row per key value. Its rows are compared by a 64-bit hash, so that long notes are not shuffled."""
+    # The hash skips nulls, so their places are hashed too.
+    content = "".join(f", {name}, isnull({name})" for name in rows.columns if name not in (*key, "loaded_at"))
     return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("conflicting"))
+        rows.selectExpr(*key, f"xxhash64(0{content}) AS content")
+        .groupBy(*key)
+        .agg(F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("conflicting"))
         .select(F.lit(source).alias("source"), F.concat(*key).isNotNull().alias("whole"), "rows", "conflicting")
     )
 

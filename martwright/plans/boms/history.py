@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_number
+from martwright.functions.text import all_present
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
 from martwright.plans.boms.lines import LINE, in_equipment_bom, is_stock_item
@@ -44,7 +45,7 @@ def version_history(lines: DataFrame) -> DataFrame:
 def counter_order_conflicts(lines: DataFrame) -> DataFrame:
     """Lines whose greatest counter as text, which the mart goes by, is not their greatest as a number."""
     counters = (
-        lines.where(is_stock_item() & F.col("stlkn").isNotNull() & F.col("stpoz").isNotNull())
+        lines.where(is_stock_item() & all_present([*LINE, "stpoz"]))
         .select(*LINE, "stpoz")
         .withColumn("counter", as_number("stpoz"))
     )

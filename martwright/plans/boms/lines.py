@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_number
-from martwright.functions.text import is_blank
+from martwright.functions.text import all_present, is_blank
 from martwright.operators.joins import lookup
 from martwright.operators.versions import latest_rows
 from martwright.plans.rules import DEFAULT_RULES, EQUIPMENT_BOM, STOCK_ITEM, MartRules
@@ -60,32 +60,30 @@ def latest_versions(lines: DataFrame, details: Sequence[str] = LINE_DETAILS) ->
     return latest_rows(versions, LINE, "stpoz", distinct=True)
 
 
-def readable_status(status: DataFrame) -> DataFrame:
-    """The status rows that name an alternative and a line and have a numeric ``counter``."""
-    return (
-        status.where(in_equipment_bom())
-        .select(*ALTERNATIVE_LINE, as_number("stasz").alias("counter"), "lkenz")
-        .where("stlal IS NOT NULL AND stlkn IS NOT NULL AND counter IS NOT NULL")
-    )
+def numbered_status(status: DataFrame) -> DataFrame:
+    """The status rows that name an alternative and a line, with a ``counter`` that is null if it is no number."""
+    named = status.where(in_equipment_bom() & all_present(ALTERNATIVE_LINE))
+    return named.select(*ALTERNATIVE_LINE, as_number("stasz").alias("counter"), "lkenz")
 
 
 def live_status(status: DataFrame) -> DataFrame:
     """The latest status rows of each line and alternative, as far as they do not delete it."""
-    latest = latest_rows(readable_status(status), [*LINE, "stlal"], "counter", distinct=True, spread_by=LINE)
+    latest = latest_rows(numbered_status(status), [*LINE, "stlal"], "counter", distinct=True, spread_by=LINE)
     return latest.where(is_blank("lkenz"))
 
 
 def status_marks(status: DataFrame) -> DataFrame:
     """Status rows in a form that can be merged: ``counter``, and the same as ``live_counter`` unless deleting."""
-    return readable_status(status).select(
-        *ALTERNATIVE_LINE, "counter", F.when(is_blank("lkenz"), F.col("counter")).alias("live_counter")
-    )
+    live_counter = F.when(is_blank("lkenz"), F.col("counter"))
+    return numbered_status(status).select(*ALTERNATIVE_LINE, "counter", live_counter.alias("live_counter"))
 
 
 def greatest_marks(marks: DataFrame) -> DataFrame:
-    """One mark per line and alternative, from which :func:`is_live` tells its state."""
-    return marks.groupBy(*ALTERNATIVE_LINE).agg(
-        F.max("counter").alias("counter"), F.max("live_counter").alias("live_counter")
+    """One mark per line and alternative that has a counter, from which :func:`is_live` tells its state."""
+    return (
+        marks.groupBy(*ALTERNATIVE_LINE)
+        .agg(F.max("counter").alias("counter"), F.max("live_counter").alias("live_counter"))
+        .where("counter IS NOT NULL")
     )
 
 

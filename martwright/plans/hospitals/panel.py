@@ -6,9 +6,10 @@ follow thus hold one row per year, however often a country has reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.text import all_present
 from martwright.operators.changes import update_from
 from martwright.operators.joins import lookup
 from martwright.operators.versions import winning_rows
@@ -26,14 +27,14 @@ _PRECEDENCE = ("loaded_at", "hospitals", "population", "incidence", "throughput"
 
 def latest_reports(reports: DataFrame) -> DataFrame:
     """The row that was loaded last for each country and year; greater values win a tie."""
-    return winning_rows(reports.where(_has_key()), REPORT_KEY, _PRECEDENCE).select(
+    return winning_rows(reports.where(all_present(REPORT_KEY)), REPORT_KEY, _PRECEDENCE).select(
         *REPORT_KEY, "ropu", *ATTRIBUTES, "hospitals", "loaded_at"
     )
 
 
 def latest_counts(reports: DataFrame) -> DataFrame:
     """Just the ``hospitals`` of :func:`latest_reports`, without reading the other attributes."""
-    return winning_rows(reports.where(_has_key()), REPORT_KEY, _PRECEDENCE[:2]).drop("loaded_at")
+    return winning_rows(reports.where(all_present(REPORT_KEY)), REPORT_KEY, _PRECEDENCE[:2]).drop("loaded_at")
 
 
 def known_counts(reports: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def merge_reports(batch: DataFrame, namespace: str) -> DataFrame:
     panel = open_panel(batch, namespace)
     panel.merge(batch, latest_reports)
     quarantine = BucketedTable.open(f"{namespace}.{QUARANTINE_TABLE}", batch, ["loaded_at"])
-    quarantine.merge(batch.where(~_has_key()), lambda rows: rows.distinct())
+    quarantine.merge(batch.where(~all_present(REPORT_KEY)), lambda rows: rows.distinct())
     return panel.read()
 
 
@@ -89,9 +90,11 @@ def year_over_year(reports: DataFrame) -> DataFrame:
 
 def restatements(reports: DataFrame) -> DataFrame:
     """Each country and year whose count now differs from the one first loaded, and how many days that took."""
-    loads = reports.where(_has_key()).groupBy(*REPORT_KEY, "loaded_at").agg(F.max("hospitals").alias("hospitals"))
     return (
-        loads.groupBy(*REPORT_KEY)
+        reports.where(all_present(REPORT_KEY))
+        .groupBy(*REPORT_KEY, "loaded_at")
+        .agg(F.max("hospitals").alias("hospitals"))
+        .groupBy(*REPORT_KEY)
         .agg(
             F.min_by("hospitals", "loaded_at").alias("first_hospitals"),
             F.max_by("hospitals", "loaded_at").alias("hospitals"),
@@ -155,7 +158,3 @@ def validate_panel(reports: DataFrame) -> DataFrame:
         "bad_rows",
         ready.alias("ready"),
     )
-
-
-def _has_key() -> Column:
-    return F.col("country").isNotNull() & F.col("report_year").isNotNull()

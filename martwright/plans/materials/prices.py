@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_date
+from martwright.functions.text import all_present
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
 from martwright.plans.rules import DEFAULT_RULES, OPEN_END, MartRules
@@ -116,7 +117,7 @@ def validity_conflicts(conditions: DataFrame) -> DataFrame:
     """
     series = ["matnr", "vkorg", "kschl"]
     identity = [*series, "knumh", "datab", "datbi"]
-    periods = with_period(conditions.select(*identity).dropna(subset=series))
+    periods = with_period(conditions.select(*identity).where(all_present(series)))
     first, last, covered = F.col("first_day"), F.col("last_day"), F.col("greatest_before")
     is_valid = F.coalesce(first <= last, F.lit(False))
 

@@ -47,5 +47,5 @@ def frequent_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_material_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """In about how many BOMs each material appears, per year and overall, from a stored mergeable summary."""
     table = f"{fresh_namespace(spark, 'staging')}.material_reach"
-    usage.add_to_reach_summary(Landing.in_folder(spark, data_dir).table("bom_lines"), table)
+    usage.add_to_reach_summary(Landing.in_folder(spark, data_dir).table("bom_lines"), table, load_id=0)
     return usage.material_reach(spark, table)

@@ -11,7 +11,7 @@ from martwright.plans.boms.lines import LINE, active_versions, has_material, in_
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize, materialize_measured
-from martwright.sources.tables import read_table, replace_table, table_exists
+from martwright.sources.tables import append_batch, read_table
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%, and stay tiny for small counts.
 _SKETCH_BITS = 14
@@ -56,30 +56,25 @@ def frequent_materials(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     return counts.where(F.col("approx_rows") * one_in >= total).withColumn("total_rows", F.lit(total).cast("bigint"))
 
 
-def add_to_reach_summary(new_lines: DataFrame, table: str) -> None:
-    """Merge a load into the stored row counts and BOM sketches per material and year of loading.
+def add_to_reach_summary(new_lines: DataFrame, table: str, load_id: int) -> None:
+    """Add a load's row counts and BOM sketches per material and year of loading to the stored summary.
 
-    A load that fails leaves the summary as it was. One that succeeds must not be added again.
+    Earlier loads are neither read nor rewritten, and adding a load again under its id changes nothing.
     """
     summary = (
         new_lines.where(in_equipment_bom() & has_material())
         .groupBy("idnrk", F.year("loaded_at").alias("load_year"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("stlnr"), _SKETCH_BITS).alias("boms"))
     )
-    if table_exists(new_lines.sparkSession, table):
-        summary = _merge_summaries(summary.unionByName(read_table(new_lines.sparkSession, table)), "load_year")
-    replace_table(summary, table)
+    append_batch(summary, table, load_id)
 
 
 def material_reach(spark: SparkSession, table: str) -> DataFrame:
-    """From the stored summary, each material's rows and estimated number of BOMs per year and for 'all'."""
-    years = read_table(spark, table).withColumn("period", F.lpad(F.col("load_year").cast("string"), 4, "0"))
-    overall = _merge_summaries(years).withColumn("period", F.lit("all"))
-    periods = overall.unionByName(years.drop("load_year"))
-    return periods.select("idnrk", "period", "row_count", F.hll_sketch_estimate("boms").alias("approx_boms"))
-
-
-def _merge_summaries(summaries: DataFrame, *by: str) -> DataFrame:
-    return summaries.groupBy("idnrk", *by).agg(
-        F.sum("row_count").alias("row_count"), F.hll_union_agg("boms").alias("boms")
+    """Merge the stored summary into each material's rows and estimated BOMs, per year and for 'all'."""
+    periods = F.array(F.format_string("%04d", "load_year"), F.lit("all"))
+    return (
+        read_table(spark, table)
+        .withColumn("period", F.explode(periods))
+        .groupBy("idnrk", "period")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("boms")).alias("approx_boms"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup
 from martwright.plans.boms.classification import SPARE_ATTRIBUTES, line_classification
 from martwright.plans.boms.lines import LINE, active_versions, class_key, has_material
-from martwright.plans.models.words import COMMON_WORD, material_words, out_of_fold, with_words_and_fold
+from martwright.plans.models.words import COMMON_WORD, out_of_fold, with_words_and_fold
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize

@@ -6,9 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Spark leaves a lopsided join unsplit when the next step could reuse the join's partitioning. With one
-# material or tree on a third of the rows, the extra shuffle is always the cheaper choice.
-RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_SETTINGS = {
+    # Spark leaves a lopsided join unsplit when the next step could reuse the join's partitioning. With one
+    # material or tree on a third of the rows, the extra shuffle is the cheaper choice.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Streams remember every line version that they have seen, which does not fit the executors' heaps.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -29,9 +39,9 @@ def build_session(
     return prepare_session(builder.getOrCreate())
 
 
-def prepare_session(spark: SparkSession) -> SparkSession:
-    """Add the runtime settings to a running session, except those that its owner has set."""
-    for key, value in RUNTIME_SETTINGS.items():
+def prepare_session(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> SparkSession:
+    """Add settings to a running session, except those that its owner has set."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

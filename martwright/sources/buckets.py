@@ -68,7 +68,9 @@ class BucketedTable:
         own output again, in any mix, changes nothing, then batches may be replayed and come in any order.
         """
         changes, touched = materialize_measured(resolve(batch), F.collect_set(self._bucket()))
-        self.replace(touched, resolve(self.read(touched).unionByName(changes)))
+        if self._filled_buckets().intersection(touched):
+            changes = resolve(self.read(touched).unionByName(changes))
+        self.replace(touched, changes)
         return set(touched)
 
     def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
@@ -85,8 +87,7 @@ class BucketedTable:
         filled = set(written.get["buckets"])
         if not filled <= set(buckets):
             raise ValueError(f"Rows for {self.name} fall outside the buckets that are being replaced.")
-        listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        existing = {int(row.partition.rpartition("=")[2]) for row in listed}
+        existing = self._filled_buckets()
 
         def location(bucket: int) -> str:
             return "LOCATION " + quote_text(f"{folder}/{BUCKET}={bucket}")
@@ -99,5 +100,9 @@ class BucketedTable:
         for bucket in existing.intersection(buckets) - filled:
             self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BUCKET} = {bucket})")
 
+    def _filled_buckets(self) -> set[int]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
+        return {int(row.partition.rpartition("=")[2]) for row in listed}
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count)).cast("int")

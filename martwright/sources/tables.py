@@ -56,8 +56,8 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows under a name, replacing data and schema, and return them as stored.
 
-    The switch is one catalog update if the table keeps its schema and has no partitions. Otherwise the
-    entry is dropped and made anew, and is missing for that moment.
+    The switch is one catalog update if the table keeps its schema and has no partitions. Otherwise a new
+    entry is prepared and takes over the name, which is missing for that moment.
     """
     spark, table = rows.sparkSession, quote_name(name)
     exists = table_exists(spark, name)
@@ -69,11 +69,15 @@ def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ())
     rows.write.parquet(folder, partitionBy=list(partition_by))
     if repoint:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(folder)}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        declare_table(rows, name, folder, partition_by)
+    elif exists or partition_by:
+        successor = f"{name}_{uuid.uuid4().hex[:12]}"
+        declare_table(rows, successor, folder, partition_by)
         if partition_by:
-            spark.catalog.recoverPartitions(table)
+            spark.catalog.recoverPartitions(quote_name(successor))
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {quote_name(successor)} RENAME TO {table}")
+    else:
+        declare_table(rows, name, folder)
     return spark.table(table)
 
 

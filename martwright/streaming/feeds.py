@@ -8,14 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import prepare_session
+from martwright.session import RUNTIME_SETTINGS, STREAMING_SETTINGS, prepare_session
 from martwright.sources.schemas import LANDING_SCHEMAS
 from martwright.sources.tables import table_exists
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a landing table."""
-    reader = prepare_session(spark).readStream.schema(LANDING_SCHEMAS[table])
+    prepare_session(spark, {**RUNTIME_SETTINGS, **STREAMING_SETTINGS})
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -18,10 +18,9 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run in one with an offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # The jobs are too short here for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("martwright-tests", "local[4]", settings)
+    session = build_session("martwright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -37,9 +36,17 @@ def namespace(spark):
     return fresh_namespace(spark, "test")
 
 
+@pytest.fixture(scope="session")
+def landing_folders(spark, data_root, tmp_path_factory):
+    """Folders of landing tables by name: 'dirty', 'empty' and the sample scales."""
+    return {
+        "dirty": write_landing(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=1)),
+        "empty": write_landing(tmp_path_factory.mktemp("empty"), {}),
+        **{scale: str(data_root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+    }
+
+
 @pytest.fixture
-def data_dir(request, spark, data_root, tmp_path):
-    """A folder of landing tables, chosen by parameter: 'dirty', 'empty' or a sample scale such as 'sf0.01'."""
-    if request.param.startswith("sf"):
-        return str(data_root / request.param)
-    return write_landing(tmp_path, dirty_tables(seed=1) if request.param == "dirty" else {})
+def data_dir(request, landing_folders):
+    """One of the landing folders, chosen by indirect parameter."""
+    return landing_folders[request.param]

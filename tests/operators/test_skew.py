@@ -29,7 +29,8 @@ def miniature_cluster(spark):
 
 @pytest.fixture
 def lopsided(spark):
-    return spark.range(ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS id")
+    rows = spark.range(ROWS, numPartitions=16)
+    return rows.selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS id")
 
 
 def busiest_share(rows):

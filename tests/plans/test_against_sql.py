@@ -1,5 +1,7 @@
 """Every job with a fixed result gives the rows that DuckDB computes from its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.operators.skew import TASK_ROWS_SETTING
@@ -15,7 +17,7 @@ from martwright.plans.mart import queries as mart
 from martwright.plans.mart import sql as mart_sql
 from martwright.plans.materials import queries as materials
 from martwright.plans.materials import sql as materials_sql
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_same_rows, plan_of, run_sql, settings
 
 STATEMENTS = {
     hospitals.hospital_forecast_table: hospitals_sql.FORECAST_TABLE_SQL,
@@ -82,29 +84,38 @@ STATEMENTS = {
     audits.english_text_gaps: audits_sql.TEXT_GAPS_SQL,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The dirty tables are run as on a large cluster: nothing fits a broadcast, and some key is too crowded for one task.
+SETTINGS = {
+    "sf0.01": {},
+    "dirty": {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "4"},
+    "empty": {},
+}
 
-# As on a large cluster: nothing fits a broadcast, and some key is too crowded for one task.
-AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "4"}
 
+@pytest.fixture(scope="module")
+def runs(request, spark, landing_folders):
+    """The selected jobs, run a few at a time in sessions of their own. On small tables one job uses one core."""
 
-@every_job
-@pytest.mark.parametrize("data_dir", ["sf0.01"], indirect=True)
-def test_on_sample_tables(spark, data_dir, job, capsys):
-    result = job(spark, data_dir)
-    assert assert_matches_sql(result, data_dir, STATEMENTS[job])
-    plan = plan_of(result, capsys)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    def run(job, tables):
+        session = spark.newSession()
+        with settings(session, SETTINGS[tables]):
+            result = job(session, landing_folders[tables])
+            return result, result.collect()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@every_job
-@pytest.mark.parametrize("data_dir", ["dirty"], indirect=True)
-def test_with_the_plans_for_large_data(spark, data_dir, job):
-    with settings(spark, AS_AT_SCALE):
-        assert assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(runs, landing_folders, job, tables, capsys):
+    result, rows = runs[job, tables].result()
+    columns, expected = run_sql(landing_folders[tables], STATEMENTS[job])
+    assert result.columns == columns
+    assert_same_rows(rows, expected)
+    assert expected or tables == "empty"
 
-@every_job
-@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
-def test_without_rows(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+    plan = plan_of(result, capsys)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]

@@ -36,8 +36,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
     assert all(abs(estimate[3] - true[3]) <= max(1, 0.05 * true[3]) for estimate, true in zip(estimates, exact))
 
 
-def test_later_load_merges_into_the_summary(spark, namespace):
+def test_later_load_merges_into_the_summary_once(spark, namespace):
     table = f"{namespace}.reach"
-    for boms in ("aab", "bc"):
-        add_to_reach_summary(landing_frame(spark, "bom_lines", [dict(stlnr=bom) for bom in boms]), table)
+    for load_id, boms in [(1, "aab"), (2, "bc"), (2, "bc")]:
+        add_to_reach_summary(landing_frame(spark, "bom_lines", [dict(stlnr=bom) for bom in boms]), table, load_id)
     assert rows_of(material_reach(spark, table)) == [("M", "2022", 5, 3), ("M", "all", 5, 3)]
