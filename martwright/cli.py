@@ -24,8 +24,23 @@ from martwright.plans.models import queries as models
 from martwright.plans.reports.refresh import refresh_reports
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.session import build_session
-from martwright.sources.landing import register_landing
+from martwright.sources.landing import Landing, register_landing
 from martwright.sources.tables import create_namespace, replace_table
+from martwright.streaming.boms import emit_priced_lines, maintain_latest_lines, maintain_line_counts
+from martwright.streaming.feeds import read_feed
+from martwright.streaming.hospitals import maintain_trends
+from martwright.streaming.matching import emit_status_matches
+from martwright.streaming.reports import maintain_daily_loads
+
+# Each streaming job with the landing tables that feed it.
+_STREAMS = {
+    "latest-lines": (maintain_latest_lines, ["bom_lines"]),
+    "line-counts": (maintain_line_counts, ["bom_status"]),
+    "priced-lines": (emit_priced_lines, ["bom_lines"]),
+    "status-matches": (emit_status_matches, ["bom_lines", "bom_status"]),
+    "hospital-trends": (maintain_trends, ["hospital_years"]),
+    "daily-loads": (maintain_daily_loads, ["bom_lines"]),
+}
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -70,6 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish-mart", _publish_mart, "landing", "analytics", "access")
     publish.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of MartRules to change")
     command("refresh-reports", _refresh_reports, "namespace", "prefix")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    for operand in ("inbox", "namespace", "checkpoint"):
+        stream.add_argument(operand)
+    stream.add_argument("--interval", help="keep running, with a batch every '5 minutes' or the like")
+    stream.add_argument("--landing", default="landing", help="namespace with the texts and prices for priced-lines")
     return parser
 
 
@@ -126,3 +148,14 @@ def _refresh_reports(args: argparse.Namespace) -> int:
     if result.error:
         print(result.error, file=sys.stderr)
     return 1 if result.error else 0
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Follow the files that arrive in <inbox>/<table>/, from where the checkpoint left off."""
+    spark = build_session(args.job)
+    start, tables = _STREAMS[args.job]
+    inputs = [read_feed(spark, f"{args.inbox}/{table}", table) for table in tables]
+    if start is emit_priced_lines:
+        inputs.append(Landing.in_namespace(spark, args.landing))
+    create_namespace(spark, args.namespace)
+    start(*inputs, args.namespace, args.checkpoint, args.interval).awaitTermination()

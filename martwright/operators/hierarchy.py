@@ -17,7 +17,11 @@ SEPARATOR = "/"
 
 # A pass of the chain walk multiplies the reach by this much, with one join less than that.
 _STRIDE = 6
-_SUSPECT_REACH = 32
+
+# Chains grow upward, so they also grow where no root will ever end them: around a long loop, or in countless
+# variants through a tangle of parents. Past these limits, those that lead to no root are weeded out first.
+_UNSCREENED_LENGTH = 36
+_UNSCREENED_CHAINS_PER_NODE = 8
 
 
 def root_chains(nodes: DataFrame) -> DataFrame:
@@ -33,14 +37,12 @@ def root_chains(nodes: DataFrame) -> DataFrame:
         single_nodes.selectExpr("node", "parent AS above", "array(node) AS ids", "array(label) AS labels"),
         F.count("above"),
     )
-    links, link_count = chains.selectExpr("node", "above AS parent"), unfinished
     finished, reach, screened = chains.where("above IS NULL"), 1, False
 
     while unfinished:
         growing = chains.where("above IS NOT NULL")
-        if not screened and (reach > _SUSPECT_REACH or unfinished > 2 * link_count):
-            # Chains that grow very long or very many are worth following only if a root lies above them.
-            growing, screened = growing.join(_below_roots(links).toDF("above"), "above", "left_semi"), True
+        if not screened and (reach >= _UNSCREENED_LENGTH or _is_tangled(growing)):
+            growing, screened = _leading_to_roots(growing, finished), True
         upper = finished.unionByName(growing).selectExpr(
             "node AS upper_node", "above AS upper_above", "ids AS upper_ids", "labels AS upper_labels"
         )
@@ -75,8 +77,14 @@ def _extend_chains(chains: DataFrame, upper: DataFrame) -> DataFrame:
     )
 
 
-def _below_roots(links: DataFrame) -> DataFrame:
-    return nearest_marked(links, links.where("parent IS NULL").select("node")).select("node")
+def _is_tangled(chains: DataFrame) -> bool:
+    return not chains.groupBy("node").count().where(F.col("count") > _UNSCREENED_CHAINS_PER_NODE).isEmpty()
+
+
+def _leading_to_roots(unfinished: DataFrame, finished: DataFrame) -> DataFrame:
+    """The unfinished chains that other chains can complete."""
+    rooted = nearest_marked(unfinished.selectExpr("node", "above AS parent"), finished.select("node"))
+    return unfinished.join(rooted.selectExpr("node AS above"), "above", "left_semi")
 
 
 def nearest_marked(links: DataFrame, marked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PREFILTER_KEYS = 4_000_000
 SHARD_ROWS = 256
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
@@ -36,6 +37,18 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """Drop rows whose key is not in ``wanted``, as far as that can be done without shuffling them.
+
+    Only 8-byte hashes of the keys are broadcast, and only if ``wanted_count`` is within ``PREFILTER_KEYS``.
+    Other rows may thus remain, and an exact join must follow.
+    """
+    if wanted_count > PREFILTER_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(key).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def sharded_join(
     probes: DataFrame, members: DataFrame, key: str, member: str, size: str, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:

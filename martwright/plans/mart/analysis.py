@@ -10,7 +10,7 @@ from martwright.operators.reach import count_reached
 from martwright.plans.boms import lines as bom
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.value import list_values
-from martwright.plans.mart.items import headers_in_scope, material_facts
+from martwright.plans.mart.items import headers_in_scope, material_facts, narrow_to_boms
 from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
@@ -23,6 +23,7 @@ def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules
     The mart is not built for this: a line's rows are the product of its matches in each lookup, and are the
     same for all equipment that uses its BOM.
     """
+    landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     classes = line_classification(landing, rules).groupBy(F.col("objek").alias("class_key"))
     materials = material_facts(landing, rules).groupBy("idnrk")
     lines = bom.active_lines(landing.table("bom_lines"), landing.table("bom_status"))
@@ -45,7 +46,6 @@ def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules
             F.sum("quantity").alias("true_qty"),
         )
     )
-    headers = headers_in_scope(landing, structure, rules)
     return lookup(headers, per_bom, "stlnr", "inner").select("equnr", *per_bom.columns)
 
 
@@ -115,9 +115,10 @@ def site_demand(landing: Landing, sites: DataFrame, rules: MartRules = DEFAULT_R
 
 def recommended_spares(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Recommended quantities per root model family, attribute and material, each line of an equipment once."""
-    per_bom = materialize(bom_recommendations(landing, rules))
     families = structure.select("equnr", "root_family").distinct()
-    users = materialize(lookup(bom.maintenance_links(landing.table("bom_links"), rules), families, "equnr", "inner"))
+    links = bom.maintenance_links(landing.table("bom_links"), rules)
+    landing, users = narrow_to_boms(landing, lookup(links, families, "equnr", "inner"))
+    per_bom = materialize(bom_recommendations(landing, rules))
 
     grain = ["root_family", "attribute", "idnrk"]
     totals = (

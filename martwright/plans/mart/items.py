@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, prefilter
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.lines import active_lines, maintenance_links
 from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, valuations_with_status
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
 from martwright.sources.landing import Landing
+from martwright.sources.scratch import materialize_measured
 
 # Reports link on these copies of the BOM and material numbers.
 _KEY_COPIES = {"bill_of_material": "stlnr", "amount_key": "idnrk", "price_key": "idnrk", "date_key": "idnrk"}
@@ -37,6 +38,17 @@ def headers_in_scope(landing: Landing, structure: DataFrame, rules: MartRules =
     return lookup(links, structure.select("equnr").distinct(), "equnr", "left_semi")
 
 
+def narrow_to_boms(landing: Landing, headers: DataFrame) -> tuple[Landing, DataFrame]:
+    """The landing layer with the lines of other BOMs dropped at the scan where possible, and the stored headers."""
+    headers, count = materialize_measured(headers, F.count("*"))
+
+    def open_table(name: str) -> DataFrame:
+        rows = landing.table(name)
+        return prefilter(rows, headers, "stlnr", count) if name in ("bom_lines", "bom_status") else rows
+
+    return Landing(landing.spark, open_table), headers
+
+
 def material_facts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Every combination of a material's texts, list prices, plant valuations and status dates.
 
@@ -53,8 +65,9 @@ def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT
 
     The join that drops lines comes first, and the one that widens and multiplies them most comes last.
     """
+    landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     lines = active_lines(landing.table("bom_lines"), landing.table("bom_status"))
-    in_scope = lookup(lines, headers_in_scope(landing, structure, rules), "stlnr", "inner")
+    in_scope = lookup(lines, headers, "stlnr", "inner")
     classes = line_classification(landing, rules).withColumn("class_key", F.col("objek"))
     items = lookup(lookup(in_scope, classes, "class_key"), material_facts(landing, rules), "idnrk")
     return items.selectExpr(*(f"{_KEY_COPIES.get(name, name)} AS {name}" for name in ITEM_COLUMNS))

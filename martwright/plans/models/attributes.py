@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
@@ -45,7 +45,7 @@ def suggest_attributes(materials: DataFrame, words: DataFrame) -> DataFrame:
     priors = counts.where(is_common).select("fold", shares.alias("priors"))
 
     # The common word contributes the prior; any other, the factor by which it changes the prior.
-    def evidence(count, prior):
+    def evidence(count: Column, prior: Column) -> Column:
         posterior = (count + _SMOOTHING * prior) / (F.col("examples") + _SMOOTHING)
         return F.log(F.when(is_common, prior).otherwise(posterior / prior))
 

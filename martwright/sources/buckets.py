@@ -21,6 +21,9 @@ from martwright.sources.tables import (
 BUCKET = "key_bucket"
 _COUNT_PROPERTY = "martwright.buckets"
 
+# The session setting for the number of buckets of new tables. Without it there is one per core of the cluster.
+BUCKET_COUNT_SETTING = "spark.martwright.buckets"
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -41,14 +44,15 @@ class BucketedTable:
     ) -> BucketedTable:
         """Open the table, first creating it empty with the columns of ``like`` if it is absent.
 
-        The number of buckets is fixed at creation, by default one per core of the cluster.
+        The number of buckets is fixed at creation.
         """
         spark, table = like.sparkSession, quote_name(name)
         if not table_exists(spark, name):
             declare_table(like.withColumn(BUCKET, F.lit(0)), name, new_version_folder(spark, name), [BUCKET])
         recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_COUNT_PROPERTY)
         if recorded is None:
-            recorded = bucket_count or spark.sparkContext.defaultParallelism
+            default = spark.conf.get(BUCKET_COUNT_SETTING, str(spark.sparkContext.defaultParallelism))
+            recorded = bucket_count or int(default)
             spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_COUNT_PROPERTY}' = '{recorded}')")
         if bucket_count not in (None, int(recorded)):
             raise ValueError(f"{name} was created with {recorded} buckets, not {bucket_count}.")

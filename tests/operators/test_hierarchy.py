@@ -57,8 +57,12 @@ def test_chains(spark, nodes):
 def test_countless_chains_below_no_root_are_not_followed(spark):
     rungs = [[f"{side}{level}" for side in "lr"] for level in range(50)]
     ladder = [(node, parent, node) for upper, lower in zip(rungs, rungs[1:]) for node in lower for parent in upper]
-    chains = root_chains(frame(spark, NODES, ladder + line_of("abcdefgh", None)))
-    assert rows_of(chains, "node", "depth") == list(zip("abcdefgh", range(1, 9)))
+    clique = [(f"c{node}", f"c{parent}", "") for node in range(60) for parent in range(60)]
+    leaves = [(f"leaf{number:05}", "h", "") for number in range(10_000)]
+    expected = [*zip("abcdefgh", range(1, 9)), *((node, 9) for node, _, _ in leaves)]
+    for tangle in (ladder, clique):
+        chains = root_chains(frame(spark, NODES, tangle + line_of("abcdefgh", None) + leaves))
+        assert rows_of(chains, "node", "depth") == expected
 
 
 @every_graph

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, sharded_join
+from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.skew import TASK_ROWS_SETTING, has_crowded_group
 from martwright.operators.versions import latest_rows
@@ -62,6 +62,12 @@ def test_lookup_can_match_nulls(spark):
     assert rows_of(lookup(rows, names, "key", nulls_match=True)) == [(1, None), (None, "none")]
 
 
+def test_prefilter_broadcasts_only_within_its_bound(spark):
+    rows, wanted = spark.range(10), spark.range(3)
+    assert rows_of(prefilter(rows, wanted, "id", 3)) == [(0,), (1,), (2,)]
+    assert prefilter(rows, wanted, "id", PREFILTER_KEYS + 1) is rows
+
+
 def test_latest_rows_split_a_key_whose_rows_all_tie(lopsided):
     assert busiest_share(latest_rows(lopsided.withColumn("version", F.length("id")), ["key"], "version")) < 0.1
 

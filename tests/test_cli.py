@@ -1,10 +1,11 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.cli import available_jobs, main
 from martwright.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import landing_rows, rows_of
 
 small_landing = pytest.mark.parametrize("data_dir", ["sf0.001"], indirect=True)
 
@@ -38,6 +39,15 @@ def test_forecast_and_mart_from_a_registered_landing(spark, data_dir, namespace,
     assert set(rows_of(read_table(spark, f"{namespace}.v_equipment"), "iwerk")) == {("2800",)}
 
 
+@small_landing
+def test_stream_drains_its_inbox(spark, data_dir, namespace, tmp_path):
+    (tmp_path / "bom_lines").mkdir()
+    pq.write_table(landing_rows("bom_lines", [{}, {}]), tmp_path / "bom_lines" / "first.parquet")
+    main(["register-landing", data_dir, namespace])
+    main(["stream", "priced-lines", str(tmp_path), namespace, str(tmp_path / "progress"), "--landing", namespace])
+    assert rows_of(read_table(spark, f"{namespace}.bom_priced_lines"), "idnrk") == [("M",)]
+
+
 def test_failed_refresh_sets_the_exit_code(spark, namespace, capsys):
     spark.sql(f"CREATE VIEW {namespace}.vw_broken AS SELECT 1 div id AS n FROM range(1)")
     assert main(["refresh-reports", namespace, "none"]) == 0
