@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize, materialize_measured
 
 SEPARATOR = "/"
@@ -94,37 +95,47 @@ def nearest_marked(links: DataFrame, marked: DataFrame) -> DataFrame:
     has ``node``, ``source`` (the marked node), its ``priority`` and the ``distance``. A way upward ends at
     its first marked node. The lowest priority wins whatever its distance, then the least distance, then
     the least id.
+
+    There is one row per link throughout, however many ways join and part. Links jump over nodes that have a
+    single parent and stop at those with several, each of which can add one pass.
     """
     priority = "priority" if "priority" in marked.columns else "0 AS priority"
-    # A row with a priority is a find. A row without one is a way that is still open, ``reach`` links long.
-    finds = marked.selectExpr("node", priority, "0 AS distance", "node AS source")
-    open_ways = (
-        links.where("parent IS NOT NULL")
-        .join(marked, "node", "left_anti")
-        .selectExpr("node", "CAST(NULL AS int) AS priority", "1 AS distance", "parent AS source")
+    # A link leads to the node ``via`` in ``length`` steps. It is settled, and its ``best`` final, once via is null.
+    settled = marked.selectExpr("node", f"struct({priority}, 0L AS distance, node AS source) AS best").distinct()
+    open_links = (
+        lookup(links.where("parent <> node"), settled, "node", "left_anti")
+        .selectExpr("node", "parent AS via", "1L AS length")
+        .distinct()
     )
-    ways, reach = finds.unionByName(open_ways), 1
+    state, goes_on = materialize(settled.unionByName(open_links, allowMissingColumns=True)), True
 
-    while True:
-        # Distances to the nearest find have no gaps, so if none is at the limit of the reach, none is beyond.
-        at_limit = F.col("priority").isNotNull() & (F.col("distance") == reach - 1)
-        best = (
-            ways.groupBy("node", F.when(F.col("priority").isNull(), F.col("source")).alias("_open_end"))
-            .agg(F.min(F.struct("priority", "distance", "source")).alias("_best"))
-            .select("node", "_best.*")
-        )
-        more = F.bool_or(at_limit) & F.bool_or(F.col("priority").isNull())
-        ways, goes_on = materialize_measured(best, more)
-        finds = ways.where("priority IS NOT NULL")
-        if not goes_on:
-            return finds
-        onward = (
-            ways.where("priority IS NULL")
-            .selectExpr("node", "source AS via")
-            .join(ways.withColumnRenamed("node", "via"), "via")
-            .select("node", "priority", (F.col("distance") + reach).alias("distance"), "source")
-        )
-        ways, reach = finds.unionByName(onward), reach * 2
+    while goes_on:
+        advanced = state.where("via IS NULL").unionByName(_advance_links(state), allowMissingColumns=True)
+        state, goes_on = materialize_measured(advanced, F.bool_or("improved") & (F.count("via") > 0))
+        state = state.drop("improved")
+
+    finds = state.where("best IS NOT NULL").groupBy("node").agg(F.min("best").alias("best"))
+    return finds.selectExpr("node", "best.priority", "CAST(best.distance AS int) AS distance", "best.source")
+
+
+def _advance_links(state: DataFrame) -> DataFrame:
+    """Offer each open link the best find of the node that it leads to, and move it past that node if possible."""
+    upper = state.groupBy(F.col("node").alias("upper")).agg(
+        F.min("best").alias("find"),
+        F.first(F.struct("via", "length")).alias("onward"),
+        (F.count("*") > 1).alias("forks"),
+    )
+    offer = F.col("find").withField("distance", F.col("find.distance") + F.col("length"))
+    best = F.least("best", offer)
+    # In a closed loop the length doubles for as long as other links keep the walk going, so it is clipped.
+    longer = F.least(F.col("length") + F.col("onward.length"), F.lit(1 << 40))
+    return lookup(state.where("via IS NOT NULL"), upper.withColumnRenamed("upper", "via"), "via").select(
+        "node",
+        best.alias("best"),
+        F.when(F.col("forks"), F.col("via")).otherwise(F.col("onward.via")).alias("via"),
+        F.when(F.col("forks"), F.col("length")).otherwise(longer).alias("length"),
+        (~best.eqNullSafe(F.col("best"))).alias("improved"),
+    )
 
 
 def ancestor_closure(links: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from martwright.streaming.feeds import for_each_batch
 
 MATCHES_TABLE = "bom_line_status_matches"
 
+_REACHES_PER_SLOT = 8
+
 
 def emit_status_matches(
     lines: DataFrame,
@@ -30,17 +32,17 @@ def emit_status_matches(
     Each feed must arrive in ``loaded_at`` order, give or take ``disorder``. One feed may run ahead of the
     other by any time: a row waits in the state store until a run has seen both feeds pass it.
 
-    Time is part of the join key, in slots twice as long as ``within``. A status row has one slot and a line
-    the two that it can reach, so the rows of a busy line are spread out and meet only their neighbours.
+    Time is part of the join key, in slots a few times as long as ``within``. A status row has one slot and a
+    line the one or two that it can reach, so the rows of a busy line are spread out and meet only their neighbours.
     """
     reach = within // timedelta(microseconds=1)
     line_time, status_time = F.unix_micros("line_at"), F.unix_micros("status_at")
 
     def slot(micros: Column) -> Column:
-        return F.call_function("div", micros, F.lit(2 * reach))
+        return F.call_function("div", micros, F.lit(_REACHES_PER_SLOT * max(reach, 1)))
 
     waiting_lines = _timed(lines, "line_at", disorder, "stpoz").withColumn(
-        "slot", F.explode(F.array(slot(line_time - reach), slot(line_time + reach)))
+        "slot", F.explode(F.sequence(slot(line_time - reach), slot(line_time + reach)))
     )
     waiting_status = _timed(status, "status_at", disorder, "stlal", "stasz", "lkenz").withColumn(
         "slot", slot(status_time)

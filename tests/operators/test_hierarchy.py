@@ -16,14 +16,13 @@ def line_of(names, first_parent):
 
 def random_nodes(seed):
     rng = random.Random(seed)
-    ids = [f"n{number:02}" for number in range(25)]
+    ids = [f"g{seed}n{number:03}" for number in range(25)]
     parents = ids + [None] * 4 + ["missing"]
     return [(node, rng.choice(parents), rng.choice("ab")) for node in ids + rng.choices(ids, k=12)]
 
 
 GRAPHS = {
-    "random": random_nodes(1),
-    "random again": random_nodes(2),
+    "random": [node for seed in range(30) for node in random_nodes(seed)],
     "deep line": line_of([f"n{number:03}" for number in range(80)], None),
     "loops": [("r", None, "r"), ("r", "b", "r"), ("s", "s", "s"), *line_of("ab", "r"), *line_of("xyz", "z")],
 }
@@ -80,7 +79,8 @@ def test_closure(spark, nodes):
 @every_graph
 def test_nearest_marked(spark, nodes):
     ids = sorted({node for node, _, _ in nodes})
-    marks = {ids[0]: 0, ids[3]: 1, ids[5]: 1, "missing": 1}
+    priorities = {"000": 0, "003": 1, "005": 1, "a": 0, "x": 1}
+    marks = {"missing": 1, **{node: priorities[node[-3:]] for node in ids if node[-3:] in priorities}}
     expected = []
     for node in [*ids, "missing"]:
         reached = distances_upward(nodes, node, stops=marks)
@@ -89,3 +89,12 @@ def test_nearest_marked(spark, nodes):
 
     found = nearest_marked(frame(spark, NODES, nodes), frame(spark, "node string, priority int", marks.items()))
     assert rows_of(found, "node", "priority", "distance", "source") == in_order(expected)
+
+
+def test_nearest_marked_does_not_pair_the_children_of_a_hub_with_its_parents(spark):
+    numbers = spark.range(50_000)
+    above = numbers.selectExpr("'hub' AS node", "concat('parent', id) AS parent")
+    below = numbers.selectExpr("concat('child', id)", "'hub'")
+    found = nearest_marked(above.union(below), frame(spark, "node string", [("parent7",), ("parent8",)]))
+    counts = found.where("source = 'parent7'").groupBy("distance").count()
+    assert rows_of(counts) == [(0, 1), (1, 1), (2, 50_000)]

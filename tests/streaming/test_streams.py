@@ -141,7 +141,7 @@ def test_status_matches_wait_for_the_slower_feed_and_are_then_forgotten(rig):
     rig.crash()
     assert run([], [])[0] == expected
 
-    # Once both feeds move on, only the new line, in its two slots, and the new status row are kept.
+    # Once both feeds move on, only the new status row and the new line, which reaches two slots, are kept.
     much_later = [dict(loaded_at=datetime(2024, 5, 1))]
     lags, progress = run([much_later], [much_later])
     assert lags == sorted([*expected, 0])

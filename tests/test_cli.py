@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,11 @@ def test_list_describes_every_job(capsys):
     assert {"bom_items", "hospital_forecast_table"} <= set(listed)
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in available_jobs() if f"| `{name}` |" not in readme]
+
+
 @small_landing
 def test_run_stores_the_result(spark, data_dir, namespace):
     assert main(["run", "material_list_prices", data_dir, "--table", f"{namespace}.prices"]) == 0
