@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize_measured
 from martwright.sources.tables import (
-    declare_table,
+    create_partitioned_if_absent,
     new_version_folder,
     quote_name,
     quote_text,
     read_table,
-    table_exists,
 )
 
 BUCKET = "key_bucket"
@@ -39,16 +38,13 @@ class BucketedTable:
     bucket_count: int
 
     @classmethod
-    def open(
-        cls, name: str, like: DataFrame, keys: Sequence[str], bucket_count: int | None = None
-    ) -> BucketedTable:
+    def open(cls, name: str, like: DataFrame, keys: Sequence[str], bucket_count: int | None = None) -> BucketedTable:
         """Open the table, first creating it empty with the columns of ``like`` if it is absent.
 
         The number of buckets is fixed at creation.
         """
         spark, table = like.sparkSession, quote_name(name)
-        if not table_exists(spark, name):
-            declare_table(like.withColumn(BUCKET, F.lit(0)), name, new_version_folder(spark, name), [BUCKET])
+        create_partitioned_if_absent(like, name, BUCKET)
         recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_COUNT_PROPERTY)
         if recorded is None:
             default = spark.conf.get(BUCKET_COUNT_SETTING, str(spark.sparkContext.defaultParallelism))
@@ -81,14 +77,10 @@ class BucketedTable:
         """Make ``rows`` the whole content of the given buckets, to which they must all belong."""
         if not buckets:
             return
-        table, folder, written = quote_name(self.name), new_version_folder(self.spark, self.name), Observation()
-        (
-            rows.withColumn(BUCKET, self._bucket())
-            .hint("rebalance", BUCKET)
-            .observe(written, F.collect_set(BUCKET).alias("buckets"))
-            .write.parquet(folder, partitionBy=BUCKET)
-        )
-        filled = set(written.get["buckets"])
+        table, folder = quote_name(self.name), new_version_folder(self.spark, self.name)
+        rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.parquet(folder, partitionBy=BUCKET)
+        written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+        filled = {_bucket_number(path.split("/")[-2]) for path in written}
         if not filled <= set(buckets):
             raise ValueError(f"Rows for {self.name} fall outside the buckets that are being replaced.")
         existing = self._filled_buckets()
@@ -106,7 +98,11 @@ class BucketedTable:
 
     def _filled_buckets(self) -> set[int]:
         listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
-        return {int(row.partition.rpartition("=")[2]) for row in listed}
+        return {_bucket_number(row.partition) for row in listed}
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count)).cast("int")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count))
+
+
+def _bucket_number(partition: str) -> int:
+    return int(partition.removeprefix(f"{BUCKET}="))

@@ -71,13 +71,13 @@ def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ())
         spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(folder)}")
     elif exists or partition_by:
         successor = f"{name}_{uuid.uuid4().hex[:12]}"
-        declare_table(rows, successor, folder, partition_by)
+        _declare_table(rows, successor, folder, partition_by)
         if partition_by:
             spark.catalog.recoverPartitions(quote_name(successor))
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"ALTER TABLE {quote_name(successor)} RENAME TO {table}")
     else:
-        declare_table(rows, name, folder)
+        _declare_table(rows, name, folder)
     return spark.table(table)
 
 
@@ -89,6 +89,15 @@ def create_table_if_absent(rows: DataFrame, name: str) -> bool:
     return True
 
 
+def create_partitioned_if_absent(like: DataFrame, name: str, partition: str) -> None:
+    """Create an empty table with the columns of ``like`` and a numbered ``partition``, unless it exists."""
+    spark = like.sparkSession
+    if not table_exists(spark, name):
+        nothing, folder = like.limit(0).withColumn(partition, F.lit(0).cast("bigint")), new_version_folder(spark, name)
+        nothing.write.parquet(folder, partitionBy=partition)
+        _declare_table(nothing, name, folder, [partition])
+
+
 def reload_table(rows: DataFrame, name: str) -> DataFrame:
     """Replace all rows of an existing table by column position, keeping its column names and types."""
     fields = read_table(rows.sparkSession, name).schema.fields
@@ -102,9 +111,7 @@ def reload_table(rows: DataFrame, name: str) -> DataFrame:
 def append_batch(rows: DataFrame, name: str, batch_id: int) -> None:
     """Add the rows to a table as its partition ``batch_id``. A batch that comes again replaces itself."""
     spark, table = rows.sparkSession, quote_name(name)
-    if not table_exists(spark, name):
-        like = rows.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint"))
-        declare_table(like, name, new_version_folder(spark, name), [BATCH_COLUMN])
+    create_partitioned_if_absent(rows, name, BATCH_COLUMN)
     folder = new_version_folder(spark, name)
     rows.write.parquet(folder)
     partition, location = f"PARTITION ({BATCH_COLUMN} = {batch_id:d})", f"LOCATION {quote_text(folder)}"
@@ -150,7 +157,7 @@ def new_version_folder(spark: SparkSession, name: str) -> str:
     return f"{_versions_folder(spark, name)}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def declare_table(like: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> None:
+def _declare_table(like: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Enter a folder in the catalog as an external Parquet table with the columns of ``like``."""
     partitions = f"PARTITIONED BY ({', '.join(map(_quote_identifier, partition_by))})" if partition_by else ""
     like.sparkSession.sql(
