@@ -80,7 +80,9 @@ def _extrapolate(years: Column, counts: Column, targets: range) -> Column:
         variance = _ROUNDING_VARIANCE + (_RELATIVE_NOISE * np.maximum(level * shape, observed)) ** 2
         misfit = np.log1p((observed - level * shape) ** 2 / (_DEGREES_OF_FREEDOM * variance)).sum(axis=1)
         likelihood = np.exp((_DEGREES_OF_FREEDOM + 1) / 2 * (misfit.min() - misfit))
-        return np.average(level * curves(np.array(targets) - last_year), axis=0, weights=likelihood)
+        # Errors count relative to the outcome, so a curve that ends high weighs less than one that ends low.
+        outcomes = level * curves(np.array(targets) - last_year)
+        return np.average(outcomes, axis=0, weights=likelihood[:, None] / (outcomes + 1))
 
     @F.pandas_udf("array<double>")
     def forecast_each(all_years: pd.Series, all_counts: pd.Series) -> pd.Series:

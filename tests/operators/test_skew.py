@@ -5,25 +5,16 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
-from martwright.operators.skew import TASK_ROWS_SETTING, has_crowded_group
+from martwright.operators.skew import has_crowded_group
 from martwright.operators.versions import latest_rows
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import MINIATURE_CLUSTER, busiest_share, frame, plan_of, rows_of, settings
 
 ROWS = 300_000
 
 
 @pytest.fixture(autouse=True)
 def miniature_cluster(spark):
-    """Spark's size limits, scaled down to the size of the test."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        TASK_ROWS_SETTING: "10000",
-    }
-    with settings(spark, values):
+    with settings(spark, MINIATURE_CLUSTER):
         yield
 
 
@@ -33,12 +24,6 @@ def lopsided(spark):
     return rows.selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS id")
 
 
-def busiest_share(rows):
-    """The share of the rows that the busiest task of the last stage produces."""
-    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns))).collect()
-    return max(row[1] for row in per_task) / sum(row[1] for row in per_task)
-
-
 def test_crowded_key_is_noticed(lopsided):
     assert has_crowded_group(lopsided, ["key"])
     assert not has_crowded_group(lopsided.where("key > 0"), ["key"])

@@ -8,10 +8,12 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright import Landing
+from martwright.operators.skew import TASK_ROWS_SETTING
 from martwright.sources.schemas import LANDING_SCHEMAS
 
 LOADED = datetime(2022, 5, 1, 12)
@@ -32,6 +34,16 @@ ORDINARY = {
     "bom_status": dict(stlnr="B", stlty="E", stlal="01", stlkn="1", stasz="1", lkenz="", loaded_at=LOADED),
 }
 
+# Spark's size limits, scaled down so that test data counts as large and lopsided.
+MINIATURE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    TASK_ROWS_SETTING: "10000",
+}
+
 
 def arrow_table(schema, rows):
     """Rows, given as tuples or dicts, as an Arrow table. Decimal columns also take ints and strings."""
@@ -133,6 +145,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def busiest_share(rows):
+    """The share of the rows that the busiest task of the last stage produces."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns))).collect()
+    return max(row[1] for row in per_task) / sum(row[1] for row in per_task)
+
+
 def plan_of(result, capsys):
     """The physical plan as text; the final adaptive one if the DataFrame has been collected."""
     capsys.readouterr()
