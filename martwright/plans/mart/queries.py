@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.plans.equipment.lineage import equipment_closure, inherited_addresses
 from martwright.plans.equipment.master import equipment_master
 from martwright.plans.equipment.structure import structure_from_landing
-from martwright.plans.mart import analysis, items
+from martwright.plans.mart import analysis, items, publish
 from martwright.plans.rules import DEFAULT_RULES, MartRules
-from martwright.sources.landing import Landing
+from martwright.sources.landing import Landing, register_landing
+from martwright.sources.scratch import fresh_namespace
 from martwright.sources.tables import publish_session_view
 
 
@@ -20,6 +21,15 @@ def bom_items(spark: SparkSession, data_dir: str, rules: MartRules = DEFAULT_RUL
     return publish_session_view(rows, "v_bom_items")
 
 
+def spare_parts_mart_publish(spark: SparkSession, data_dir: str, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """What each object of the mart holds after a rehearsed deployment and redeployment into scratch namespaces."""
+    landing, analytics, access = (fresh_namespace(spark, layer) for layer in ("landing", "analytics", "access"))
+    register_landing(spark, data_dir, landing)
+    for _ in ("deployment", "redeployment"):
+        publish.publish_mart(spark, landing, analytics, access, rules)
+    return publish.mart_inventory(spark, analytics, access)
+
+
 def bom_headers_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance BOMs of the equipment that lies in spare-part trees."""
     landing = Landing.in_folder(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,25 @@ def build_session(
     return prepare_session(builder.getOrCreate())
 
 
-def prepare_session(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> SparkSession:
-    """Add settings to a running session, except those that its owner has set."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Add the runtime settings to a running session, except those that its owner has set."""
+    _set_where_unset(spark, RUNTIME_SETTINGS)
     return spark
+
+
+@contextmanager
+def streaming_settings(spark: SparkSession) -> Iterator[None]:
+    """Add the streaming settings for as long as it takes to start a query, which keeps its own copy."""
+    added = _set_where_unset(spark, STREAMING_SETTINGS)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

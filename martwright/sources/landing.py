@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +51,13 @@ class Landing:
 
 def register_landing(spark: SparkSession, folder: str, namespace: str, *tables: str) -> None:
     """Declare Parquet landing tables (by default all) in a catalog namespace, without copying them."""
+    # The catalog would take a relative path to be inside the namespace's own folder.
+    folder = folder if urlsplit(str(folder)).scheme else os.path.abspath(folder)
+    files = Landing.in_folder(spark, folder)
     for name in tables or LANDING_SCHEMAS:
         qualified = quote_name(f"{namespace}.{name}")
         if not spark.catalog.tableExists(qualified):
-            declared = StructType.fromDDL(LANDING_SCHEMAS[name])
-            spark.catalog.createTable(qualified, _path(folder, name), "parquet", declared)
+            spark.catalog.createTable(qualified, _path(folder, name), "parquet", files.table(name).schema)
 
 
 def _path(folder: str, table: str) -> str:

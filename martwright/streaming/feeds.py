@@ -8,14 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import RUNTIME_SETTINGS, STREAMING_SETTINGS, prepare_session
+from martwright.session import prepare_session, streaming_settings
 from martwright.sources.schemas import LANDING_SCHEMAS
 from martwright.sources.tables import table_exists
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a landing table."""
-    prepare_session(spark, {**RUNTIME_SETTINGS, **STREAMING_SETTINGS})
     reader = spark.readStream.schema(LANDING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,7 +40,7 @@ def for_each_batch(
     stream keeps state, no adaptive execution to split lopsided joins. The rows are therefore handed over to
     the session that defined the stream.
     """
-    spark = stream.sparkSession
+    spark = prepare_session(stream.sparkSession)
     view = f"batch_{uuid.uuid4().hex}"
 
     def hand_over(rows: DataFrame, batch_id: int) -> None:
@@ -55,4 +54,5 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(hand_over).start()
+    with streaming_settings(spark):
+        return writer.foreachBatch(hand_over).start()

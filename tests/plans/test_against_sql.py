@@ -73,6 +73,7 @@ STATEMENTS = {
     materials.material_valuations: materials_sql.VALUATIONS_SQL,
     materials.list_price_changes: materials_sql.PRICE_CHANGES_SQL,
     mart.bom_items: mart_sql.BOM_ITEMS_SQL,
+    mart.spare_parts_mart_publish: mart_sql.MART_INVENTORY_SQL,
     mart.bom_headers_in_scope: mart_sql.HEADERS_IN_SCOPE_SQL,
     mart.bom_items_row_multiplication: mart_sql.ROW_MULTIPLICATION_SQL,
     mart.bom_line_exclusions: mart_sql.LINE_EXCLUSIONS_SQL,

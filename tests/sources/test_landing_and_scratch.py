@@ -1,7 +1,9 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from martwright import Landing
@@ -21,6 +23,13 @@ def test_declared_schemas_are_those_of_the_files_in_a_folder_and_in_a_namespace(
         assert Landing.in_namespace(spark, namespace).table(name).dtypes == stored
 
 
+def test_registering_takes_a_relative_folder_and_refuses_a_missing_one(spark, data_root, namespace):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        register_landing(spark, str(data_root / "nowhere"), namespace, "bom_links")
+    register_landing(spark, os.path.relpath(data_root / "sf0.001"), namespace, "bom_links")
+    assert not Landing.in_namespace(spark, namespace).table("bom_links").isEmpty()
+
+
 def test_catalog_table_is_brought_to_the_declared_schema(spark, namespace):
     spark.sql(f"CREATE VIEW {namespace}.bom_links AS SELECT 4 AS STLAN, 'x' AS extra, 'b' AS STLNR, 'e' AS EQUNR")
     links = Landing.in_namespace(spark, namespace).source("EQST")

@@ -146,3 +146,4 @@ def test_status_matches_wait_for_the_slower_feed_and_are_then_forgotten(rig):
     lags, progress = run([much_later], [much_later])
     assert lags == sorted([*expected, 0])
     assert progress["stateOperators"][0]["numRowsTotal"] == 3
+    assert "rocksdbPutCount" in progress["stateOperators"][0]["customMetrics"]
