@@ -13,44 +13,53 @@ from martwright.sources.scratch import materialize
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carried: Column | None = None,
+    summed: Column | None = None,
 ) -> DataFrame:
     """The distinct rows, each with what precedes it in its group in ascending ``order``.
 
-    Adds ``position`` (from 1), ``group_rows`` and ``greatest_before``, the maximum of ``carried`` over the
-    earlier rows of the group. Keys must not be null, and ``order`` must tell a group's distinct rows apart.
+    Adds ``position`` (from 1), ``group_rows``, and over the earlier rows of the group ``greatest_before``, the
+    maximum of ``carried``, and ``sum_before``, the sum of ``summed`` or 0. Keys must not be null, and ``order``
+    must tell a group's distinct rows apart.
 
     If no group is crowded, a plain window does the work. Otherwise the rows are cut into ranges that are
     scanned in parallel, and each range is then shifted by the totals of the ranges before it.
     """
-    carried = F.lit(None).cast("int") if carried is None else carried
+    carried, summed = (F.lit(0) if column is None else column for column in (carried, summed))
     if not has_crowded_group(rows, keys):
-        return _scan(rows.repartition(*keys).distinct(), keys, order, carried)
+        return _scan(rows.repartition(*keys).distinct(), keys, order, carried, summed)
 
     # Range bounds come from a sample. The checkpoint fixes them for both readers and for retried tasks.
-    ranged = materialize(
-        rows.distinct().repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = materialize(rows.distinct().repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     ranges = [*keys, "_range"]
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         ranged.groupBy(*ranges)
-        .agg(F.count("*").alias("_rows"), F.max(carried).alias("_greatest"))
-        .withColumn("_rows_before", F.sum("_rows").over(earlier))
-        .withColumn("_greatest_before", F.max("_greatest").over(earlier))
-        .withColumn("_group_rows", F.sum("_rows").over(group))
-        .where(F.col("_rows") < F.col("_group_rows"))
+        .agg(F.count("*").alias("_rows"), F.max(carried).alias("_greatest"), F.sum(summed).alias("_sum"))
+        .withColumns(
+            {
+                "_rows_before": F.sum("_rows").over(earlier),
+                "_greatest_before": F.max("_greatest").over(earlier),
+                "_sum_before": F.sum("_sum").over(earlier),
+                "_group_rows": F.sum("_rows").over(group),
+            }
+        )
+        .where("_rows < _group_rows")
     )
-    return lookup(_scan(ranged, ranges, order, carried), shifts, ranges).select(
+    return lookup(_scan(ranged, ranges, order, carried, summed), shifts, ranges).select(
         *rows.columns,
         (F.col("position") + F.zeroifnull("_rows_before")).alias("position"),
         F.coalesce("_group_rows", "group_rows").alias("group_rows"),
         F.greatest("_greatest_before", "greatest_before").alias("greatest_before"),
+        (F.col("sum_before") + F.zeroifnull("_sum_before")).alias("sum_before"),
     )
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column) -> DataFrame:
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column, summed: Column) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,4 +68,5 @@ def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: C
         F.row_number().over(ordered).cast("bigint").alias("position"),
         F.count("*").over(whole).alias("group_rows"),
         F.max(carried).over(earlier).alias("greatest_before"),
+        F.zeroifnull(F.sum(summed).over(earlier)).alias("sum_before"),
     )

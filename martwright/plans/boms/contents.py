@@ -1,12 +1,13 @@
-"""BOMs compared by the sets of materials that they hold."""
+"""BOMs and their alternatives, compared by what they hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
 from martwright.operators.sets import association_rules, group_equal_sets, similar_pairs
-from martwright.plans.boms.lines import active_versions, has_material
+from martwright.plans.boms.lines import LINE, active_versions, has_material, is_stock_item, live_alternatives
 from martwright.sources.scratch import materialize
 
 
@@ -38,6 +39,23 @@ def companion_materials(
     return rules.withColumnRenamed("item", "material")
 
 
+def alternative_differences(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """For each alternative of a BOM that has several: its active lines, those in all of them and those in no other."""
+    stocked = lines.where(is_stock_item() & F.col("stpoz").isNotNull()).select(*LINE).distinct()
+    active = materialize(lookup(live_alternatives(status), stocked, LINE, "left_semi"))
+    per_line = active.groupBy(*LINE).agg(F.count("*").alias("held_by"))
+    per_bom = active.groupBy("stlnr").agg(F.count_distinct("stlal").alias("alternatives")).where("alternatives > 1")
+    return (
+        lookup(active, lookup(per_line, per_bom, "stlnr", "inner"), LINE, "inner")
+        .groupBy("stlnr", "stlal", "alternatives")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("held_by") == F.col("alternatives")).alias("common_lines"),
+            F.count_if(F.col("held_by") == 1).alias("own_lines"),
+        )
+    )
+
+
 def _material_sets(lines: DataFrame, status: DataFrame) -> DataFrame:
     active = active_versions(lines, status, ["idnrk"]).where(has_material())
     return materialize(active.selectExpr("stlnr AS set_id", "idnrk AS item").distinct())

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_number
 from martwright.functions.text import all_present
+from martwright.operators.hierarchy import nearest_marked
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
-from martwright.plans.boms.lines import LINE, in_equipment_bom, is_stock_item
+from martwright.plans.boms.lines import LINE, active_versions, has_material, in_equipment_bom, is_stock_item
+from martwright.sources.scratch import materialize
 
 
 def version_history(lines: DataFrame) -> DataFrame:
@@ -42,6 +44,27 @@ def version_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def supersessions(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """For each replaced material that no active line holds any more, what to order instead.
+
+    Its ``successor`` is the material that replaced it the most ``times``, the least in a tie. Successors are followed
+    for as many ``steps`` as it takes to reach a ``current_material``; both are null if none is reached.
+    """
+    in_use = materialize(active_versions(lines, status, ["idnrk"]).selectExpr("idnrk AS node").dropna().distinct())
+    retired = materialize(
+        version_history(lines)
+        .where(F.col("material_changed") & has_material() & (F.col("previous_idnrk") != ""))
+        .groupBy(F.col("previous_idnrk").alias("node"), "idnrk")
+        .count()
+        .groupBy("node")
+        .agg(F.min_by("idnrk", F.struct(-F.col("count"), "idnrk")).alias("parent"), F.max("count").alias("times"))
+        .join(in_use, "node", "left_anti")
+    )
+    return retired.join(nearest_marked(retired, in_use), "node", "left").selectExpr(
+        "node AS idnrk", "parent AS successor", "times", "source AS current_material", "distance AS steps"
+    )
+
+
 def counter_order_conflicts(lines: DataFrame) -> DataFrame:
     """Lines whose greatest counter as text, which the mart goes by, is not their greatest as a number."""
     counters = (

@@ -37,6 +37,11 @@ def bom_line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_history(Landing.in_folder(spark, data_dir).table("bom_lines"))
 
 
+def material_supersessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order instead of each retired material, following its replacements to one that is still in use."""
+    return history.supersessions(*_lines_and_status(spark, data_dir))
+
+
 def bom_counter_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines for which the mart shows a stale version, because it compares counters as text."""
     return history.counter_order_conflicts(Landing.in_folder(spark, data_dir).table("bom_lines"))
@@ -74,6 +79,11 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return value.value_quantiles(Landing.in_folder(spark, data_dir))
 
 
+def bom_alternative_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the alternatives of a BOM differ, to find those that only repeat mart rows."""
+    return contents.alternative_differences(*_lines_and_status(spark, data_dir))
+
+
 def identical_boms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of BOMs with exactly the same materials, which one shared BOM could replace."""
     return contents.identical_boms(*_lines_and_status(spark, data_dir))

@@ -56,6 +56,34 @@ WHERE stlkn IS NOT NULL AND counter IS NOT NULL
 WINDOW in_order AS (PARTITION BY stlnr, stlkn ORDER BY counter, idnrk NULLS LAST, menge NULLS LAST)
 """
 
+SUPERSESSIONS_SQL = f"""
+WITH RECURSIVE in_use AS (SELECT DISTINCT idnrk FROM ({ACTIVE_LINES_SQL}) WHERE idnrk IS NOT NULL),
+retired AS MATERIALIZED (
+    SELECT v.previous_idnrk AS idnrk, v.idnrk AS successor, count(*) AS times FROM ({VERSION_HISTORY_SQL}) v
+    WHERE v.idnrk NOT IN ('', v.previous_idnrk) AND v.previous_idnrk <> '' AND v.previous_idnrk NOT IN (FROM in_use)
+    GROUP BY v.previous_idnrk, v.idnrk
+    QUALIFY row_number() OVER (PARTITION BY v.previous_idnrk ORDER BY times DESC, successor) = 1
+), trails AS (
+    SELECT idnrk, successor AS reached, [idnrk] AS passed FROM retired
+    UNION ALL
+    SELECT t.idnrk, r.successor, list_append(t.passed, r.idnrk) FROM trails t JOIN retired r ON r.idnrk = t.reached
+    WHERE NOT list_contains(t.passed, r.idnrk)
+)
+SELECT r.*, t.reached AS current_material, CAST(len(t.passed) AS INTEGER) AS steps
+FROM retired r LEFT JOIN (FROM trails WHERE reached IN (FROM in_use)) t ON t.idnrk = r.idnrk
+"""
+
+ALTERNATIVE_DIFFERENCES_SQL = f"""
+SELECT stlnr, stlal, alternatives, count(*) AS line_count, count(*) FILTER (held_by = alternatives) AS common_lines,
+       count(*) FILTER (held_by = 1) AS own_lines
+FROM (
+    SELECT *, count(DISTINCT stlal) OVER (PARTITION BY stlnr) AS alternatives,
+           count(*) OVER (PARTITION BY stlnr, stlkn) AS held_by
+    FROM (SELECT DISTINCT stlnr, stlal, stlkn FROM ({ACTIVE_LINES_SQL}))
+)
+WHERE alternatives > 1 GROUP BY stlnr, stlal, alternatives
+"""
+
 COUNTER_ORDER_CONFLICTS_SQL = f"""
 WITH counters AS (
     SELECT stlnr, stlkn, {number_sql("stpoz")} AS counter, max(stpoz) OVER (PARTITION BY stlnr, stlkn) AS text_winner

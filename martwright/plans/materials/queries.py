@@ -39,6 +39,11 @@ def material_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.where_used(Landing.in_folder(spark, data_dir))
 
 
+def material_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ABC analysis of materials by installed value, for deciding which stocks deserve close control."""
+    return usage.value_classes(Landing.in_folder(spark, data_dir))
+
+
 def frequent_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materials that dominate the BOM lines, for picking standard stock and foreseeing lopsided joins."""
     return usage.frequent_materials(Landing.in_folder(spark, data_dir).table("bom_lines"))

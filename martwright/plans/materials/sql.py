@@ -66,6 +66,16 @@ LEFT JOIN ({MAINTENANCE_LINKS_SQL}) USING (stlnr)
 GROUP BY idnrk
 """
 
+VALUE_CLASSES_SQL = f"""
+SELECT *, CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS value_class
+FROM (
+    SELECT idnrk, installed_qty * list_price AS installed_value, row_number() OVER dearest_first AS value_rank,
+           (sum(installed_value) OVER dearest_first - installed_value) / sum(installed_value) OVER () AS share_before
+    FROM ({WHERE_USED_SQL}) JOIN ({MATERIAL_PRICES_SQL}) USING (idnrk) WHERE installed_value > 0
+    WINDOW dearest_first AS (ORDER BY installed_value DESC, idnrk)
+)
+"""
+
 FREQUENT_MATERIALS_SQL = """
 SELECT idnrk, count(*) AS approx_rows, CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
 FROM bom_lines WHERE idnrk <> '' GROUP BY idnrk QUALIFY approx_rows * 1000 >= total_rows

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.ordering import scan_in_order
 from martwright.operators.reach import count_reached
 from martwright.plans.boms.lines import LINE, active_versions, has_material, in_equipment_bom, maintenance_links
+from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize, materialize_measured
@@ -19,19 +21,57 @@ _SKETCH_BITS = 14
 
 def where_used(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """For each material on an active line: its lines, BOMs and equipment, and the quantity installed."""
-    uses = (
+    per_bom, links = materialize(_uses_per_bom(landing)), maintenance_links(landing.table("bom_links"), rules)
+    equipment = count_reached(per_bom.select("stlnr", "idnrk"), links, "stlnr", "equnr")
+    return (
+        _use_totals(per_bom, links)
+        .join(equipment, "idnrk", "left")
+        .select("idnrk", "line_count", "bom_count", F.zeroifnull("reached").alias("equipment_count"), "installed_qty")
+    )
+
+
+def value_classes(
+    landing: Landing, rules: MartRules = DEFAULT_RULES, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
+    """The materials ranked by installed value at list price, in classes A, B and C.
+
+    A material is in class A if those before it hold under ``a_share`` of all value, and likewise for B.
+    Materials without a positive value are left out.
+    """
+    totals = _use_totals(_uses_per_bom(landing), maintenance_links(landing.table("bom_links"), rules))
+    value = F.col("installed_qty") * F.col("list_price")
+    valued, whole = materialize_measured(
+        totals.join(material_prices(landing, rules), "idnrk")
+        .where(value > 0)
+        .select("idnrk", value.alias("installed_value"), (-value).alias("descending"), F.lit(0).alias("all")),
+        F.sum("installed_value").cast("double"),
+    )
+    share = F.col("sum_before").cast("double") / F.lit(whole)
+    return scan_in_order(valued, ["all"], ["descending", "idnrk"], summed=F.col("installed_value")).select(
+        "idnrk",
+        "installed_value",
+        F.col("position").alias("value_rank"),
+        share.alias("share_before"),
+        F.when(share < a_share, "A").when(share < b_share, "B").otherwise("C").alias("value_class"),
+    )
+
+
+def _uses_per_bom(landing: Landing) -> DataFrame:
+    """Per BOM and material, its active ``lines`` and their ``quantity``, the greatest of any tied versions."""
+    return (
         active_versions(landing.table("bom_lines"), landing.table("bom_status"), ["idnrk", "menge"])
         .where(has_material())
         .groupBy(*LINE, "idnrk")
         .agg(F.zeroifnull(F.max("menge")).alias("quantity"))
+        .groupBy("stlnr", "idnrk")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
-    per_bom = materialize(
-        uses.groupBy("stlnr", "idnrk").agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
-    )
-    links = maintenance_links(landing.table("bom_links"), rules)
+
+
+def _use_totals(per_bom: DataFrame, links: DataFrame) -> DataFrame:
     # A narrow decimal for the count keeps the product within 38 digits, where Spark does not round.
     users = links.groupBy("stlnr").agg(F.count("*").cast("decimal(14,0)").alias("users"))
-    totals = (
+    return (
         lookup(per_bom, users, "stlnr")
         .groupBy("idnrk")
         .agg(
@@ -40,10 +80,6 @@ def where_used(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
             F.sum(F.col("quantity") * F.zeroifnull("users")).alias("installed_qty"),
         )
     )
-    equipment = count_reached(per_bom.select("stlnr", "idnrk"), links, "stlnr", "equnr")
-    return totals.join(equipment, "idnrk", "left").select(
-        "idnrk", "line_count", "bom_count", F.zeroifnull("reached").alias("equipment_count"), "installed_qty"
-    )
 
 
 def frequent_materials(lines: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -81,6 +81,8 @@ def dirty_tables(seed):
         postp=mostly("L", "T", None),
         loaded_at=moments,
     )
+    # Materials that occur in superseded versions only.
+    lines += draw(40, stlnr=BOMS[4:7], stlkn=nodes[:3], stpoz=["0", "-2", "-3"], idnrk=[f"R{n}" for n in range(20)])
     status = draw(
         700,
         stlnr=BOMS,

@@ -98,3 +98,10 @@ def test_nearest_marked_does_not_pair_the_children_of_a_hub_with_its_parents(spa
     found = nearest_marked(above.union(below), frame(spark, "node string", [("parent7",), ("parent8",)]))
     counts = found.where("source = 'parent7'").groupBy("distance").count()
     assert rows_of(counts) == [(0, 1), (1, 1), (2, 50_000)]
+
+
+def test_nearest_marked_through_a_fork_at_every_level(spark):
+    """This takes a pass per level, so neither the plan nor Spark's size estimate may compound from pass to pass."""
+    links = [(f"{side}{level + 1}", f"{up}{level}", "") for level in range(30) for side in "lr" for up in "lr"]
+    found = nearest_marked(frame(spark, NODES, links), frame(spark, "node string", [("r0",)]))
+    assert rows_of(found.where("node = 'l30'"), "source", "distance") == [("r0", 30)]

@@ -50,10 +50,10 @@ def test_scan_in_order(spark):
         for step in range(size):
             value = rng.choice([None, rng.randrange(step + 5)])
             rows += [(key, step, value)] * rng.choice([1, 1, 2])
-            expected.append((key, step, value, step + 1, size, max(seen, default=None)))
+            expected.append((key, step, value, step + 1, size, max(seen, default=None), sum(seen)))
             seen += [] if value is None else [value]
     shuffled = frame(spark, "key string, step int, value int", rng.sample(rows, len(rows)))
-    assert rows_of(scan_in_order(shuffled, ["key"], ["step"], F.col("value"))) == in_order(expected)
+    assert rows_of(scan_in_order(shuffled, ["key"], ["step"], F.col("value"), F.col("value"))) == in_order(expected)
 
 
 def test_update_overwrites_with_null_and_inserts_nothing(spark):

@@ -54,12 +54,14 @@ STATEMENTS = {
     boms.bom_live_status: boms_sql.LIVE_STATUS_SQL,
     boms.bom_active_lines: boms_sql.ACTIVE_LINES_SQL,
     boms.bom_line_version_history: boms_sql.VERSION_HISTORY_SQL,
+    boms.material_supersessions: boms_sql.SUPERSESSIONS_SQL,
     boms.bom_counter_order_conflicts: boms_sql.COUNTER_ORDER_CONFLICTS_SQL,
     boms.bom_line_classification: boms_sql.LINE_CLASSIFICATION_SQL,
     boms.spare_attribute_matrix: boms_sql.ATTRIBUTE_MATRIX_SQL,
     boms.bom_class_key_collisions: boms_sql.CLASS_KEY_COLLISIONS_SQL,
     boms.bom_list_value: boms_sql.LIST_VALUE_SQL,
     boms.bom_line_price_as_of: boms_sql.PRICE_AS_OF_SQL,
+    boms.bom_alternative_differences: boms_sql.ALTERNATIVE_DIFFERENCES_SQL,
     boms.identical_boms: boms_sql.IDENTICAL_BOMS_SQL,
     boms.similar_boms: boms_sql.SIMILAR_BOMS_SQL,
     boms.material_association_rules: boms_sql.ASSOCIATION_RULES_SQL,
@@ -69,6 +71,7 @@ STATEMENTS = {
     materials.material_margins: materials_sql.MARGINS_SQL,
     materials.price_validity_conflicts: materials_sql.VALIDITY_CONFLICTS_SQL,
     materials.material_where_used: materials_sql.WHERE_USED_SQL,
+    materials.material_value_classes: materials_sql.VALUE_CLASSES_SQL,
     materials.frequent_materials: materials_sql.FREQUENT_MATERIALS_SQL,
     materials.material_valuations: materials_sql.VALUATIONS_SQL,
     materials.list_price_changes: materials_sql.PRICE_CHANGES_SQL,
