@@ -1,0 +1,29 @@
+"""Carrying repeated rows through joins as one row with a count, so that a mass of copies crowds no key."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LOT_ROWS = 1000
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with how often it occurs in column ``name``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def or_once(copies: Column | str) -> Column:
+    """A number of copies after an outer join, where an unmatched row stands once."""
+    return F.coalesce(copies, F.lit(1))
+
+
+def repeat_rows(rows: DataFrame, copies: str, spread: bool) -> DataFrame:
+    """Each row as often as its column ``copies`` says, or once if that is null, without that column.
+
+    Copies are made in lots. If some counts are huge, ``spread`` deals the lots out over the cluster first.
+    """
+    lots = rows.withColumn(copies, F.explode(F.sequence(or_once(copies), F.lit(1), F.lit(-_LOT_ROWS))))
+    if spread:
+        lots = lots.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return lots.withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_LOT_ROWS))))).drop(copies)

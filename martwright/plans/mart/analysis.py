@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.copies import or_once
 from martwright.operators.joins import lookup
 from martwright.operators.reach import count_reached
 from martwright.plans.boms import lines as bom
@@ -28,8 +29,8 @@ def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules
     materials = material_facts(landing, rules).groupBy("idnrk")
     lines = bom.active_lines(landing.table("bom_lines"), landing.table("bom_status"))
     lines = lookup(lines, classes.agg(F.count("*").alias("class_rows")), "class_key")
-    lines = lookup(lines, materials.agg(F.count("*").alias("material_rows")), "idnrk")
-    rows = F.coalesce("class_rows", F.lit(1)) * F.coalesce("material_rows", F.lit(1))
+    lines = lookup(lines, materials.agg(F.sum(or_once("copies")).alias("material_rows")), "idnrk")
+    rows = or_once("class_rows") * or_once("material_rows")
     per_bom = (
         lines.groupBy(*bom.LINE)
         .agg(

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup, prefilter
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.lines import active_lines, maintenance_links
-from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, valuations_with_status
+from martwright.plans.materials.prices import VALUATION_COLUMNS, counted_valuations, list_prices, repeat_valuations
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize_measured
 
-# Reports link on these copies of the BOM and material numbers.
-_KEY_COPIES = {"bill_of_material": "stlnr", "amount_key": "idnrk", "price_key": "idnrk", "date_key": "idnrk"}
+# Reports link on these further names for the BOM and material numbers.
+_LINK_KEYS = {"bill_of_material": "stlnr", "amount_key": "idnrk", "price_key": "idnrk", "date_key": "idnrk"}
 
 ITEM_COLUMNS = (
     *("equnr", "stlnr", "bill_of_material", "datuv", "menge", "potx1", "posnr", "stlty", "stlkn"),
@@ -50,13 +50,13 @@ def narrow_to_boms(landing: Landing, headers: DataFrame) -> tuple[Landing, DataF
 
 
 def material_facts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Every combination of a material's texts, list prices, plant valuations and status dates.
+    """Each combination of a material's texts, list prices, plant valuations and status dates, with its ``copies``.
 
     Combining these per material first means that the far more numerous lines are shuffled for one join
     instead of four.
     """
     prices = list_prices(landing, rules).where("matnr IS NOT NULL").withColumnRenamed("matnr", "idnrk")
-    valuations = valuations_with_status(landing, rules).withColumnRenamed("matnr", "idnrk")
+    valuations = counted_valuations(landing, rules).withColumnRenamed("matnr", "idnrk")
     return material_texts(landing, rules).join(prices, "idnrk", "full").join(valuations, "idnrk", "full")
 
 
@@ -70,4 +70,5 @@ def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT
     in_scope = lookup(lines, headers, "stlnr", "inner")
     classes = line_classification(landing, rules).withColumn("class_key", F.col("objek"))
     items = lookup(lookup(in_scope, classes, "class_key"), material_facts(landing, rules), "idnrk")
-    return items.selectExpr(*(f"{_KEY_COPIES.get(name, name)} AS {name}" for name in ITEM_COLUMNS))
+    columns = (f"{_LINK_KEYS.get(name, name)} AS {name}" for name in ITEM_COLUMNS)
+    return repeat_valuations(items, landing).selectExpr(*columns)

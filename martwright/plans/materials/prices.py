@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_date
 from martwright.functions.text import all_present
+from martwright.operators.copies import count_copies, or_once, repeat_rows
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
+from martwright.operators.skew import has_crowded_group
 from martwright.plans.rules import DEFAULT_RULES, OPEN_END, MartRules
 from martwright.sources.landing import Landing
 
@@ -66,9 +68,22 @@ def plant_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> Data
     )
 
 
-def valuations_with_status(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Every combination of a material's plant valuations and sales status dates, either of which may be missing."""
-    return plant_valuations(landing, rules).join(landing.source("MARA").select("matnr", "mstdv"), "matnr", "full")
+def counted_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Each distinct combination of a material's plant valuations and sales status dates, with its ``copies``.
+
+    Either part may be missing.
+    """
+    valuations = count_copies(plant_valuations(landing, rules), "valuation_copies")
+    status_dates = count_copies(landing.source("MARA").select("matnr", "mstdv"), "status_copies")
+    copies = or_once("valuation_copies") * or_once("status_copies")
+    return valuations.join(status_dates, "matnr", "full").select(
+        "matnr", *VALUATION_COLUMNS, "mstdv", copies.alias("copies")
+    )
+
+
+def repeat_valuations(rows: DataFrame, landing: Landing) -> DataFrame:
+    """Turn the ``copies`` that rows have from :func:`counted_valuations` back into repeated rows."""
+    return repeat_rows(rows, "copies", spread=has_crowded_group(landing.table("material_records"), ["matnr"]))
 
 
 def price_changes(landing: Landing, rules: MartRules = DEFAULT_RULES, suspect_factor: int = 10) -> DataFrame:

@@ -21,7 +21,8 @@ def list_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def material_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's valuation prices per plant, beside the date of its sales status."""
-    return prices.valuations_with_status(Landing.in_folder(spark, data_dir))
+    landing = Landing.in_folder(spark, data_dir)
+    return prices.repeat_valuations(prices.counted_valuations(landing), landing)
 
 
 def material_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.copies import count_copies, repeat_rows
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.skew import has_crowded_group
@@ -64,6 +65,14 @@ def test_scan_splits_a_crowded_key(lopsided):
     assert len(set(hot)) == 1
 
 
+def test_copies_come_back_whole_and_spread_out(spark):
+    rows = spark.range(ROWS).selectExpr("if(id < 100001, NULL, id % 7000) AS key")
+    counted = count_copies(rows, "copies")
+    repeated = repeat_rows(counted, "copies", spread=True)
+    assert rows_of(count_copies(repeated, "copies")) == rows_of(counted)
+    assert busiest_share(repeated) < 0.1
+
+
 def test_sharded_join_spreads_the_pairs_of_one_group(spark):
     group = spark.range(1000).selectExpr("id div 1000 AS key", "id", "1000 AS size")
     pairs = sharded_join(group.withColumnRenamed("id", "other"), group, "key", "id", "size", shard_rows=10)
