@@ -17,7 +17,7 @@ from martwright.plans.boms.lines import (
     is_stock_item,
     status_marks,
 )
-from martwright.sources.buckets import BucketedTable
+from martwright.sources.buckets import BucketedTable, Footprint
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import create_table_if_absent, read_table, replace_table
 
@@ -58,8 +58,8 @@ def load_summary(spark: SparkSession, namespace: str) -> DataFrame:
     )
 
 
-def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[BucketedTable, set[int]]:
-    """Upsert raw lines into the stored latest versions. Returns that table and the buckets touched."""
+def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[BucketedTable, Footprint]:
+    """Upsert raw lines into the stored latest versions. Returns that table and what was touched."""
     versions = lines.where(is_stock_item()).select(*LINE, "stpoz", "idnrk", "menge", "datuv")
     table = BucketedTable.open(f"{namespace}.{LATEST_LINES_TABLE}", versions, ["stlnr"])
     return table, table.merge(versions, lambda rows: latest_rows(rows, LINE, "stpoz", distinct=True))
@@ -67,8 +67,8 @@ def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[BucketedTable
 
 def merge_status_changes(
     status: DataFrame, namespace: str, bucket_count: int | None = None
-) -> tuple[BucketedTable, set[int]]:
-    """Upsert raw status rows into the stored line states. Returns that table and the buckets touched."""
+) -> tuple[BucketedTable, Footprint]:
+    """Upsert raw status rows into the stored line states. Returns that table and what was touched."""
     marks = status_marks(status)
     table = BucketedTable.open(f"{namespace}.{STATUS_TABLE}", marks, ["stlnr"], bucket_count)
     return table, table.merge(marks, greatest_marks)
@@ -80,7 +80,7 @@ def update_active_lines(
     """Bring the stored active lines up to date from newly landed rows alone, and return them.
 
     Latest versions and line states are kept beside the table, so that late rows and restored lines come
-    out right without rereading history. Only the buckets of the BOMs that the new rows name are rebuilt.
+    out right without rereading history. Only the BOMs that the new rows name are rebuilt.
 
     ``change_set`` names a table, new for each load, that receives the added and removed rows. It is written
     before the active lines change and never again, so a rerun after a stop finds it complete.

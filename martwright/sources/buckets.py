@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +23,30 @@ _COUNT_PROPERTY = "martwright.buckets"
 # The session setting for the number of buckets of new tables. Without it there is one per core of the cluster.
 BUCKET_COUNT_SETTING = "spark.martwright.buckets"
 
+# The most 8-byte key hashes that are broadcast. A larger batch recomputes all rows of its buckets instead.
+BROADCAST_HASHES = 4_000_000
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """What a batch can change in a table, and in any other table with the same keys and number of buckets."""
+
+    buckets: frozenset[int]
+    key_hashes: DataFrame
+    hash_count: int
+
+    def __or__(self, other: Footprint) -> Footprint:
+        hashes = self.key_hashes.union(other.key_hashes)
+        return Footprint(self.buckets | other.buckets, hashes, self.hash_count + other.hash_count)
+
 
 @dataclass(frozen=True)
 class BucketedTable:
     """A Parquet table partitioned by a hash of its key columns.
 
-    A batch rewrites only the buckets that its keys fall in. Each bucket switches to its new files in one
-    catalog update, so a stop leaves every bucket whole, old or new, and running the batch again finishes it.
+    A batch rewrites only the buckets that its keys fall in, and recomputes only the rows of those keys; the
+    other rows of these buckets are copied. Each bucket switches to its new files in one catalog update, so a
+    stop leaves every bucket whole, old or new, and running the batch again finishes it.
     """
 
     spark: SparkSession
@@ -54,36 +71,37 @@ class BucketedTable:
             raise ValueError(f"{name} was created with {recorded} buckets, not {bucket_count}.")
         return cls(spark, name, tuple(keys), int(recorded))
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given buckets, by default of all."""
-        rows = read_table(self.spark, self.name)
-        if buckets is not None:
-            rows = rows.where(F.col(BUCKET).isin(sorted(buckets)))
-        return rows.drop(BUCKET)
+    def read(self, touched: Footprint | None = None) -> DataFrame:
+        """All rows, or those within a footprint."""
+        return read_table(self.spark, self.name).drop(BUCKET) if touched is None else self._divide(touched)[0]
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Upsert a batch, and return the buckets that it touched.
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Footprint:
+        """Upsert a batch, and return what it touched.
 
         ``resolve`` reduces any rows to those that the table should hold for their keys. If resolving its
         own output again, in any mix, changes nothing, then batches may be replayed and come in any order.
         """
-        changes, touched = materialize_measured(resolve(batch), F.collect_set(self._bucket()))
-        if self._filled_buckets().intersection(touched):
+        extent = F.struct(F.collect_set(self._bucket()), F.count("*"))
+        changes, (buckets, count) = materialize_measured(resolve(batch), extent)
+        touched = Footprint(frozenset(buckets), changes.select(F.xxhash64(*self.keys).alias("_key_hash")), count)
+        if touched.buckets & self._filled_buckets():
             changes = resolve(self.read(touched).unionByName(changes))
         self.replace(touched, changes)
-        return set(touched)
+        return touched
 
-    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given buckets, to which they must all belong."""
-        if not buckets:
+    def replace(self, touched: Footprint, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows within a footprint, inside which they must all lie."""
+        if not touched.buckets:
             return
+        existing = self._filled_buckets() & touched.buckets
+        if existing:
+            rows = self._divide(touched)[1].unionByName(rows)
         table, folder = quote_name(self.name), new_version_folder(self.spark, self.name)
         rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.parquet(folder, partitionBy=BUCKET)
         written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
         filled = {_bucket_number(path.split("/")[-2]) for path in written}
-        if not filled <= set(buckets):
+        if not filled <= touched.buckets:
             raise ValueError(f"Rows for {self.name} fall outside the buckets that are being replaced.")
-        existing = self._filled_buckets()
 
         def location(bucket: int) -> str:
             return "LOCATION " + quote_text(f"{folder}/{BUCKET}={bucket}")
@@ -93,9 +111,17 @@ class BucketedTable:
             self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
         for bucket in filled & existing:
             self.spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET} = {bucket}) SET {location(bucket)}")
-        for bucket in existing.intersection(buckets) - filled:
+        for bucket in existing - filled:
             self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BUCKET} = {bucket})")
 
+    def _divide(self, touched: Footprint) -> tuple[DataFrame, DataFrame]:
+        """The rows of a footprint's buckets: those within it, and the others."""
+        rows = read_table(self.spark, self.name).where(F.col(BUCKET).isin(sorted(touched.buckets))).drop(BUCKET)
+        if touched.hash_count > BROADCAST_HASHES:
+            return rows, rows.limit(0)
+        hashes, same_key = F.broadcast(touched.key_hashes), F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(hashes, same_key, "left_semi"), rows.join(hashes, same_key, "left_anti")
+
     def _filled_buckets(self) -> set[int]:
         listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
         return {_bucket_number(row.partition) for row in listed}

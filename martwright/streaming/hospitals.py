@@ -19,7 +19,7 @@ def maintain_trends(
     """Keep the clean panel and each country's line in ``hospital_trends`` current.
 
     A restatement replaces or withdraws an earlier count, which running sums cannot undo, so the countries
-    in the touched buckets are fitted again from the panel.
+    of each batch are fitted again from the panel.
     """
     table = f"{namespace}.{TRENDS_TABLE}"
 

@@ -49,10 +49,10 @@ def test_late_versions_change_nothing_and_deleted_lines_can_return(load):
 def test_rerun_after_a_stop_gives_the_same_table_and_change_set(load, monkeypatch):
     replace = BucketedTable.replace
 
-    def stop_before_the_active_lines(table, buckets, rows):
+    def stop_before_the_active_lines(table, touched, rows):
         if table.name.endswith(loads.ACTIVE_LINES_TABLE):
             raise KeyboardInterrupt
-        replace(table, buckets, rows)
+        replace(table, touched, rows)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BucketedTable, "replace", stop_before_the_active_lines)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.sources import buckets
 from martwright.sources.buckets import BucketedTable
 from tests.support import frame, rows_of
 
@@ -15,7 +16,7 @@ def greatest(rows):
 def table(spark, namespace):
     rows = frame(spark, SCHEMA, [(key, 1) for key in range(20)])
     table = BucketedTable.open(f"{namespace}.t", rows, ["key"], bucket_count=4)
-    assert table.merge(rows, greatest) == {0, 1, 2, 3}
+    assert table.merge(rows, greatest).buckets == {0, 1, 2, 3}
     return table
 
 
@@ -25,28 +26,40 @@ def files(table):
 
 def test_merge_rewrites_only_the_touched_bucket(spark, table):
     before = files(table)
-    assert len(table.merge(frame(spark, SCHEMA, [(3, 5), (3, 4)]), greatest)) == 1
+    assert len(table.merge(frame(spark, SCHEMA, [(3, 5), (3, 4)]), greatest).buckets) == 1
     assert len(before - files(table)) == 1
     assert rows_of(table.read()) == [(key, 5 if key == 3 else 1) for key in range(20)]
 
 
 def test_empty_batch_touches_nothing(spark, table):
     before = files(table)
-    assert table.merge(frame(spark, SCHEMA, []), greatest) == set()
+    assert not table.merge(frame(spark, SCHEMA, []), greatest).buckets
     assert files(table) == before
 
 
-def test_bucket_can_be_emptied_and_filled_again(spark, table):
-    rows = rows_of(table.read({2}))
-    table.replace({2}, frame(spark, SCHEMA, []))
-    assert table.read().count() == 20 - len(rows)
-    table.replace({2}, frame(spark, SCHEMA, rows))
+def test_small_batch_recomputes_its_keys_and_a_large_one_its_buckets(spark, table, monkeypatch):
+    touched = table.merge(frame(spark, SCHEMA, [(3, 5)]), greatest)
+    assert rows_of(table.read(touched)) == [(3, 5)]
+
+    monkeypatch.setattr(buckets, "BROADCAST_HASHES", 0)
+    touched = table.merge(frame(spark, SCHEMA, [(3, 6)]), greatest)
+    assert 1 < table.read(touched).count() < 20
+    assert rows_of(table.read()) == [(key, 6 if key == 3 else 1) for key in range(20)]
+
+
+def test_table_can_be_emptied_and_filled_again(spark, table):
+    rows = frame(spark, SCHEMA, rows_of(table.read()))
+    everything = table.merge(rows, greatest)
+    table.replace(everything, rows.limit(0))
+    assert table.read().isEmpty()
+    table.replace(everything, rows)
     assert table.read().count() == 20
 
 
-def test_rows_of_other_buckets_are_refused(table):
+def test_rows_of_other_buckets_are_refused(spark, table):
+    touched = table.merge(frame(spark, SCHEMA, [(3, 5)]), greatest)
     with pytest.raises(ValueError, match="outside the buckets"):
-        table.replace({0}, table.read({1}))
+        table.replace(touched, table.read())
     assert table.read().count() == 20
 
 
