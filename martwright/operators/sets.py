@@ -85,18 +85,24 @@ def _pairs_sharing_a_prefix(contents: DataFrame, bound: Fraction) -> DataFrame:
         .where("frequency > 1")
         .select("item", "set_id", "size", (size - F.col("position") + 1).alias("items_left"))
     )
-    # The first shared item must leave room for the whole overlap, which is larger for the smaller set.
-    probes = materialize(ranked.where(F.col("items_left") >= _at_least(bound, size)))
+    # Each item flips one bit of its set's bitmap, so two sets differ in at least as many items as bits.
+    bitmaps = contents.groupBy("set_id").agg(F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64))) AS bitmap"))
+    # The first shared item must leave room for the whole overlap, which is a larger share of the smaller set.
+    probes = materialize(lookup(ranked.where(F.col("items_left") >= _at_least(bound, size)), bitmaps, "set_id"))
     index = probes.where(F.col("items_left") >= _at_least(2 * bound / (1 + bound), size))
     postings = index.groupBy("item").agg(F.count("*").alias("postings"))
 
-    probes = lookup(probes.toDF("item", "larger", "larger_size", "larger_left"), postings, "item", "inner")
-    index = lookup(index.toDF("item", "smaller", "smaller_size", "smaller_left"), postings, "item", "inner")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        names = {"set_id": name, "size": f"{name}_size", "items_left": f"{name}_left", "bitmap": f"{name}_bitmap"}
+        return lookup(rows.withColumnsRenamed(names), postings, "item", "inner")
+
     return (
-        sharded_join(probes, index, "item", "smaller", "postings")
+        sharded_join(side(probes, "larger"), side(index, "smaller"), "item", "smaller", "postings")
         .withColumn("sizes", F.col("larger_size") + F.col("smaller_size"))
+        .withColumn("needed", _at_least(bound / (1 + bound), F.col("sizes")))
         .where("larger_size > smaller_size OR (larger_size = smaller_size AND larger > smaller)")
-        .where(F.least("larger_left", "smaller_left") >= _at_least(bound / (1 + bound), F.col("sizes")))
+        .where("least(larger_left, smaller_left) >= needed")
+        .where("bit_count(larger_bitmap ^ smaller_bitmap) <= sizes - 2 * needed")
         .select("larger", "smaller", "sizes")
         .distinct()
     )

@@ -1,8 +1,8 @@
 """Suggesting materials that a BOM probably lacks, from what comparable BOMs hold.
 
 BOMs are clustered several times over by MinHash (Das et al., WWW 2007): two BOMs share a cluster with a
-chance equal to their Jaccard similarity. Each cluster is summed up by its most typical materials, and a BOM
-is offered what its clusters agree on. BOMs are never compared in pairs, so the work is linear in the input.
+chance equal to their Jaccard similarity. A BOM is offered the materials that are typical of its clusters,
+best those that many of them agree on. BOMs are never compared in pairs, so the work is linear in the input.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _CLUSTER_SMOOTHING = 2
 
 
 def suggest_missing_parts(
-    lines: DataFrame, suggestions: int = 5, clusterings: int = 8, profile_size: int = 32
+    lines: DataFrame, suggestions: int = 5, clusterings: int = 8, typical_share: float = 0.15
 ) -> DataFrame:
     """The best ``suggestions`` materials for each BOM among those that only other BOMs have ever held.
 
@@ -30,39 +30,43 @@ def suggest_missing_parts(
     clusters = F.array(*(F.min(F.xxhash64(F.lit(seed), "idnrk")) for seed in range(clusterings)))
     boms = materialize(known.groupBy("stlnr").agg(F.count("*").alias("known_materials"), clusters.alias("clusters")))
 
-    offered = _cluster_offers(known, boms, profile_size).join(known, ["stlnr", "idnrk"], "left_anti")
-    best = materialize(_best(offered, "stlnr", suggestions))
+    offered = _cluster_offers(known, boms, typical_share).join(known, ["stlnr", "idnrk"], "left_anti")
+    best = materialize(_best(offered, suggestions))
     short = boms.join(best.where(F.col("rank") == suggestions), "stlnr", "left_anti")
     fallback = (
         _popular_offers(known, short, suggestions)
         .join(known, ["stlnr", "idnrk"], "left_anti")
         .join(best, ["stlnr", "idnrk"], "left_anti")
     )
-    return _best(best.drop("rank").unionByName(fallback), "stlnr", suggestions).select(
+    return _best(best.drop("rank").unionByName(fallback), suggestions).select(
         "stlnr", F.col("rank").alias("suggestion_no"), "idnrk", "known_materials"
     )
 
 
-def _cluster_offers(known: DataFrame, boms: DataFrame, profile_size: int) -> DataFrame:
-    """The typical materials of each BOM's clusters, scored by the sum of their shares of those clusters."""
+def _cluster_offers(known: DataFrame, boms: DataFrame, typical_share: float) -> DataFrame:
+    """The materials in at least ``typical_share`` of a BOM's cluster, scored by their shares of all its clusters.
+
+    A cluster can have no more of these than its mean BOM size over that share, however many BOMs it has.
+    """
     members = boms.select("stlnr", "known_materials", F.explode("clusters").alias("cluster"))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size")).where("cluster_size > 1")
     holders = (
         lookup(known, boms, "stlnr", "inner")
         .select("idnrk", F.explode("clusters").alias("cluster"))
         .groupBy("cluster", "idnrk")
-        .agg(F.count("*").alias("score"))
+        .agg(F.count("*").alias("holders"))
     )
-    profiles = (
-        _best(holders, "cluster", profile_size)
-        .groupBy("cluster")
-        .agg(F.collect_list(F.struct("idnrk", "score")).alias("profile"), F.max("score").alias("cluster_size"))
+    share = F.col("holders") / (F.col("cluster_size") + _CLUSTER_SMOOTHING)
+    # Decimals add up to the same in any order, so that equal scores stay equal.
+    typical = (
+        lookup(holders, sizes, "cluster", "inner")
+        .where(share >= typical_share)
+        .select("cluster", "idnrk", share.cast("decimal(7,6)").alias("share"))
     )
-    # All BOMs of a cluster hold the material that gave its hash, so the top count is the cluster's size.
     return (
-        lookup(members, profiles.where("cluster_size > 1"), "cluster", "inner")
-        .select("stlnr", "known_materials", "cluster_size", F.inline("profile"))
+        lookup(members, typical, "cluster", "inner")
         .groupBy("stlnr", "known_materials", "idnrk")
-        .agg(F.round(F.sum(F.col("score") / (F.col("cluster_size") + _CLUSTER_SMOOTHING)), 9).alias("score"))
+        .agg(F.sum("share").cast("double").alias("score"))
     )
 
 
@@ -76,7 +80,7 @@ def _popular_offers(known: DataFrame, boms: DataFrame, wanted: int) -> DataFrame
     )
 
 
-def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
-    """The top materials per key. Spark applies the limit before the shuffle too, so a key may have any size."""
-    best_first = Window.partitionBy(key).orderBy(F.desc("score"), "idnrk")
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each BOM's top materials. Spark applies the limit before the shuffle too, so a BOM may have any number."""
+    best_first = Window.partitionBy("stlnr").orderBy(F.desc("score"), "idnrk")
     return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
