@@ -9,14 +9,7 @@ from martwright.functions.parsing import as_date, as_number
 from martwright.functions.text import is_filled
 from martwright.operators.changes import compare_states
 from martwright.operators.versions import latest_rows
-from martwright.plans.boms.lines import (
-    ALTERNATIVE_LINE,
-    LINE,
-    greatest_marks,
-    is_live,
-    is_stock_item,
-    status_marks,
-)
+from martwright.plans.boms.lines import ALTERNATIVE_LINE, LINE, greatest_marks, is_live, is_stock_item, status_marks
 from martwright.sources.buckets import BucketedTable, Footprint
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import create_table_if_absent, read_table, replace_table

@@ -21,8 +21,8 @@ from martwright.sources.scratch import materialize
 def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Per equipment and BOM, the mart's rows against its lines and the summed against the true quantity.
 
-    The mart is not built for this: a line's rows are the product of its matches in each lookup, and are the
-    same for all equipment that uses its BOM.
+    The mart's rows are counted without being produced: a line has the product of its matches in each lookup,
+    and the same number for all equipment that uses its BOM.
     """
     landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     classes = line_classification(landing, rules).groupBy(F.col("objek").alias("class_key"))

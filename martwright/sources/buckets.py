@@ -1,4 +1,4 @@
-"""Keyed tables that take batches of changes without being rewritten as a whole."""
+"""Keyed tables that take batches of inserts, updates and deletes, bucket by bucket."""
 
 from __future__ import annotations
 

@@ -27,7 +27,8 @@ class Rig:
         inbox = self.folder / table
         inbox.mkdir(exist_ok=True)
         for rows in deliveries:
-            pq.write_table(landing_rows(table, rows), inbox / f"{next(self._file_numbers)}.parquet")
+            pq.write_table(landing_rows(table, rows), self.folder / "arriving")
+            (self.folder / "arriving").rename(inbox / f"{next(self._file_numbers)}.parquet")
         return read_feed(self.spark, str(inbox), table, files_per_batch=1)
 
     def crash(self):
@@ -57,6 +58,19 @@ def test_latest_lines(rig):
     assert run() == [("9", "M"), ("9", None)]
 
 
+def test_stream_with_an_interval_picks_up_files_while_it_runs(rig):
+    query = boms.maintain_latest_lines(rig.feed("bom_lines"), *rig.target, interval="100 milliseconds")
+    try:
+        for counter in ("1", "2"):
+            rig.feed("bom_lines", [dict(stpoz=counter)])
+            # The first wait may end on a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rig.rows(LATEST_LINES_TABLE, "stpoz") == [(counter,)]
+    finally:
+        query.stop()
+
+
 def test_stream_does_not_continue_without_its_table(rig):
     boms.maintain_latest_lines(rig.feed("bom_lines", [{}]), *rig.target).awaitTermination()
     rig.spark.sql(f"DROP TABLE {rig.namespace}.{LATEST_LINES_TABLE}")
