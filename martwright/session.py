@@ -40,9 +40,9 @@ def build_session(
     return prepare_session(builder.getOrCreate())
 
 
-def prepare_session(spark: SparkSession) -> SparkSession:
-    """Add the runtime settings to a running session, except those that its owner has set."""
-    _set_where_unset(spark, RUNTIME_SETTINGS)
+def prepare_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Add the runtime settings and any further ones to a running session, except those that its owner has set."""
+    _set_where_unset(spark, {**RUNTIME_SETTINGS, **(settings or {})})
     return spark
 
 

@@ -56,5 +56,16 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["measure"]
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder as Parquet and read them back.
+
+    This cuts the lineage as a checkpoint does. It suits large results: they are compressed, and a reader
+    pays only for the columns that it needs.
+    """
+    path = fresh_folder(rows.sparkSession, "stash")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _unique(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
