@@ -37,6 +37,11 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def splittable(query: str) -> str:
+    """A SQL subquery for the right side of a join, with the effect that :func:`lookup` has on a dimension."""
+    return f"(SELECT /*+ COALESCE({_MORE_PARTITIONS_THAN_ANY_SHUFFLE}) */ * FROM ({query}))"
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Drop rows whose key is not in ``wanted``, as far as that can be done without shuffling them.
 

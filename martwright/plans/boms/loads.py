@@ -10,7 +10,7 @@ from martwright.functions.text import is_filled
 from martwright.operators.changes import compare_states
 from martwright.operators.versions import latest_rows
 from martwright.plans.boms.lines import ALTERNATIVE_LINE, LINE, greatest_marks, is_live, is_stock_item, status_marks
-from martwright.sources.buckets import BucketedTable, Footprint
+from martwright.sources.keyed import Footprint, KeyedTable
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import create_table_if_absent, read_table, replace_table
 
@@ -51,19 +51,17 @@ def load_summary(spark: SparkSession, namespace: str) -> DataFrame:
     )
 
 
-def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[BucketedTable, Footprint]:
+def merge_line_versions(lines: DataFrame, namespace: str) -> tuple[KeyedTable, Footprint]:
     """Upsert raw lines into the stored latest versions. Returns that table and what was touched."""
     versions = lines.where(is_stock_item()).select(*LINE, "stpoz", "idnrk", "menge", "datuv")
-    table = BucketedTable.open(f"{namespace}.{LATEST_LINES_TABLE}", versions, ["stlnr"])
+    table = KeyedTable.open(f"{namespace}.{LATEST_LINES_TABLE}", versions, ["stlnr"])
     return table, table.merge(versions, lambda rows: latest_rows(rows, LINE, "stpoz", distinct=True))
 
 
-def merge_status_changes(
-    status: DataFrame, namespace: str, bucket_count: int | None = None
-) -> tuple[BucketedTable, Footprint]:
+def merge_status_changes(status: DataFrame, namespace: str) -> tuple[KeyedTable, Footprint]:
     """Upsert raw status rows into the stored line states. Returns that table and what was touched."""
     marks = status_marks(status)
-    table = BucketedTable.open(f"{namespace}.{STATUS_TABLE}", marks, ["stlnr"], bucket_count)
+    table = KeyedTable.open(f"{namespace}.{STATUS_TABLE}", marks, ["stlnr"])
     return table, table.merge(marks, greatest_marks)
 
 
@@ -79,7 +77,7 @@ def update_active_lines(
     before the active lines change and never again, so a rerun after a stop finds it complete.
     """
     versions, by_lines = merge_line_versions(new_lines, namespace)
-    states, by_status = merge_status_changes(new_status, namespace, versions.bucket_count)
+    states, by_status = merge_status_changes(new_status, namespace)
     touched = by_lines | by_status
     rebuilt = (
         versions.read(touched)
@@ -87,7 +85,7 @@ def update_active_lines(
         .select(*ALTERNATIVE_LINE, "stpoz", "idnrk", "menge")
         .distinct()
     )
-    active = BucketedTable.open(f"{namespace}.{ACTIVE_LINES_TABLE}", rebuilt, ["stlnr"], versions.bucket_count)
+    active = KeyedTable.open(f"{namespace}.{ACTIVE_LINES_TABLE}", rebuilt, ["stlnr"])
     if change_set is not None:
         rebuilt = materialize(rebuilt)
         create_table_if_absent(compare_states(active.read(touched), rebuilt).where("change <> 'kept'"), change_set)

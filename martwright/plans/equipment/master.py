@@ -1,79 +1,59 @@
 """The equipment master: current equipment with description, parent, address and model.
 
-Each source is reduced to its distinct rows before it is joined. Repeated landing rows therefore never
+It is written in Spark SQL, so that one text serves both the jobs and a catalog view that follows the landing
+tables. Each source is reduced to its distinct rows before it is joined. Repeated landing rows therefore never
 multiply each other, and the wide result needs no deduplication of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import blank_to_null
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, splittable
 from martwright.plans.rules import DEFAULT_RULES, FIRST_SEGMENT, OPEN_END, MartRules
-from martwright.plans.texts import equipment_texts
-from martwright.sources.landing import Landing
+from martwright.plans.texts import equipment_texts, equipment_texts_query
+from martwright.sources.landing import Landing, literals, over_namespace
+from martwright.sources.tables import create_namespace, publish_view
 
+EQUIPMENT_VIEW = "v_equipment"
 ADDRESS_DETAILS = ("city1", "name1", "name2", "post_code1", "sort1", "street", "str_suppl1", "title")
 
+_DETAILS = ", ".join(ADDRESS_DETAILS)
+
 
 def current_versions(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The open-ended periods of use in the mart's plants, with a null ``parent`` for a root."""
-    return (
-        landing.table("equipment_versions")
-        .where((F.col("datbi") == OPEN_END) & (F.col("eqlfn") == FIRST_SEGMENT))
-        .where(F.col("iwerk").isin(list(rules.plants)))
-        .select("equnr", "iloan", "tidnr", blank_to_null("hequi").alias("parent"), "iwerk")
-        .distinct()
-    )
+    return landing.sql(_current_versions(rules))
 
 
 def allowed_equipment(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The equipment rows of the types that the mart covers."""
-    return landing.table("equipment").where(F.col("eqtyp").isin(list(rules.equipment_types)))
+    return landing.sql(_allowed_equipment(rules))
 
 
 def described_equipment(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The model and assembly material of all allowed equipment, with its description and label if it has any."""
-    models = allowed_equipment(landing, rules).select("equnr", "typbz", "matnr").distinct()
-    return lookup(models, equipment_texts(landing, rules), "equnr")
+    return landing.sql(_described_equipment(rules))
 
 
 def location_addresses(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each location with its address and the name of that address's country, as far as they are known."""
-    countries = landing.table("country_texts").where(F.col("spras") == rules.language)
-    names = countries.select(F.col("land1").alias("country"), "landx", "spras").distinct()
-    addresses = landing.source("ADRC").select(F.col("addrnumber").alias("adrnr"), "country", *ADDRESS_DETAILS)
-    locations = landing.source("ILOA").select("iloan", "aufnr", "adrnr").distinct()
-    return lookup(locations, lookup(addresses.distinct(), names, "country"), "adrnr").select(
-        *locations.columns, "country", *ADDRESS_DETAILS, "landx", "spras"
-    )
+    return landing.sql(_location_addresses(rules))
 
 
 def equipment_master(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """One row per current equipment, or one per combination where its sources disagree."""
-    equipment = lookup(current_versions(landing, rules), described_equipment(landing, rules), "equnr", "inner")
-    # Addresses are joined last, which lets Spark skip them for readers that need only the hierarchy.
-    return lookup(equipment, location_addresses(landing, rules), "iloan").select(
-        F.col("equnr").alias("equipment_no"),
-        "equnr",
-        "iloan",
-        "tidnr",
-        "parent",
-        "label",
-        "description",
-        "iwerk",
-        "aufnr",
-        "adrnr",
-        "country",
-        F.col("country").alias("country_key"),
-        *ADDRESS_DETAILS,
-        "landx",
-        "spras",
-        "typbz",
-        "matnr",
-    )
+    return landing.sql(_equipment_master(rules))
+
+
+def publish_equipment_view(
+    spark: SparkSession, landing_namespace: str, access_namespace: str, rules: MartRules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the master as the catalog view ``v_equipment``, which stores nothing and is never out of date."""
+    create_namespace(spark, access_namespace)
+    query = over_namespace(_equipment_master(rules), landing_namespace)
+    return publish_view(spark, query, f"{access_namespace}.{EQUIPMENT_VIEW}")
 
 
 def model_family(model: Column, rules: MartRules = DEFAULT_RULES) -> Column:
@@ -92,3 +72,49 @@ def model_families(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFr
     return lookup(models, equipment_texts(landing, rules), "equnr").select(
         "equnr", "label", "typbz", model_family(F.col("typbz"), rules).alias("family")
     )
+
+
+def _current_versions(rules: MartRules) -> str:
+    return f"""
+        SELECT DISTINCT equnr, iloan, tidnr, CASE WHEN trim(hequi) <> '' THEN hequi END AS parent, iwerk
+        FROM {{equipment_versions}}
+        WHERE datbi = '{OPEN_END}' AND eqlfn = '{FIRST_SEGMENT}' AND iwerk IN ({literals(*rules.plants)})
+    """
+
+
+def _allowed_equipment(rules: MartRules) -> str:
+    return f"SELECT equnr, typbz, matnr, eqtyp FROM {{equipment}} WHERE eqtyp IN ({literals(*rules.equipment_types)})"
+
+
+def _described_equipment(rules: MartRules) -> str:
+    return f"""
+        SELECT * FROM (SELECT DISTINCT equnr, typbz, matnr FROM ({_allowed_equipment(rules)}))
+        LEFT JOIN {splittable(equipment_texts_query(rules))} USING (equnr)
+    """
+
+
+def _location_addresses(rules: MartRules) -> str:
+    names = f"""
+        SELECT DISTINCT land1 AS country, landx, spras FROM {{country_texts}} WHERE spras = {literals(rules.language)}
+    """
+    addresses = f"""
+        SELECT *
+        FROM (SELECT DISTINCT addrnumber AS adrnr, country, {_DETAILS} FROM {{site_records}} WHERE tabname = 'ADRC')
+        LEFT JOIN {splittable(names)} USING (country)
+    """
+    return f"""
+        SELECT iloan, aufnr, adrnr, country, {_DETAILS}, landx, spras
+        FROM (SELECT DISTINCT iloan, aufnr, adrnr FROM {{site_records}} WHERE tabname = 'ILOA')
+        LEFT JOIN {splittable(addresses)} USING (adrnr)
+    """
+
+
+def _equipment_master(rules: MartRules) -> str:
+    # Addresses are joined last, which lets Spark skip them for readers that need only the hierarchy.
+    return f"""
+        SELECT equnr AS equipment_no, equnr, iloan, tidnr, parent, label, description, iwerk,
+               aufnr, adrnr, country, country AS country_key, {_DETAILS}, landx, spras, typbz, matnr
+        FROM ({_current_versions(rules)})
+        JOIN {splittable(_described_equipment(rules))} USING (equnr)
+        LEFT JOIN {splittable(_location_addresses(rules))} USING (iloan)
+    """

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from martwright.functions.text import all_present
 from martwright.operators.changes import update_from
 from martwright.operators.joins import lookup
+from martwright.operators.ordering import scan_in_order
 from martwright.operators.versions import winning_rows
 from martwright.plans.hospitals.forecast import ATTRIBUTES
-from martwright.sources.buckets import BucketedTable
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import read_table, replace_table
 
@@ -42,9 +43,9 @@ def known_counts(reports: DataFrame) -> DataFrame:
     return latest_counts(reports).where(F.col("hospitals").isNotNull())
 
 
-def open_panel(like: DataFrame, namespace: str) -> BucketedTable:
+def open_panel(like: DataFrame, namespace: str) -> KeyedTable:
     """The stored clean panel of a namespace, for raw reports with the columns of ``like``."""
-    return BucketedTable.open(f"{namespace}.{PANEL_TABLE}", latest_reports(like), ["country"])
+    return KeyedTable.open(f"{namespace}.{PANEL_TABLE}", latest_reports(like), ["country"])
 
 
 def merge_reports(batch: DataFrame, namespace: str) -> DataFrame:
@@ -55,7 +56,7 @@ def merge_reports(batch: DataFrame, namespace: str) -> DataFrame:
     """
     panel = open_panel(batch, namespace)
     panel.merge(batch, latest_reports)
-    quarantine = BucketedTable.open(f"{namespace}.{QUARANTINE_TABLE}", batch, ["loaded_at"])
+    quarantine = KeyedTable.open(f"{namespace}.{QUARANTINE_TABLE}", batch, ["loaded_at"])
     quarantine.merge(batch.where(~all_present(REPORT_KEY)), lambda rows: rows.distinct())
     return panel.read()
 
@@ -89,16 +90,20 @@ def year_over_year(reports: DataFrame) -> DataFrame:
 
 
 def restatements(reports: DataFrame) -> DataFrame:
-    """Each country and year whose count now differs from the one first loaded, and how many days that took."""
+    """Each country and year whose count now differs from the one first loaded.
+
+    ``days_to_latest`` runs from the first load to the one since which the present count has held.
+    """
+    loads = reports.where(all_present(REPORT_KEY)).groupBy(*REPORT_KEY, "loaded_at")
+    counts = loads.agg(F.max("hospitals").alias("hospitals"))
+    changes = ~F.col("hospitals").eqNullSafe(F.col("greatest_before.hospitals"))
     return (
-        reports.where(all_present(REPORT_KEY))
-        .groupBy(*REPORT_KEY, "loaded_at")
-        .agg(F.max("hospitals").alias("hospitals"))
+        scan_in_order(counts, REPORT_KEY, ["loaded_at"], carried=F.struct("loaded_at", "hospitals"))
         .groupBy(*REPORT_KEY)
         .agg(
             F.min_by("hospitals", "loaded_at").alias("first_hospitals"),
             F.max_by("hospitals", "loaded_at").alias("hospitals"),
-            F.datediff(F.max("loaded_at"), F.min("loaded_at")).alias("days_to_latest"),
+            F.datediff(F.max(F.when(changes, F.col("loaded_at"))), F.min("loaded_at")).alias("days_to_latest"),
         )
         .where("hospitals IS DISTINCT FROM first_hospitals")
         .withColumn("revision", F.col("hospitals") - F.col("first_hospitals"))

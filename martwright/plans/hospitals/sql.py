@@ -110,12 +110,23 @@ FROM ({CLEAN_PANEL_SQL}) WINDOW in_order AS (PARTITION BY country ORDER BY repor
 """
 
 RESTATEMENTS_SQL = """
+WITH loads AS (
+    SELECT country, report_year, loaded_at, max(hospitals) AS reported
+    FROM hospital_years WHERE country IS NOT NULL AND report_year IS NOT NULL GROUP BY ALL
+), judged AS (
+    SELECT *, NOT EXISTS (
+        FROM loads later
+        WHERE later.country = l.country AND later.report_year = l.report_year AND later.loaded_at > l.loaded_at
+          AND later.reported IS DISTINCT FROM l.reported
+    ) AS still_holds
+    FROM loads l
+)
 SELECT *, hospitals - first_hospitals AS revision
 FROM (
-    SELECT country, report_year, first(h.hospitals ORDER BY loaded_at, h.hospitals DESC NULLS LAST) AS first_hospitals,
-           first(h.hospitals ORDER BY loaded_at DESC, h.hospitals DESC NULLS LAST) AS hospitals,
-           CAST(max(loaded_at)::DATE - min(loaded_at)::DATE AS INTEGER) AS days_to_latest
-    FROM hospital_years h WHERE country IS NOT NULL AND report_year IS NOT NULL GROUP BY country, report_year
+    SELECT country, report_year, first(reported ORDER BY loaded_at) AS first_hospitals,
+           last(reported ORDER BY loaded_at) AS hospitals,
+           CAST((min(loaded_at) FILTER (still_holds))::DATE - min(loaded_at)::DATE AS INTEGER) AS days_to_latest
+    FROM judged GROUP BY country, report_year
 )
 WHERE hospitals IS DISTINCT FROM first_hospitals
 """

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import union_all
-from martwright.plans.equipment.master import equipment_master, model_families
+from martwright.plans.equipment.master import model_families, publish_equipment_view
 from martwright.plans.equipment.structure import equipment_structure
 from martwright.plans.mart.items import bom_items
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
-from martwright.sources.tables import create_namespace, publish_view, read_table, replace_table, seed_table
+from martwright.sources.tables import create_namespace, publish_view, quote_name, read_table, replace_table, seed_table
 
 # The two ways in which the ERP writes the class type of spare parts.
 CLASS_CODES = ("023", "23")
@@ -26,9 +26,9 @@ def publish_mart(
 ) -> None:
     """Replace the table ``class_codes`` in analytics and the four views of the mart in access.
 
-    Each view is built from the one before it. Its rows are stored once in an analytics table behind it, so
-    that readers do not walk the hierarchy again. Every step replaces its output, so after a stop it is
-    enough to run the job again.
+    Each view is built from the one before it. ``v_equipment`` follows the landing tables. The rows of the two
+    after it are stored in analytics tables behind them, so that readers do not walk the hierarchy again. Every
+    step replaces its output, so after a stop it is enough to run the job again.
     """
     landing = Landing.in_namespace(spark, landing_namespace)
     create_namespace(spark, analytics_namespace)
@@ -37,12 +37,12 @@ def publish_mart(
     def publish(rows: DataFrame, name: str) -> DataFrame:
         table = f"{analytics_namespace}.mart_{name}"
         replace_table(rows, table)
-        return publish_view(spark, table, f"{access_namespace}.v_{name}")
+        return publish_view(spark, f"TABLE {quote_name(table)}", f"{access_namespace}.v_{name}")
 
     class_codes = f"{analytics_namespace}.class_codes"
     seed_table(spark, class_codes, "klart string", [(code,) for code in CLASS_CODES])
-    publish_view(spark, class_codes, f"{access_namespace}.v_class_codes")
-    master = publish(equipment_master(landing, rules), "equipment")
+    publish_view(spark, f"TABLE {quote_name(class_codes)}", f"{access_namespace}.v_class_codes")
+    master = publish_equipment_view(spark, landing_namespace, access_namespace, rules)
     structure = publish(equipment_structure(master, model_families(landing, rules), rules), "structure")
     publish(bom_items(landing, structure, rules), "bom_items")
 

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.plans.rules import DEFAULT_RULES, MartRules
-from martwright.sources.landing import Landing
+from martwright.sources.landing import Landing, literals
 
 
 def equipment_texts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each equipment's distinct ``description``, and the ``label`` that shows it after the equipment number."""
-    texts = _in_language(landing.source("EQKT"), rules.language).toDF("equnr", "description")
-    return texts.withColumn("label", F.concat("equnr", F.lit(" "), "description"))
+    return landing.sql(equipment_texts_query(rules))
+
+
+def equipment_texts_query(rules: MartRules) -> str:
+    """:func:`equipment_texts` as a query for ``Landing.sql``."""
+    texts = _texts_query("EQKT", "equnr", "description", rules)
+    return f"SELECT *, concat(equnr, ' ', description) AS label FROM ({texts})"
 
 
 def material_texts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each material's distinct ``material_text``, keyed by ``idnrk`` like the BOM lines."""
-    return _in_language(landing.source("MAKT"), rules.language).toDF("idnrk", "material_text")
+    return landing.sql(_texts_query("MAKT", "idnrk", "material_text", rules))
 
 
-def _in_language(texts: DataFrame, language: str) -> DataFrame:
-    return texts.where(F.col("spras") == language).select("objkey", "txt").distinct()
+def _texts_query(source: str, key: str, text: str, rules: MartRules) -> str:
+    return f"""
+        SELECT DISTINCT objkey AS {key}, txt AS {text} FROM {{object_texts}}
+        WHERE tabname = '{source}' AND spras = {literals(rules.language)}
+    """

@@ -46,6 +46,11 @@ def prepare_session(spark: SparkSession, settings: Mapping[str, str] | None = No
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors share this machine's disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def streaming_settings(spark: SparkSession) -> Iterator[None]:
     """Add the streaming settings for as long as it takes to start a query, which keeps its own copy."""

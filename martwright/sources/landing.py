@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import date
 from functools import cache
 from urllib.parse import urlsplit
 
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.parsing import wall_clock
 from martwright.session import prepare_session
 from martwright.sources.schemas import LANDING_SCHEMAS, OWN_TABLES, SHARED_TABLES
-from martwright.sources.tables import quote_name, read_table
+from martwright.sources.tables import quote_name, quote_text, read_table
 
 
 class Landing:
@@ -48,6 +50,25 @@ class Landing:
             return self.table(OWN_TABLES[name])
         return self.table(SHARED_TABLES[name]).where(F.col("tabname") == name).drop("tabname")
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a SQL query that names landing tables as ``{bom_lines}`` and so on."""
+        return self.spark.sql(query, **{name: self.table(name) for name in LANDING_SCHEMAS if f"{{{name}}}" in query})
+
+    def loaded_before(self, day: date, *tables: str) -> Landing:
+        """The landing layer with the given tables as they stood when a day began."""
+        earlier = F.col("loaded_at") < wall_clock(day)
+        return Landing(self.spark, lambda name: self.table(name).where(earlier) if name in tables else self.table(name))
+
+
+def literals(*texts: str) -> str:
+    """Texts as a list of literals in a query for :meth:`Landing.sql`. The list of none matches nothing."""
+    return ", ".join(map(quote_text, texts)).replace("{", "{{").replace("}", "}}") or "NULL"
+
+
+def over_namespace(query: str, namespace: str) -> str:
+    """A query for :meth:`Landing.sql` as plain SQL over the landing tables of a namespace, as a view needs it."""
+    return query.format(**{name: quote_name(f"{namespace}.{name}") for name in LANDING_SCHEMAS})
+
 
 def register_landing(spark: SparkSession, folder: str, namespace: str, *tables: str) -> None:
     """Declare Parquet landing tables (by default all) in a catalog namespace, without copying them."""

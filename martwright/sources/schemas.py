@@ -27,6 +27,10 @@ LANDING_SCHEMAS = {
         "datuv string, erskz string, clszu string, potx1 string, posnr string, postp string, "
         "loaded_at timestamp_ntz"
     ),
+    "bom_line_archive": (
+        "archive_id bigint, stlnr string, stlty string, stlkn string, stpoz string, idnrk string, "
+        "menge decimal(13,3), postp string"
+    ),
     "bom_status": (
         "stlnr string, stlty string, stlal string, stlkn string, stasz string, lkenz string, "
         "loaded_at timestamp_ntz"

@@ -13,6 +13,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from martwright.session import runs_on_one_machine
 from martwright.sources.tables import create_namespace
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and (current is None or urlsplit(configured).path not in current):
         context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()

@@ -14,21 +14,31 @@ import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import runs_on_one_machine
+
 BATCH_COLUMN = "batch_id"
 
+# What a table's old and new catalog entries are called while one takes over from the other.
+_OUTGOING, _INCOMING = "{}__outgoing", "{}__incoming"
+
 
 class SchemaMismatchError(ValueError):
     """New rows do not fit the table that should take them."""
 
 
+def quote_identifier(identifier: str) -> str:
+    """A single name as it is written in SQL."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def quote_name(name: str) -> str:
     """A dotted catalog name as it is written in SQL."""
-    return ".".join(_quote_identifier(part) for part in name.split("."))
+    return ".".join(quote_identifier(part) for part in name.split("."))
 
 
 def quote_text(text: str) -> str:
@@ -37,30 +47,43 @@ def quote_text(text: str) -> str:
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str | None = None) -> None:
-    """Create a namespace unless it exists, stored in ``folder`` or else in the session's warehouse."""
+    """Create a namespace unless it exists, stored in ``folder`` or else in the session's warehouse.
+
+    On a cluster, a warehouse on the local disk is refused, since every executor would write to its own.
+    """
+    if spark.catalog.databaseExists(quote_name(name)):
+        return
+    on_local_disk = urlsplit(spark.conf.get("spark.sql.warehouse.dir")).scheme in ("", "file")
+    if folder is None and on_local_disk and not runs_on_one_machine(spark):
+        raise RuntimeError("Set spark.sql.warehouse.dir to storage that all executors can reach.")
     location = f" LOCATION {quote_text(folder)}" if folder else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)}{location}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog has a table or view of that name."""
-    return spark.catalog.tableExists(quote_name(name))
+    return _entry(spark, name) is not None
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The present contents of a table or view, even if another session has just replaced it."""
-    spark.catalog.refreshTable(quote_name(name))
-    return spark.table(quote_name(name))
+    entry = quote_name(_entry(spark, name) or name)
+    spark.catalog.refreshTable(entry)
+    return spark.table(entry)
 
 
 def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows under a name, replacing data and schema, and return them as stored.
 
     The switch is one catalog update if the table keeps its schema and has no partitions. Otherwise a new
-    entry is prepared and takes over the name, which is missing for that moment.
+    entry is prepared and takes over the name, while the old one steps aside. If the job stops just then,
+    :func:`read_table` still finds the old entry, and the next run gives it its name back.
     """
     spark, table = rows.sparkSession, quote_name(name)
-    exists = table_exists(spark, name)
+    entry = _entry(spark, name)
+    if entry not in (None, name):
+        _rename(spark, entry, name)
+    exists = entry is not None
     repoint = exists and not partition_by and _is_plain_parquet_like(rows, name)
     if exists and not repoint and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise SchemaMismatchError(f"{name} is a view or a managed table of another layout; drop it first.")
@@ -70,12 +93,16 @@ def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ())
     if repoint:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(folder)}")
     elif exists or partition_by:
-        successor = f"{name}_{uuid.uuid4().hex[:12]}"
-        _declare_table(rows, successor, folder, partition_by)
+        outgoing, incoming = _OUTGOING.format(name), _INCOMING.format(name)
+        for leftover in (outgoing, incoming):
+            spark.sql(f"DROP TABLE IF EXISTS {quote_name(leftover)}")
+        _declare_table(rows, incoming, folder, partition_by)
         if partition_by:
-            spark.catalog.recoverPartitions(quote_name(successor))
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"ALTER TABLE {quote_name(successor)} RENAME TO {table}")
+            spark.catalog.recoverPartitions(quote_name(incoming))
+        if exists:
+            _rename(spark, name, outgoing)
+        _rename(spark, incoming, name)
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(outgoing)}")
     else:
         _declare_table(rows, name, folder)
     return spark.table(table)
@@ -89,13 +116,14 @@ def create_table_if_absent(rows: DataFrame, name: str) -> bool:
     return True
 
 
-def create_partitioned_if_absent(like: DataFrame, name: str, partition: str) -> None:
-    """Create an empty table with the columns of ``like`` and a numbered ``partition``, unless it exists."""
+def create_partitioned_if_absent(like: DataFrame, name: str, *partitions: str) -> None:
+    """Create an empty table with the columns of ``like`` and numbered ``partitions``, unless it exists."""
     spark = like.sparkSession
     if not table_exists(spark, name):
-        nothing, folder = like.limit(0).withColumn(partition, F.lit(0).cast("bigint")), new_version_folder(spark, name)
-        nothing.write.parquet(folder, partitionBy=partition)
-        _declare_table(nothing, name, folder, [partition])
+        numbers = {partition: F.lit(0).cast("bigint") for partition in partitions}
+        nothing, folder = like.limit(0).withColumns(numbers), new_version_folder(spark, name)
+        nothing.write.parquet(folder, partitionBy=list(partitions))
+        _declare_table(nothing, name, folder, partitions)
 
 
 def reload_table(rows: DataFrame, name: str) -> DataFrame:
@@ -104,19 +132,31 @@ def reload_table(rows: DataFrame, name: str) -> DataFrame:
     if len(fields) != len(rows.columns):
         raise SchemaMismatchError(f"{name} has {len(fields)} columns, the new rows {len(rows.columns)}.")
     renamed = rows.toDF(*(field.name for field in fields))
-    typed = [F.col(_quote_identifier(field.name)).cast(field.dataType) for field in fields]
+    typed = [F.col(quote_identifier(field.name)).cast(field.dataType) for field in fields]
     return replace_table(renamed.select(*typed), name, _partition_columns(rows.sparkSession, name))
 
 
-def append_batch(rows: DataFrame, name: str, batch_id: int) -> None:
-    """Add the rows to a table as its partition ``batch_id``. A batch that comes again replaces itself."""
-    spark, table = rows.sparkSession, quote_name(name)
-    create_partitioned_if_absent(rows, name, BATCH_COLUMN)
-    folder = new_version_folder(spark, name)
-    rows.write.parquet(folder)
-    partition, location = f"PARTITION ({BATCH_COLUMN} = {batch_id:d})", f"LOCATION {quote_text(folder)}"
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} {location}")
-    spark.sql(f"ALTER TABLE {table} {partition} SET {location}")
+def append_batch(rows: DataFrame, name: str, batch_id: int, split_by: str | None = None) -> None:
+    """Add the rows to a table as its partition ``batch_id``. A batch that comes again replaces itself.
+
+    ``split_by`` names a column of longs by which the table is partitioned as well.
+    """
+    spark, table, columns = rows.sparkSession, quote_name(name), [split_by] if split_by else []
+    create_partitioned_if_absent(rows, name, *columns, BATCH_COLUMN)
+    folder, batch = new_version_folder(spark, name), f"{BATCH_COLUMN} = {batch_id:d}"
+    (rows.hint("rebalance", split_by) if split_by else rows).write.parquet(folder, partitionBy=columns)
+    folders = {batch: folder}
+    if split_by:
+        splits = {path.split("/")[-2] for path in spark.read.schema(rows.schema).parquet(folder).inputFiles()}
+        folders = {f"{split}, {batch}": f"{folder}/{split}" for split in splits}
+
+    came_before = not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({batch})").isEmpty()
+    if folders:
+        added = " ".join(f"PARTITION ({part}) LOCATION {quote_text(path)}" for part, path in folders.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    if came_before:
+        for part, path in folders.items():
+            spark.sql(f"ALTER TABLE {table} PARTITION ({part}) SET LOCATION {quote_text(path)}")
 
 
 def copy_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -131,9 +171,9 @@ def seed_table(spark: SparkSession, name: str, schema: str, rows: Sequence[tuple
     return replace_table(spark.range(1, numPartitions=1).select(F.inline(typed)), name)
 
 
-def publish_view(spark: SparkSession, table: str, name: str) -> DataFrame:
-    """Create or replace a catalog view that shows a stored table, and return the view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT * FROM {quote_name(table)}")
+def publish_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Create a catalog view of a SQL query over catalog tables, or redefine it in one step, and return it."""
+    spark.sql(f"{'ALTER' if table_exists(spark, name) else 'CREATE'} VIEW {quote_name(name)} AS {query}")
     return spark.table(quote_name(name))
 
 
@@ -157,9 +197,19 @@ def new_version_folder(spark: SparkSession, name: str) -> str:
     return f"{_versions_folder(spark, name)}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def _entry(spark: SparkSession, name: str) -> str | None:
+    """The name under which the catalog holds a table, if it does."""
+    candidates = (name, _OUTGOING.format(name))
+    return next((entry for entry in candidates if spark.catalog.tableExists(quote_name(entry))), None)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(new)}")
+
+
 def _declare_table(like: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Enter a folder in the catalog as an external Parquet table with the columns of ``like``."""
-    partitions = f"PARTITIONED BY ({', '.join(map(_quote_identifier, partition_by))})" if partition_by else ""
+    partitions = f"PARTITIONED BY ({', '.join(map(quote_identifier, partition_by))})" if partition_by else ""
     like.sparkSession.sql(
         f"CREATE TABLE {quote_name(name)} ({like.schema.toNullable().toDDL()}) USING parquet {partitions} "
         f"LOCATION {quote_text(folder)}"
@@ -173,7 +223,7 @@ def _versions_folder(spark: SparkSession, name: str) -> str:
 
 
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
-    return _describe(spark, name).get("partition_columns", [])
+    return _describe(spark, _entry(spark, name)).get("partition_columns", [])
 
 
 def _is_plain_parquet_like(rows: DataFrame, name: str) -> bool:
@@ -189,7 +239,3 @@ def _is_plain_parquet_like(rows: DataFrame, name: str) -> bool:
 
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)} AS JSON").first()[0])
-
-
-def _quote_identifier(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

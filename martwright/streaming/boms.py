@@ -17,7 +17,7 @@ from martwright.plans.boms.value import line_value
 from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
-from martwright.sources.buckets import BucketedTable
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import append_batch
@@ -48,7 +48,7 @@ def maintain_line_counts(
             .groupBy("stlnr", "stlal")
             .agg(F.count_if(is_live()).alias("live_lines"), F.count_if(~is_live()).alias("deleted_lines"))
         )
-        BucketedTable.open(table, counts, states.keys, states.bucket_count).replace(touched, counts)
+        KeyedTable.open(table, counts, states.keys).replace(touched, counts)
 
     return for_each_batch(status, recount, table, checkpoint, interval)
 

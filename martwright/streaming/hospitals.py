@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.hospitals.outlook import current_trends
 from martwright.plans.hospitals.panel import latest_reports, open_panel
-from martwright.sources.buckets import BucketedTable
+from martwright.sources.keyed import KeyedTable
 from martwright.streaming.feeds import for_each_batch
 
 TRENDS_TABLE = "hospital_trends"
@@ -27,6 +27,6 @@ def maintain_trends(
         panel = open_panel(batch, namespace)
         touched = panel.merge(batch, latest_reports)
         trends = current_trends(panel.read(touched))
-        BucketedTable.open(table, trends, panel.keys, panel.bucket_count).replace(touched, trends)
+        KeyedTable.open(table, trends, panel.keys).replace(touched, trends)
 
     return for_each_batch(reports, refit, table, checkpoint, interval)

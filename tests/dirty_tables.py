@@ -130,6 +130,12 @@ def dirty_tables(seed):
             150, equnr=EQUIPMENT + ["unknown"], stlnr=BOMS, stlan=["4", "04", " 4", "3.5", "4.5", "40e-1", "M", None]
         ),
         "bom_lines": lines,
+        "bom_line_archive": [
+            {key: line.get(key) for key in ("stlty", "stlkn", "stpoz", "idnrk")}
+            | dict(archive_id=number, stlnr=f"closed {number % 5}")
+            | (dict(idnrk=f"old {number % 9}") if number % 4 else {})
+            for number, line in enumerate(lines)
+        ],
         "bom_status": status,
         "price_records": draw(
             120,

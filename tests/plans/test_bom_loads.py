@@ -2,9 +2,11 @@ from datetime import date, datetime
 
 import pytest
 
+from martwright import Landing
 from martwright.plans.boms import loads
-from martwright.sources.buckets import BucketedTable
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.tables import read_table
+from tests.sources.test_keyed import file_sizes
 from tests.support import landing_frame, rows_of
 
 
@@ -47,7 +49,7 @@ def test_late_versions_change_nothing_and_deleted_lines_can_return(load):
 
 
 def test_rerun_after_a_stop_gives_the_same_table_and_change_set(load, monkeypatch):
-    replace = BucketedTable.replace
+    replace = KeyedTable.replace
 
     def stop_before_the_active_lines(table, touched, rows):
         if table.name.endswith(loads.ACTIVE_LINES_TABLE):
@@ -55,9 +57,17 @@ def test_rerun_after_a_stop_gives_the_same_table_and_change_set(load, monkeypatc
         replace(table, touched, rows)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(BucketedTable, "replace", stop_before_the_active_lines)
+        patch.setattr(KeyedTable, "replace", stop_before_the_active_lines)
         load("second", [dict(stpoz="6")], [])
     for _ in range(2):
         active, changes = load("second", [dict(stpoz="6")], [])
         assert active == [("1", "6"), ("2", "1")]
         assert changes == [("1", "5", "removed"), ("1", "6", "added")]
+
+
+def test_one_days_lines_add_little_to_the_stored_bytes(spark, namespace, landing_folders):
+    lines = Landing.in_folder(spark, landing_folders["sf0.1"]).table("bom_lines")
+    table, _ = loads.merge_line_versions(lines.where("loaded_at < '2023-06-30'"), namespace)
+    before = sum(file_sizes(table).values())
+    loads.merge_line_versions(lines.where("loaded_at >= '2023-06-30'"), namespace)
+    assert before < sum(file_sizes(table).values()) < 1.05 * before

@@ -70,7 +70,7 @@ def test_managed_table_is_reloaded_but_never_dropped(spark, namespace):
 
 def test_view_follows_its_table_in_other_sessions_too(spark, namespace, name):
     other = spark.newSession()
-    tables.publish_view(spark, name, f"{namespace}.v")
+    tables.publish_view(spark, f"TABLE {name}", f"{namespace}.v")
     assert tables.read_table(other, f"{namespace}.v").count() == 2
     tables.seed_table(spark, name, "id int, note string", [(5, "it's")])
     assert rows_of(tables.read_table(spark, f"{namespace}.v")) == [(5, "it's")]
@@ -98,3 +98,27 @@ def test_namespace_in_a_folder_with_awkward_characters(spark, tmp_path):
     for count in (1, 2):
         assert tables.replace_table(spark.range(count), "awkward.t").count() == count
     assert [path.name for path in tmp_path.iterdir()] == [folder.name]
+
+
+@pytest.mark.parametrize("renames_before_the_stop", [0, 1])
+def test_a_stop_while_the_schema_changes_loses_no_table(spark, namespace, name, monkeypatch, renames_before_the_stop):
+    rename, allowed = tables._rename, iter(range(renames_before_the_stop))
+
+    def stopping(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, "_rename", stopping)
+        tables.replace_table(spark.range(1), name)
+    assert rows_of(tables.read_table(spark, name)) == [(1, "a"), (2, None)]
+    assert rows_of(tables.replace_table(tables.read_table(spark, name).select("id"), name)) == [(1,), (2,)]
+    assert [table.name for table in spark.catalog.listTables(namespace)] == ["t"]
+
+
+def test_a_cluster_refuses_a_warehouse_on_the_local_disk(spark, namespace, monkeypatch):
+    monkeypatch.setattr(tables, "runs_on_one_machine", lambda _: False)
+    tables.create_namespace(spark, namespace)
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        tables.create_namespace(spark, f"{namespace}_new")
