@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_number
@@ -18,6 +18,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.versions import latest_rows
 from martwright.plans.rules import DEFAULT_RULES, EQUIPMENT_BOM, STOCK_ITEM, MartRules
 
+BOM_TABLES = ("bom_lines", "bom_status")
 LINE = ("stlnr", "stlkn")
 ALTERNATIVE_LINE = ("stlnr", "stlal", "stlkn")
 LINE_DETAILS = ("idnrk", "menge", "datuv", "erskz", "clszu", "potx1", "posnr")
@@ -67,9 +68,16 @@ def numbered_status(status: DataFrame) -> DataFrame:
 
 
 def live_status(status: DataFrame) -> DataFrame:
-    """The latest status rows of each line and alternative, as far as they do not delete it."""
-    latest = latest_rows(numbered_status(status), [*LINE, "stlal"], "counter", distinct=True, spread_by=LINE)
-    return latest.where(is_blank("lkenz"))
+    """The latest status rows of each line and alternative, as far as they do not delete it.
+
+    Rows are first combined to one per spelling of the blank flag and one for all deletions, so the window that
+    follows holds a few rows however often a line has changed.
+    """
+    flags = numbered_status(status).withColumn("lkenz", F.when(is_blank("lkenz"), F.col("lkenz")))
+    greatest = flags.groupBy(*ALTERNATIVE_LINE, "lkenz").agg(F.max("counter").alias("counter"))
+    is_latest = F.col("counter") == F.max("counter").over(Window.partitionBy(*ALTERNATIVE_LINE))
+    judged = greatest.repartition(*LINE).withColumn("is_latest", is_latest)
+    return judged.where("is_latest AND lkenz IS NOT NULL").select(*ALTERNATIVE_LINE, "counter", "lkenz")
 
 
 def status_marks(status: DataFrame) -> DataFrame:

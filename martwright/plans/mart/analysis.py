@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.copies import or_once
+from martwright.operators.fan_out import count_combinations, fan_out_join
 from martwright.operators.joins import lookup
 from martwright.operators.reach import count_reached
 from martwright.plans.boms import lines as bom
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.value import list_values
-from martwright.plans.mart.items import headers_in_scope, material_facts, narrow_to_boms
+from martwright.plans.mart.items import headers_in_scope, material_dimensions, narrow_to_boms
 from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
@@ -26,11 +26,10 @@ def row_multiplication(landing: Landing, structure: DataFrame, rules: MartRules
     """
     landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     classes = line_classification(landing, rules).groupBy(F.col("objek").alias("class_key"))
-    materials = material_facts(landing, rules).groupBy("idnrk")
     lines = bom.active_lines(landing.table("bom_lines"), landing.table("bom_status"))
     lines = lookup(lines, classes.agg(F.count("*").alias("class_rows")), "class_key")
-    lines = lookup(lines, materials.agg(F.sum(or_once("copies")).alias("material_rows")), "idnrk")
-    rows = or_once("class_rows") * or_once("material_rows")
+    lines = lookup(lines, count_combinations(material_dimensions(landing, rules), "idnrk"), "idnrk")
+    rows = F.coalesce("class_rows", F.lit(1)) * F.coalesce("combinations", F.lit(1))
     per_bom = (
         lines.groupBy(*bom.LINE)
         .agg(
@@ -105,7 +104,7 @@ def site_demand(landing: Landing, sites: DataFrame, rules: MartRules = DEFAULT_R
     installed = lookup(links, sites.select("equnr", "adrnr"), "equnr", "inner").groupBy("adrnr", "stlnr").count()
     per_bom = bom_recommendations(landing, rules).groupBy("stlnr", "idnrk").agg(F.sum("quantity").alias("quantity"))
     demand = (
-        lookup(per_bom, installed, "stlnr", "inner")
+        fan_out_join(per_bom, materialize(installed), ["stlnr"])
         .groupBy("adrnr", "idnrk")
         .agg(F.sum(F.col("quantity") * F.col("count")).alias("recommended_qty"))
     )

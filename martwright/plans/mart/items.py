@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, prefilter
+from martwright.operators.fan_out import fan_out_join, lookup_all
+from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter
 from martwright.plans.boms.classification import line_classification
-from martwright.plans.boms.lines import active_lines, maintenance_links
-from martwright.plans.materials.prices import VALUATION_COLUMNS, counted_valuations, list_prices, repeat_valuations
+from martwright.plans.boms.lines import BOM_TABLES, active_lines, maintenance_links
+from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, plant_valuations, status_dates
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
 from martwright.sources.landing import Landing
@@ -39,36 +40,34 @@ def headers_in_scope(landing: Landing, structure: DataFrame, rules: MartRules =
 
 
 def narrow_to_boms(landing: Landing, headers: DataFrame) -> tuple[Landing, DataFrame]:
-    """The landing layer with the lines of other BOMs dropped at the scan where possible, and the stored headers."""
+    """The landing layer with the lines of other BOMs dropped, at the scan if possible, and the stored headers."""
     headers, count = materialize_measured(headers, F.count("*"))
 
     def open_table(name: str) -> DataFrame:
         rows = landing.table(name)
-        return prefilter(rows, headers, "stlnr", count) if name in ("bom_lines", "bom_status") else rows
+        if name not in BOM_TABLES:
+            return rows
+        if count > PREFILTER_KEYS:
+            return lookup(rows, headers.select("stlnr").distinct(), "stlnr", "left_semi")
+        return prefilter(rows, headers, "stlnr", count)
 
     return Landing(landing.spark, open_table), headers
 
 
-def material_facts(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Each combination of a material's texts, list prices, plant valuations and status dates, with its ``copies``.
-
-    Combining these per material first means that the far more numerous lines are shuffled for one join
-    instead of four.
-    """
-    prices = list_prices(landing, rules).where("matnr IS NOT NULL").withColumnRenamed("matnr", "idnrk")
-    valuations = counted_valuations(landing, rules).withColumnRenamed("matnr", "idnrk")
-    return material_texts(landing, rules).join(prices, "idnrk", "full").join(valuations, "idnrk", "full")
+def material_dimensions(landing: Landing, rules: MartRules = DEFAULT_RULES) -> list[DataFrame]:
+    """A material's texts, list prices, plant valuations and status dates, each keyed by ``idnrk``."""
+    by_matnr = (list_prices(landing, rules), plant_valuations(landing, rules), status_dates(landing))
+    return [material_texts(landing, rules), *(each.withColumnRenamed("matnr", "idnrk") for each in by_matnr)]
 
 
 def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The item list for the equipment in the structure.
 
-    The join that drops lines comes first, and the one that widens and multiplies them most comes last.
+    Each line is described once, and only then repeated for the equipment that uses its BOM.
     """
     landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     lines = active_lines(landing.table("bom_lines"), landing.table("bom_status"))
-    in_scope = lookup(lines, headers, "stlnr", "inner")
     classes = line_classification(landing, rules).withColumn("class_key", F.col("objek"))
-    items = lookup(lookup(in_scope, classes, "class_key"), material_facts(landing, rules), "idnrk")
+    described = lookup_all(lookup(lines, classes, "class_key"), material_dimensions(landing, rules), "idnrk")
     columns = (f"{_LINK_KEYS.get(name, name)} AS {name}" for name in ITEM_COLUMNS)
-    return repeat_valuations(items, landing).selectExpr(*columns)
+    return fan_out_join(described, headers, ["stlnr"]).selectExpr(*columns)

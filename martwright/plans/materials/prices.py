@@ -5,15 +5,17 @@ A price is a condition (A909), which says for what and when it holds, and that c
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_date
 from martwright.functions.text import all_present
-from martwright.operators.copies import count_copies, or_once, repeat_rows
-from martwright.operators.joins import lookup
+from martwright.operators.fan_out import lookup_all
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.ordering import scan_in_order
-from martwright.operators.skew import has_crowded_group
+from martwright.operators.versions import winning_rows
 from martwright.plans.rules import DEFAULT_RULES, OPEN_END, MartRules
 from martwright.sources.landing import Landing
 
@@ -59,6 +61,13 @@ def material_prices(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataF
     return priced.groupBy(F.col("matnr").alias("idnrk")).agg(F.max("kbetr").alias("list_price"))
 
 
+def prices_on(landing: Landing, day: date, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Like :func:`material_prices` for a given day, from the latest-starting condition whose period holds it."""
+    holding = with_period(list_conditions(landing, rules)).where(F.lit(day).between(F.col("first_day"), F.col("last_day")))
+    chosen = winning_rows(holding, ["matnr"], ["first_day", "knumh"])
+    return lookup(chosen, greatest_amounts(landing), "knumh", "inner").selectExpr("matnr AS idnrk", "kbetr AS list_price")
+
+
 def plant_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The valuations of each material's whole stock in the mart's plants, repeats included."""
     return (
@@ -68,33 +77,27 @@ def plant_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> Data
     )
 
 
-def counted_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Each distinct combination of a material's plant valuations and sales status dates, with its ``copies``.
-
-    Either part may be missing.
-    """
-    valuations = count_copies(plant_valuations(landing, rules), "valuation_copies")
-    status_dates = count_copies(landing.source("MARA").select("matnr", "mstdv"), "status_copies")
-    copies = or_once("valuation_copies") * or_once("status_copies")
-    return valuations.join(status_dates, "matnr", "full").select(
-        "matnr", *VALUATION_COLUMNS, "mstdv", copies.alias("copies")
-    )
+def status_dates(landing: Landing) -> DataFrame:
+    """The date from which each material's sales status holds, repeats included."""
+    return landing.source("MARA").select("matnr", "mstdv")
 
 
-def repeat_valuations(rows: DataFrame, landing: Landing) -> DataFrame:
-    """Turn the ``copies`` that rows have from :func:`counted_valuations` back into repeated rows."""
-    return repeat_rows(rows, "copies", spread=has_crowded_group(landing.table("material_records"), ["matnr"]))
+def dated_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Each combination of a material's plant valuations and sales status dates. Either part may be missing."""
+    parts = [plant_valuations(landing, rules), status_dates(landing)]
+    return lookup_all(union_all(part.select("matnr") for part in parts).distinct(), parts, "matnr")
 
 
 def price_changes(landing: Landing, rules: MartRules = DEFAULT_RULES, suspect_factor: int = 10) -> DataFrame:
     """Each day on which a material's list price changed. A change by the given factor or more is ``suspect``.
 
+    A condition without a valid period never held and is left out. A change to or from zero is always suspect.
     The greatest general amount stands for the conditions that start on a day, so the window holds one row per day.
     """
-    conditions = with_period(list_conditions(landing, rules)).where("matnr IS NOT NULL AND first_day IS NOT NULL")
+    conditions = with_period(list_conditions(landing, rules)).where("matnr IS NOT NULL AND first_day <= last_day")
     old, new = F.col("old_price"), F.col("new_price")
     return (
-        lookup(conditions, greatest_amounts(landing).where("kbetr > 0"), "knumh", "inner")
+        lookup(conditions, greatest_amounts(landing), "knumh", "inner")
         .groupBy("matnr", "first_day")
         .agg(F.max("kbetr").alias("new_price"))
         .withColumn("old_price", F.lag(new).over(Window.partitionBy("matnr").orderBy("first_day")))

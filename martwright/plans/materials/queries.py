@@ -21,8 +21,7 @@ def list_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def material_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's valuation prices per plant, beside the date of its sales status."""
-    landing = Landing.in_folder(spark, data_dir)
-    return prices.repeat_valuations(prices.counted_valuations(landing), landing)
+    return prices.dated_valuations(Landing.in_folder(spark, data_dir))
 
 
 def material_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ PRICE_CHANGES_SQL = f"""
 WITH prices AS (
     SELECT c.matnr, {date_sql("c.datab")} AS first_day, max(a.kbetr) AS price
     FROM price_records c JOIN price_records a ON a.tabname = 'KONP' AND a.knumh = c.knumh AND a.kunnr = ''
-    WHERE c.tabname = 'A909' AND c.vkorg = '1100' AND c.kschl = 'PR00' AND a.kbetr > 0 GROUP BY ALL
+    WHERE c.tabname = 'A909' AND c.vkorg = '1100' AND c.kschl = 'PR00'
+      AND {date_sql("c.datab")} <= {date_sql("c.datbi")}
+    GROUP BY ALL
 )
 SELECT n.matnr, n.first_day, o.price AS old_price, n.price AS new_price,
        n.price >= 10 * o.price OR o.price >= 10 * n.price AS suspect

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.copies import count_copies, repeat_rows
+from martwright.operators.fan_out import fan_out_join, lookup_all
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.skew import has_crowded_group
@@ -66,11 +66,19 @@ def test_scan_splits_a_crowded_key(lopsided):
 
 
 def test_copies_come_back_whole_and_spread_out(spark):
-    rows = spark.range(ROWS).selectExpr("if(id < 100001, NULL, id % 7000) AS key")
-    counted = count_copies(rows, "copies")
-    repeated = repeat_rows(counted, "copies", spread=True)
-    assert rows_of(count_copies(repeated, "copies")) == rows_of(counted)
-    assert busiest_share(repeated) < 0.1
+    copies = spark.range(ROWS).selectExpr("if(id < 100001, -1, id % 7000) AS key", "'same' AS note")
+    joined = lookup_all(spark.range(-2, 7000).toDF("key"), [copies], "key")
+    assert rows_of(joined.groupBy("key", "note").count()) == [(-2, None, 1), *rows_of(copies.groupBy("key", "note").count())]
+    assert busiest_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_fan_out_join_gives_the_rows_of_a_plain_join_from_many_tasks(spark, how):
+    rows = spark.range(420).selectExpr("if(id < 400, 0, nullif(id, 419)) AS key", "id % 300 AS a")
+    partners = spark.range(1020).selectExpr("if(id < 1000, 0, nullif(id - 590, 410)) AS key", "id % 7 AS b")
+    joined, plain = fan_out_join(rows, partners, ["key"], how), rows.join(partners, "key", how)
+    assert rows_of(joined.groupBy(*plain.columns).count()) == rows_of(plain.groupBy(*plain.columns).count())
+    assert busiest_share(joined) < 0.15
 
 
 def test_sharded_join_spreads_the_pairs_of_one_group(spark):

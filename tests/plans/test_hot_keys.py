@@ -7,6 +7,7 @@ from martwright import Landing
 from martwright.plans.boms.value import list_values
 from martwright.plans.equipment.structure import equipment_structure
 from martwright.plans.mart.items import bom_items
+from martwright.plans.materials.prices import dated_valuations
 from tests.support import MINIATURE_CLUSTER, busiest_share, frame, plan_of, settings
 
 
@@ -42,6 +43,33 @@ def test_items_of_a_hot_material_come_from_many_tasks(landing):
     assert busiest_share(items) < 0.15
 
 
+def with_more(samples, table, rows):
+    """The landing layer with rows added to one table."""
+    longer = samples.table(table).unionByName(rows, allowMissingColumns=True)
+    return Landing(samples.spark, lambda name: longer if name == table else samples.table(name))
+
+
+def test_items_of_a_bom_on_a_thousand_equipment_come_from_many_tasks(spark, landing_folders):
+    samples = Landing.in_folder(spark, landing_folders["sf0.1"])
+    sizes = samples.table("bom_lines").where("stlty = 'E'").groupBy("stlnr").agg(F.count_distinct("stlkn").alias("n"))
+    bom = sizes.where("n >= 350").orderBy("n", "stlnr").first().stlnr
+    users = spark.range(1000).selectExpr("concat('new', id) AS equnr", f"'{bom}' AS stlnr", "'4' AS stlan")
+    items = bom_items(with_more(samples, "bom_links", users), structure=users)
+    assert items.count() > 200_000
+    assert busiest_share(items) < 0.15
+
+
+def test_many_valuations_of_one_material_come_from_many_tasks(spark, landing_folders):
+    samples = Landing.in_folder(spark, landing_folders["sf0.01"])
+    material = samples.source("MARA").first().matnr
+    valuations = spark.range(20_000).selectExpr(
+        "'MBEW' AS tabname", f"'{material}' AS matnr", "'1100' AS bwkey", "'' AS bwtar", "string(id) AS laepr"
+    )
+    dated = dated_valuations(with_more(samples, "material_records", valuations))
+    assert dated.where(F.col("matnr") == material).count() >= 20_000
+    assert busiest_share(dated) < 0.15
+
+
 def test_join_to_prices_is_split(landing, capsys):
     values = list_values(landing)
     values.collect()
