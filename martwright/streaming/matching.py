@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.parsing import wall_clock
+from martwright.functions.text import all_present
+from martwright.operators.fan_out import fan_out_join
 from martwright.plans.boms.lines import LINE, in_equipment_bom
-from martwright.sources.tables import append_batch
+from martwright.sources.scratch import materialize_measured
+from martwright.sources.tables import BATCH_COLUMN, append_batch, read_table
 from martwright.streaming.feeds import for_each_batch
 
 MATCHES_TABLE = "bom_line_status_matches"
+ARRIVALS_TABLE = "bom_line_status_arrivals"
 
 _REACHES_PER_SLOT = 8
+_PERIOD = timedelta(weeks=4)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def emit_status_matches(
@@ -25,39 +31,59 @@ def emit_status_matches(
     checkpoint: str,
     interval: str | None = None,
     within: timedelta = timedelta(hours=1),
-    disorder: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
     """Append to ``bom_line_status_matches`` each pair of a line and a status row that landed ``within`` reach.
 
-    Each feed must arrive in ``loaded_at`` order, give or take ``disorder``. One feed may run ahead of the
-    other by any time: a row waits in the state store until a run has seen both feeds pass it.
-
-    Time is part of the join key, in slots a few times as long as ``within``. A status row has one slot and a
-    line the one or two that it can reach, so the rows of a busy line are spread out and meet only their neighbours.
+    Rows may arrive in any order and late by any time. They are kept in ``bom_line_status_arrivals``, partitioned
+    by the period in which they landed, and a batch reads only the periods that it can reach. A pair is written
+    by the batch that brings the later of its two rows, and by no other.
     """
-    reach = within // timedelta(microseconds=1)
-    line_time, status_time = F.unix_micros("line_at"), F.unix_micros("status_at")
+    matches, arrivals, reach = f"{namespace}.{MATCHES_TABLE}", f"{namespace}.{ARRIVALS_TABLE}", within // _MICROSECOND
+    period = _PERIOD // _MICROSECOND
 
-    def slot(micros: Column) -> Column:
-        return F.call_function("div", micros, F.lit(_REACHES_PER_SLOT * max(reach, 1)))
+    def match(batch: DataFrame, batch_id: int) -> None:
+        extent = F.struct(F.collect_set("period"), F.min("micros") - reach, F.max("micros") + reach)
+        new, (periods, earliest, latest) = materialize_measured(batch.withColumn("period", _slot(0, period)), extent)
+        append_batch(new, arrivals, batch_id, split_by="period")
 
-    waiting_lines = _timed(lines, "line_at", disorder, "stpoz").withColumn(
-        "slot", F.explode(F.sequence(slot(line_time - reach), slot(line_time + reach)))
-    )
-    waiting_status = _timed(status, "status_at", disorder, "stlal", "stasz", "lkenz").withColumn(
-        "slot", slot(status_time)
+        margin = reach // period + 1
+        reached = sorted({own + step for own in periods for step in range(-margin, margin + 1)})
+        nearby = F.col("period").isin(reached) & F.col("micros").between(F.lit(earliest), F.lit(latest))
+        old = read_table(batch.sparkSession, arrivals).where(nearby & (F.col(BATCH_COLUMN) < batch_id))
+        append_batch(_new_pairs(new, old.select(*new.columns), reach), matches, batch_id)
+
+    feeds = _timed(lines, True, "stpoz").unionByName(_timed(status, False, "stlal", "stasz", "lkenz"), True)
+    return for_each_batch(feeds, match, matches, checkpoint, interval)
+
+
+def _new_pairs(new: DataFrame, old: DataFrame, reach: int) -> DataFrame:
+    """New lines with any status rows, and old lines with new ones.
+
+    Time is part of the join key, in slots a few times as long as the reach. A status row has one slot and a line
+    the one or two that it can reach, so the rows of a busy line meet only their neighbours.
+    """
+    length = _REACHES_PER_SLOT * max(reach, 1)
+    both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+    lines = (
+        both.where("is_line")
+        .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+        .withColumn("slot", F.explode(F.sequence(_slot(-reach, length), _slot(reach, length))))
+        .select(*LINE, "slot", "is_new", "stpoz", F.col("micros").alias("line_micros"))
     )
-    pairs = (
-        waiting_lines.join(waiting_status, [*LINE, "slot"])
-        .where(F.col("status_at").between(F.col("line_at") - within, F.col("line_at") + within))
-        .select(*LINE, "stpoz", "stlal", "stasz", "lkenz", (status_time - line_time).alias("lag_micros"))
+    status = both.where("NOT is_line").withColumn("slot", _slot(0, length)).drop("stpoz", "period", "is_line")
+    return (
+        fan_out_join(lines, status, [*LINE, "slot", "is_new"])
+        .select(*LINE, "stpoz", "stlal", "stasz", "lkenz", (F.col("micros") - F.col("line_micros")).alias("lag_micros"))
+        .where(F.abs("lag_micros") <= reach)
     )
-    table = f"{namespace}.{MATCHES_TABLE}"
-    return for_each_batch(pairs, lambda rows, batch: append_batch(rows, table, batch), table, checkpoint, interval)
 
 
-def _timed(feed: DataFrame, time: str, disorder: timedelta, *columns: str) -> DataFrame:
-    """The feed's equipment rows with a watermark on ``loaded_at``, read as UTC whatever the session's zone."""
+def _slot(shift: int, length: int) -> Column:
+    return F.call_function("div", F.col("micros") + shift, F.lit(length))
+
+
+def _timed(feed: DataFrame, is_line: bool, *columns: str) -> DataFrame:
+    """The feed's equipment rows with ``loaded_at`` in microseconds, the same whatever the session's time zone."""
     seconds = (F.col("loaded_at") - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)")
-    rows = feed.where(in_equipment_bom()).select(*LINE, *columns, F.timestamp_seconds(seconds).alias(time))
-    return rows.withWatermark(time, f"{disorder // timedelta(seconds=1)} seconds")
+    rows = feed.where(in_equipment_bom() & all_present([*LINE, "loaded_at"]))
+    return rows.select(*LINE, F.lit(is_line).alias("is_line"), (seconds * 10**6).cast("bigint").alias("micros"), *columns)

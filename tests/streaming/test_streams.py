@@ -73,7 +73,7 @@ def test_stream_with_an_interval_picks_up_files_while_it_runs(rig):
 
 def test_stream_does_not_continue_without_its_table(rig):
     boms.maintain_latest_lines(rig.feed("bom_lines", [{}]), *rig.target).awaitTermination()
-    rig.spark.sql(f"DROP TABLE {rig.namespace}.{LATEST_LINES_TABLE}")
+    rig.spark.sql(f"DROP VIEW {rig.namespace}.{LATEST_LINES_TABLE}")
     with pytest.raises(StreamingQueryException, match="is missing"):
         boms.maintain_latest_lines(rig.feed("bom_lines", [{}]), *rig.target).awaitTermination()
 
@@ -138,26 +138,39 @@ def test_daily_loads(rig):
     assert run() == expected
 
 
-def test_status_matches_wait_for_the_slower_feed_and_are_then_forgotten(rig):
+@pytest.fixture
+def match(rig):
+    """Runs the matching job on deliveries of lines and of status rows, and returns the lags of all pairs so far."""
+
     def run(lines, status):
         feeds = rig.feed("bom_lines", *lines), rig.feed("bom_status", *status)
-        query = matching.emit_status_matches(*feeds, *rig.target)
-        query.awaitTermination()
-        return [lag for (lag,) in rig.rows(matching.MATCHES_TABLE, "lag_micros")], query.lastProgress
+        matching.emit_status_matches(*feeds, *rig.target).awaitTermination()
+        return [lag for (lag,) in rig.rows(matching.MATCHES_TABLE, "lag_micros")]
+
+    return run
 
+
+def test_status_matches_wait_for_the_slower_feed(rig, match):
     hour, tick, next_year = timedelta(hours=1), timedelta(microseconds=1), datetime(2023, 5, 1)
-    assert run([[{}, {}, dict(loaded_at=next_year)]], [])[0] == []
+    assert match([[{}, {}, dict(loaded_at=next_year)]], []) == []
 
     gaps = (-hour - tick, -hour, hour, hour + tick)
     status = [*(dict(loaded_at=LOADED + gap) for gap in gaps), dict(stlkn=None), dict(loaded_at=next_year + tick)]
     expected = [-3_600_000_000] * 2 + [1] + [3_600_000_000] * 2
-    assert run([], [status])[0] == expected
+    assert match([], [status]) == expected
     rig.crash()
-    assert run([], [])[0] == expected
-
-    # Once both feeds move on, only the new status row and the new line, which reaches two slots, are kept.
-    much_later = [dict(loaded_at=datetime(2024, 5, 1))]
-    lags, progress = run([much_later], [much_later])
-    assert lags == sorted([*expected, 0])
-    assert progress["stateOperators"][0]["numRowsTotal"] == 3
-    assert "rocksdbPutCount" in progress["stateOperators"][0]["customMetrics"]
+    assert match([[dict(stlty="M")]], []) == expected
+
+
+def test_a_pair_that_arrives_days_behind_is_matched_once(rig, match):
+    for count, days in enumerate([0, 5, 1], start=1):
+        delivery = [dict(loaded_at=LOADED + timedelta(days))]
+        assert match([delivery], [delivery]) == [0] * count
+    rig.crash()
+    assert match([], []) == [0] * 3
+
+
+def test_a_pair_is_matched_across_the_border_of_two_periods(match):
+    border = datetime(1970, 1, 1) + timedelta(weeks=4 * 680)
+    assert match([], [[dict(loaded_at=border)]]) == []
+    assert match([[dict(loaded_at=border - timedelta(microseconds=1))]], []) == [1]
