@@ -2,8 +2,8 @@
 
 A hierarchy is a set of links from a child to its parent. Nothing is assumed of it: a node may have several
 parents, a parent may be missing, and links may form loops. Every walk here joins what it has found so far
-to itself, so its reach multiplies with each pass and the number of passes is logarithmic in the depth. No
-tree is ever gathered in one place, and each pass ends in a reliable checkpoint.
+to itself, so its reach multiplies with each pass; only the search for a marked ancestor halts at nodes with
+several parents. No tree is ever gathered in one place, and each pass ends in a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.scratch import materialize, materialize_measured
 
 SEPARATOR = "/"
@@ -20,9 +20,11 @@ SEPARATOR = "/"
 _STRIDE = 6
 
 # Chains grow upward, so they also grow where no root will ever end them: around a long loop, or in countless
-# variants through a tangle of parents. Past these limits, those that lead to no root are weeded out first.
+# variants through a tangle of parents. At these limits they wait until those that lead to no root are weeded out.
 _UNSCREENED_LENGTH = 36
-_UNSCREENED_CHAINS_PER_NODE = 8
+_UNSCREENED_CHAINS_PER_NODE = 16
+
+_BROADCAST_FORKS = 1_000_000
 
 
 def root_chains(nodes: DataFrame) -> DataFrame:
@@ -38,18 +40,18 @@ def root_chains(nodes: DataFrame) -> DataFrame:
         single_nodes.selectExpr("node", "parent AS above", "array(node) AS ids", "array(label) AS labels"),
         F.count("above"),
     )
-    finished, reach, screened = chains.where("above IS NULL"), 1, False
+    finished, reach, screened, held_back = chains.where("above IS NULL"), 1, False, False
 
     while unfinished:
         growing = chains.where("above IS NOT NULL")
-        if not screened and (reach >= _UNSCREENED_LENGTH or _is_tangled(growing)):
+        if not screened and (held_back or reach >= _UNSCREENED_LENGTH):
             growing, screened = _leading_to_roots(growing, finished), True
-        upper = finished.unionByName(growing).selectExpr(
-            "node AS upper_node", "above AS upper_above", "ids AS upper_ids", "labels AS upper_labels"
-        )
+        growing, upper = _sides(finished.unionByName(growing), screened)
         for _ in range(_STRIDE - 1):
             growing = _extend_chains(growing, upper)
-        chains, unfinished = materialize_measured(growing, F.count("above"))
+        progress = F.struct(F.count("above"), F.max("ways") > _UNSCREENED_CHAINS_PER_NODE)
+        chains, (unfinished, held_back) = materialize_measured(growing, progress)
+        chains = chains.drop("ways")
         finished, reach = finished.unionByName(chains.where("above IS NULL")), reach * _STRIDE
 
     return finished.selectExpr(
@@ -62,26 +64,47 @@ def root_chains(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _sides(chains: DataFrame, screened: bool) -> tuple[DataFrame, DataFrame]:
+    """The chains to extend and those to extend them by, each with the number of ``ways`` up from its node.
+
+    Among the latter, a node with several ways also has a mark, a row without ids; one with too many has only that.
+    Screened chains may multiply freely, so their ways are not counted.
+    """
+    if screened:
+        chains = upper = chains.withColumn("ways", F.lit(1))
+    else:
+        counts = chains.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
+        forks, count = materialize_measured(counts, F.count("*"))
+        chains = lookup(chains, F.broadcast(forks) if count <= _BROADCAST_FORKS else forks, "node").fillna({"ways": 1})
+        upper = chains.where(F.col("ways") <= _UNSCREENED_CHAINS_PER_NODE).unionByName(forks, allowMissingColumns=True)
+    return chains.where("above IS NOT NULL"), upper.toDF(*(f"upper_{name}" for name in upper.columns))
+
+
 def _extend_chains(chains: DataFrame, upper: DataFrame) -> DataFrame:
-    """Put every fitting upper chain on top of each unfinished chain, and drop those that nothing fits."""
+    """Put every fitting upper chain on top of each unfinished chain, and drop those that nothing fits.
+
+    A chain's ``ways`` multiply at each fork. One whose ways would pass the limit meets the fork's mark in place of
+    its chains and stays as it is, so that no node gets more chains than the limit.
+    """
+    limit = _UNSCREENED_CHAINS_PER_NODE
     # A finished chain passes through under its own node, so that finished chains do not crowd on null.
-    fits = "coalesce(above, node) = upper_node AND above IS NOT NULL AND NOT arrays_overlap(ids, upper_ids)"
+    fits = f"""
+        coalesce(above, node) = upper_node AND above IS NOT NULL AND ways <= {limit}
+        AND if(ways * upper_ways <= {limit}, NOT arrays_overlap(ids, upper_ids), upper_ids IS NULL)
+    """
     return (
         chains.join(upper, F.expr(fits), "left")
-        .where("above IS NULL OR upper_node IS NOT NULL")
+        .where(f"above IS NULL OR upper_node IS NOT NULL OR ways > {limit}")
         .selectExpr(
             "node",
-            "upper_above AS above",
+            "if(upper_ids IS NULL, above, upper_above) AS above",
             "coalesce(concat(upper_ids, ids), ids) AS ids",
             "coalesce(concat(upper_labels, labels), labels) AS labels",
+            "ways * coalesce(upper_ways, 1) AS ways",
         )
     )
 
 
-def _is_tangled(chains: DataFrame) -> bool:
-    return not chains.groupBy("node").count().where(F.col("count") > _UNSCREENED_CHAINS_PER_NODE).isEmpty()
-
-
 def _leading_to_roots(unfinished: DataFrame, finished: DataFrame) -> DataFrame:
     """The unfinished chains that other chains can complete."""
     rooted = nearest_marked(unfinished.selectExpr("node", "above AS parent"), finished.select("node"))
@@ -107,18 +130,21 @@ def nearest_marked(links: DataFrame, marked: DataFrame) -> DataFrame:
         .selectExpr("node", "parent AS via", "1L AS length")
         .distinct()
     )
-    state, goes_on = materialize(settled.unionByName(open_links, allowMissingColumns=True)), True
+    latest, goes_on = materialize(settled.unionByName(open_links, allowMissingColumns=True)), True
 
+    # A pass stores only the links that were open before it. Those that it settles are read from there ever after.
+    earlier = []
     while goes_on:
-        advanced = state.where("via IS NULL").unionByName(_advance_links(state), allowMissingColumns=True)
-        state, goes_on = materialize_measured(advanced, F.bool_or("improved") & (F.count("via") > 0))
-        state = state.drop("improved")
+        advanced = _advance_links(latest.where("via IS NOT NULL"), union_all([latest, *earlier]))
+        earlier.append(latest.where("via IS NULL"))
+        latest, goes_on = materialize_measured(advanced, F.bool_or("improved") & (F.count("via") > 0))
+        latest = latest.drop("improved")
 
-    finds = state.where("best IS NOT NULL").groupBy("node").agg(F.min("best").alias("best"))
+    finds = union_all([latest, *earlier]).where("best IS NOT NULL").groupBy("node").agg(F.min("best").alias("best"))
     return finds.selectExpr("node", "best.priority", "CAST(best.distance AS int) AS distance", "best.source")
 
 
-def _advance_links(state: DataFrame) -> DataFrame:
+def _advance_links(open_links: DataFrame, state: DataFrame) -> DataFrame:
     """Offer each open link the best find of the node that it leads to, and move it past that node if possible."""
     upper = state.groupBy(F.col("node").alias("upper")).agg(
         F.min("best").alias("find"),
@@ -129,7 +155,7 @@ def _advance_links(state: DataFrame) -> DataFrame:
     best = F.least("best", offer)
     # In a closed loop the length doubles for as long as other links keep the walk going, so it is clipped.
     longer = F.least(F.col("length") + F.col("onward.length"), F.lit(1 << 40))
-    return lookup(state.where("via IS NOT NULL"), upper.withColumnRenamed("upper", "via"), "via").select(
+    return lookup(open_links, upper.withColumnRenamed("upper", "via"), "via").select(
         "node",
         best.alias("best"),
         F.when(F.col("forks"), F.col("via")).otherwise(F.col("onward.via")).alias("via"),

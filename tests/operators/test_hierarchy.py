@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from martwright.operators import hierarchy
 from martwright.operators.hierarchy import ancestor_closure, nearest_marked, root_chains
 from tests.support import frame, in_order, rows_of
 
@@ -24,6 +25,12 @@ def random_nodes(seed):
 GRAPHS = {
     "random": [node for seed in range(30) for node in random_nodes(seed)],
     "deep line": line_of([f"n{number:03}" for number in range(80)], None),
+    "stacked forks": [
+        *((f"{level + 1}{node}", f"{level}{up}", "") for level in range(5) for node in "abc" for up in "abc"),
+        *(("hub", f"spoke{number}", "") for number in range(20)),
+        *line_of(["0a", "spoke3"], None),
+        ("under the hub", "hub", ""),
+    ],
     "loops": [("r", None, "r"), ("r", "b", "r"), ("s", "s", "s"), *line_of("ab", "r"), *line_of("xyz", "z")],
 }
 every_graph = pytest.mark.parametrize("nodes", GRAPHS.values(), ids=GRAPHS)
@@ -64,6 +71,33 @@ def test_countless_chains_below_no_root_are_not_followed(spark):
         assert rows_of(chains, "node", "depth") == expected
 
 
+@pytest.fixture
+def pass_sizes(monkeypatch):
+    """The number of rows that each pass of a walk stores."""
+    sizes, store = [], hierarchy.materialize_measured
+
+    def counting(rows, measure):
+        stored, value = store(rows, measure)
+        sizes.append(stored.count())
+        return stored, value
+
+    monkeypatch.setattr(hierarchy, "materialize_measured", counting)
+    return sizes
+
+
+def test_stacked_forks_below_no_root_do_not_multiply(spark, pass_sizes):
+    layers = [(f"{level}-{node}", f"{level - 1}-{up}", "") for level in range(8) for node in range(8) for up in range(8)]
+    assert rows_of(root_chains(frame(spark, NODES, [*layers, ("root", None, "")])), "node") == [("root",)]
+    assert max(pass_sizes) <= len(layers) + 1
+
+
+def test_settled_links_are_stored_once(spark, pass_sizes):
+    ladder = [(f"{side}{level + 1}", f"{up}{level}", "") for level in range(5) for side in "lr" for up in "lr"]
+    leaves = [(f"leaf{number}", "r0", "") for number in range(1000)]
+    assert nearest_marked(frame(spark, NODES, ladder + leaves), frame(spark, "node string", [("r0",)])).count() == 1011
+    assert sum(pass_sizes) < 1200
+
+
 @every_graph
 def test_closure(spark, nodes):
     ids = {node for node, _, _ in nodes}
