@@ -129,9 +129,10 @@ def _store_forecast(args: argparse.Namespace) -> None:
 
 
 def _cap_forecast(args: argparse.Namespace) -> None:
-    """Cap the stored forecast, and show countries that were too ambiguous for it."""
+    """Cap the stored forecast, and store the list of countries that were too ambiguous for it."""
     capped = forecast.cap_stored_forecast(build_session(), args.staging, args.as_of)
-    capped.where("ambiguous").selectExpr("country AS ambiguous_country").distinct().show(truncate=False)
+    count = forecast.store_ambiguous_countries(capped, args.staging).count()
+    print(f"{count} ambiguous countries were left uncapped; {args.staging}.{forecast.UNCAPPED_TABLE} lists them.")
 
 
 def _publish_mart(args: argparse.Namespace) -> None:
@@ -144,7 +145,7 @@ def _publish_mart(args: argparse.Namespace) -> None:
 def _refresh_reports(args: argparse.Namespace) -> int:
     """Reload the reports of all views vw_<prefix>*. Exits with 1 if one fails."""
     result = refresh_reports(build_session(), args.namespace, args.prefix)
-    print("\n".join(f"{view.view}: {view.status}" for view in result.views) or "No view matches.")
+    print("\n".join(f"{view.view}: {view.status}" for view in result.views) or result.status)
     if result.error:
         print(result.error, file=sys.stderr)
     return 1 if result.error else 0

@@ -15,6 +15,7 @@ from martwright.sources.landing import Landing
 from martwright.sources.tables import create_namespace, read_table, replace_table
 
 FORECAST_TABLE = "hospital_forecast"
+UNCAPPED_TABLE = "hospital_forecast_ambiguous"
 FIRST_YEAR = 2023
 HORIZON = 8
 FORECAST_YEARS = range(FIRST_YEAR, FIRST_YEAR + HORIZON)
@@ -125,6 +126,12 @@ def cap_stored_forecast(spark: SparkSession, staging_namespace: str, as_of: date
     return lookup(stored, skipped, "country").fillna({"ambiguous": False})
 
 
+def store_ambiguous_countries(capped: DataFrame, staging_namespace: str) -> DataFrame:
+    """Replace ``hospital_forecast_ambiguous`` with every country that :func:`cap_stored_forecast` left as it was."""
+    countries = capped.where("ambiguous").select("country").distinct()
+    return replace_table(countries, f"{staging_namespace}.{UNCAPPED_TABLE}")
+
+
 def _fit(panel: DataFrame) -> DataFrame:
     return panel.groupBy("country", "lmic").agg(*line_fit("hospitals", "report_year"))
 

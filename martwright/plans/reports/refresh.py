@@ -26,6 +26,10 @@ from martwright.sources.tables import (
 VIEW_PREFIX, REPORT_PREFIX, COPY_PREFIX = "vw_", "rpt_", "mv_"
 REFRESHED, FAILED, SKIPPED, NO_MATCH = "refreshed", "failed", "skipped", "no_match"
 
+# The one key of the JSON object in which a failure is returned. Schedulers look for it as it is written here.
+ERROR_KEY = "Error:"
+
+_FAILURES = (SchemaMismatchError, PySparkException, Py4JJavaError)
 _log = logging.getLogger(__name__)
 
 
@@ -48,42 +52,44 @@ class ViewRefresh:
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The matching views of a refresh, in the order in which they were taken."""
+    """The matching views of a refresh, in the order in which they were taken, and the ``error`` that ended it."""
 
     views: tuple[ViewRefresh, ...]
-
-    @property
-    def error(self) -> str | None:
-        """The error of the view at which the refresh stopped, if any."""
-        return next((view.error for view in self.views if view.status == FAILED), None)
+    error: str | None = None
 
     @property
     def status(self) -> str:
-        """'no_match', 'failed', or 'refreshed' if every matching view was."""
-        if not self.views:
-            return NO_MATCH
-        return FAILED if self.error else REFRESHED
+        """'failed', 'no_match', or 'refreshed' if every matching view was."""
+        if self.error:
+            return FAILED
+        return REFRESHED if self.views else NO_MATCH
 
 
-def find_report_views(spark: SparkSession, namespace: str, prefix: str) -> list[str]:
-    """The names of an initiative's views in order. The prefix is literal text, compared without case."""
+def find_report_views(spark: SparkSession, namespace: str, prefix: str | None) -> list[str]:
+    """The names of an initiative's views in order. The prefix is literal text without case; None matches nothing."""
+    if prefix is None:
+        return []
     listed = spark.sql(f"SHOW VIEWS IN {quote_name(namespace)}").collect()
     names = (view.viewName.lower() for view in listed if not view.isTemporary)
     return sorted(name for name in names if name.startswith(VIEW_PREFIX + prefix.lower()))
 
 
-def refresh_reports(spark: SparkSession, namespace: str, prefix: str) -> RefreshResult:
+def refresh_reports(spark: SparkSession, namespace: str, prefix: str | None) -> RefreshResult:
     """Reload the report and the copy of each of an initiative's views, in name order.
 
     An existing report keeps its column names and types and is filled by position. The first failure ends
     the refresh and is returned, not raised: earlier reports stay refreshed, and the failed and the skipped
-    ones keep their old rows.
+    ones keep their old rows. That also holds for a failure to list the views.
     """
+    try:
+        views = find_report_views(spark, namespace, prefix)
+    except _FAILURES as error:
+        return RefreshResult((), _report(namespace, error))
     done: list[ViewRefresh] = []
-    for view in find_report_views(spark, namespace, prefix):
+    for view in views:
         stopped = done and done[-1].status != REFRESHED
         done.append(ViewRefresh(view, SKIPPED) if stopped else _refresh_view(spark, namespace, view))
-    return RefreshResult(tuple(done))
+    return RefreshResult(tuple(done), next((view.error for view in done if view.error), None))
 
 
 def _refresh_view(spark: SparkSession, namespace: str, view: str) -> ViewRefresh:
@@ -94,7 +100,11 @@ def _refresh_view(spark: SparkSession, namespace: str, view: str) -> ViewRefresh
         if not create_table_if_absent(rows, report):
             reload_table(rows, report)
         copy_table(spark, report, f"{namespace}.{success.copy}")
-    except (SchemaMismatchError, PySparkException, Py4JJavaError) as error:
-        _log.warning("Refreshing %s.%s failed: %s", namespace, view, error)
-        return ViewRefresh(view, FAILED, json.dumps({"error": str(error)}))
+    except _FAILURES as error:
+        return ViewRefresh(view, FAILED, _report(f"{namespace}.{view}", error))
     return success
+
+
+def _report(subject: str, error: Exception) -> str:
+    _log.warning("Refreshing %s failed: %s", subject, error)
+    return json.dumps({ERROR_KEY: str(error) or repr(error)})

@@ -59,9 +59,20 @@ def test_first_failure_is_returned_and_a_rerun_finishes(spark, namespace, define
 
     result = refresh_reports(spark, namespace, "sales")
     assert [view.status for view in result.views] == ["refreshed", "failed", "skipped"]
-    assert (result.status, list(json.loads(result.error))) == ("failed", ["error"])
+    assert (result.status, list(json.loads(result.error))) == ("failed", ["Error:"])
     assert stored(spark, namespace) == sales(a=2, b=1, c=1)
 
     define("vw_sales_b", "SELECT 2 AS n")
     assert refresh_reports(spark, namespace, "sales").error is None
     assert stored(spark, namespace) == sales(a=2, b=2, c=2)
+
+
+def test_no_prefix_matches_nothing_and_errors_before_any_reload_are_returned(spark, namespace, define):
+    assert refresh_reports(spark, namespace, None).status == "no_match"
+    unknown = refresh_reports(spark, f"{namespace}_unknown", "sales")
+    assert (unknown.status, unknown.views) == ("failed", ()) and "_unknown" in json.loads(unknown.error)["Error:"]
+
+    define("vw_sales_a", f"TABLE {namespace}.sales_draft")
+    spark.sql(f"DROP VIEW {namespace}.sales_draft")
+    assert [view.status for view in refresh_reports(spark, namespace, "sales").views] == ["failed", "skipped", "skipped"]
+    assert stored(spark, namespace) == {}

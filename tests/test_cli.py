@@ -6,7 +6,7 @@ import pytest
 
 from martwright.cli import available_jobs, main
 from martwright.sources.tables import read_table
-from tests.support import landing_rows, rows_of
+from tests.support import landing_rows, rows_of, write_landing
 
 small_landing = pytest.mark.parametrize("data_dir", ["sf0.001"], indirect=True)
 
@@ -59,3 +59,16 @@ def test_failed_refresh_sets_the_exit_code(spark, namespace, capsys):
     assert main(["refresh-reports", namespace, "none"]) == 0
     assert main(["refresh-reports", namespace, "broken"]) == 1
     assert capsys.readouterr().out.splitlines() == ["No view matches.", "vw_broken: failed"]
+
+
+def test_capping_stores_every_ambiguous_country(spark, namespace, tmp_path):
+    # Two populations give a country two forecast rows a year.
+    countries = [f"country {number:02}" for number in range(30)]
+    panel = [dict(country=name, report_year=year, hospitals=1, population=year) for name in countries for year in (2021, 2022)]
+    for command in (
+        ["register-landing", write_landing(tmp_path, {"hospital_years": panel}), f"{namespace}_landing"],
+        ["forecast", f"{namespace}_landing", namespace],
+        ["cap-forecast", namespace, "--as-of", "2024-01-01"],
+    ):
+        assert main(command) == 0
+    assert rows_of(read_table(spark, f"{namespace}.hospital_forecast_ambiguous")) == [(name,) for name in countries]
