@@ -44,20 +44,41 @@ def version_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def supersessions(lines: DataFrame, status: DataFrame) -> DataFrame:
+def replacements(lines: DataFrame) -> DataFrame:
+    """Each time that a line's material is gone at its next greater counter, with the ``successor`` named there.
+
+    Materials that are tied on one counter do not replace each other. Of tied successors, the least stands.
+    """
+    held = materialize(
+        lines.where(in_equipment_bom() & F.col("stlkn").isNotNull())
+        .select(*LINE, as_number("stpoz").alias("counter"), F.when(has_material(), F.col("idnrk")).alias("idnrk"))
+        .where("counter IS NOT NULL")
+        .distinct()
+    )
+    versions = held.groupBy(*LINE, "counter").agg(F.min("idnrk").alias("successor"))
+    following = scan_in_order(versions, LINE, ["counter"], carried=F.col("counter")).selectExpr(
+        *LINE, "greatest_before AS counter", "counter AS next_counter", "successor"
+    )
+    steps = lookup(held.dropna(), following.dropna(), [*LINE, "counter"], "inner")
+    staying = held.withColumnRenamed("counter", "next_counter")
+    return steps.join(staying, [*LINE, "next_counter", "idnrk"], "left_anti").select("idnrk", "successor")
+
+
+def supersessions(lines: DataFrame, status: DataFrame, archive: DataFrame) -> DataFrame:
     """For each replaced material that no active line holds any more, what to order instead.
 
-    Its ``successor`` is the material that replaced it the most ``times``, the least in a tie. Successors are followed
-    for as many ``steps`` as it takes to reach a ``current_material``; both are null if none is reached.
+    Its ``successor`` is the material that replaced it the most ``times`` in open and archived BOMs, the least in a
+    tie. Successors are followed for as many ``steps`` as it takes to reach a ``current_material``; both are null
+    if none is reached.
     """
     in_use = materialize(active_versions(lines, status, ["idnrk"]).selectExpr("idnrk AS node").dropna().distinct())
+    usual = F.min_by("successor", F.struct(-F.col("count"), "successor"))
     retired = materialize(
-        version_history(lines)
-        .where(F.col("material_changed") & has_material() & (F.col("previous_idnrk") != ""))
-        .groupBy(F.col("previous_idnrk").alias("node"), "idnrk")
+        replacements(lines.unionByName(archive, allowMissingColumns=True))
+        .groupBy(F.col("idnrk").alias("node"), "successor")
         .count()
         .groupBy("node")
-        .agg(F.min_by("idnrk", F.struct(-F.col("count"), "idnrk")).alias("parent"), F.max("count").alias("times"))
+        .agg(usual.alias("parent"), F.max("count").alias("times"))
         .join(in_use, "node", "left_anti")
     )
     return retired.join(nearest_marked(retired, in_use), "node", "left").selectExpr(

@@ -39,7 +39,8 @@ def bom_line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def material_supersessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order instead of each retired material, following its replacements to one that is still in use."""
-    return history.supersessions(*_lines_and_status(spark, data_dir))
+    archive = Landing.in_folder(spark, data_dir).table("bom_line_archive")
+    return history.supersessions(*_lines_and_status(spark, data_dir), archive)
 
 
 def bom_counter_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,11 @@ def bom_list_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.list_values(Landing.in_folder(spark, data_dir))
 
 
+def bom_value_bridge(spark: SparkSession, data_dir: str, since: date = date(2022, 12, 31)) -> DataFrame:
+    """Each BOM's change in list value since a day, split into prices and added, removed and changed lines."""
+    return value.value_bridge(Landing.in_folder(spark, data_dir), since)
+
+
 def bom_line_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest line at the list price of its valid-from date, beside today's price."""
     return value.prices_as_of(Landing.in_folder(spark, data_dir))

@@ -35,10 +35,15 @@ LEFT JOIN object_texts t ON t.tabname = 'MAKT' AND t.objkey = l.idnrk AND t.spra
 
 _STATE = "SELECT DISTINCT stlnr, stlal, stlkn, stpoz, idnrk, menge"
 
+
+def active_before_sql(day: str) -> str:
+    """The active lines by the rows that were loaded before a day."""
+    lines, status = (f"(FROM {table} WHERE loaded_at < TIMESTAMP '{day}')" for table in ("bom_lines", "bom_status"))
+    return f"{_STATE} FROM ({_latest_lines(lines)}) JOIN ({_live_status(status)}) USING (stlnr, stlkn)"
+
+
 ACTIVE_LINE_CHANGES_SQL = f"""
-WITH old_lines AS (SELECT * FROM bom_lines WHERE loaded_at < TIMESTAMP '2023-06-01'),
-old_status AS (SELECT * FROM bom_status WHERE loaded_at < TIMESTAMP '2023-06-01'),
-old_state AS ({_STATE} FROM ({_latest_lines("old_lines")}) JOIN ({_live_status("old_status")}) USING (stlnr, stlkn)),
+WITH old_state AS ({active_before_sql("2023-06-01")}),
 new_state AS ({_STATE} FROM ({ACTIVE_LINES_SQL}))
 SELECT *, 'kept' AS change FROM (FROM old_state INTERSECT FROM new_state)
 UNION ALL SELECT *, 'removed' FROM (FROM old_state EXCEPT FROM new_state)
@@ -58,11 +63,18 @@ WINDOW in_order AS (PARTITION BY stlnr, stlkn ORDER BY counter, idnrk NULLS LAST
 
 SUPERSESSIONS_SQL = f"""
 WITH RECURSIVE in_use AS (SELECT DISTINCT idnrk FROM ({ACTIVE_LINES_SQL}) WHERE idnrk IS NOT NULL),
-retired AS MATERIALIZED (
-    SELECT v.previous_idnrk AS idnrk, v.idnrk AS successor, count(*) AS times FROM ({VERSION_HISTORY_SQL}) v
-    WHERE v.idnrk NOT IN ('', v.previous_idnrk) AND v.previous_idnrk <> '' AND v.previous_idnrk NOT IN (FROM in_use)
-    GROUP BY v.previous_idnrk, v.idnrk
-    QUALIFY row_number() OVER (PARTITION BY v.previous_idnrk ORDER BY times DESC, successor) = 1
+versions AS (
+    SELECT stlnr, stlkn, {number_sql("stpoz")} AS counter, list(DISTINCT idnrk) FILTER (idnrk <> '') AS held
+    FROM (FROM bom_lines UNION ALL BY NAME FROM bom_line_archive) WHERE stlty = 'E' AND stlkn IS NOT NULL
+    GROUP BY stlnr, stlkn, counter
+), steps AS (
+    SELECT unnest(held) AS idnrk, lead(held) OVER (PARTITION BY stlnr, stlkn ORDER BY counter) AS held_next
+    FROM versions WHERE counter IS NOT NULL
+), retired AS MATERIALIZED (
+    SELECT idnrk, list_min(held_next) AS successor, count(*) AS times FROM steps
+    WHERE NOT list_contains(held_next, idnrk) AND len(held_next) > 0 AND idnrk NOT IN (FROM in_use)
+    GROUP BY idnrk, successor
+    QUALIFY row_number() OVER (PARTITION BY idnrk ORDER BY times DESC, successor) = 1
 ), trails AS (
     SELECT idnrk, successor AS reached, [idnrk] AS passed FROM retired
     UNION ALL
@@ -132,6 +144,37 @@ SELECT stlnr, stlal, count(*) AS line_count, count(value) AS valued_lines,
 FROM valued GROUP BY stlnr, stlal
 """
 
+_ONE_PER_LINE = """
+QUALIFY row_number() OVER (PARTITION BY stlnr, stlal, stlkn ORDER BY idnrk DESC NULLS LAST, menge DESC NULLS LAST) = 1
+"""
+
+VALUE_BRIDGE_SQL = f"""
+WITH old_prices AS (
+    SELECT matnr AS idnrk,
+           (SELECT max(kbetr) FROM price_records a WHERE tabname = 'KONP' AND a.knumh = c.knumh AND kunnr = '') AS price
+    FROM price_records c
+    WHERE tabname = 'A909' AND vkorg = '1100' AND kschl = 'PR00'
+      AND DATE '2022-12-31' BETWEEN {date_sql("datab")} AND {date_sql("datbi")}
+    QUALIFY row_number() OVER (PARTITION BY matnr ORDER BY datab DESC, knumh DESC) = 1
+), old_lines AS (
+    SELECT stlnr, stlal, stlkn, coalesce(menge::DECIMAL(24, 3) * price, 0) AS was,
+           coalesce(menge::DECIMAL(24, 3) * list_price, 0) AS repriced
+    FROM (FROM ({active_before_sql("2023-01-01")}) {_ONE_PER_LINE})
+    LEFT JOIN old_prices USING (idnrk) LEFT JOIN ({MATERIAL_PRICES_SQL}) USING (idnrk)
+), new_lines AS (
+    SELECT stlnr, stlal, stlkn, coalesce(menge::DECIMAL(24, 3) * list_price, 0) AS today
+    FROM (FROM ({ACTIVE_LINES_SQL}) {_ONE_PER_LINE}) LEFT JOIN ({MATERIAL_PRICES_SQL}) USING (idnrk)
+), sums AS (
+    SELECT stlnr, stlal, coalesce(sum(was), 0) AS old_value, coalesce(sum(repriced) - sum(was), 0) AS price_effect,
+           coalesce(sum(today) FILTER (was IS NULL), 0) AS added_value,
+           coalesce(sum(repriced) FILTER (today IS NULL), 0) AS removed_value, coalesce(sum(today), 0) AS new_value
+    FROM old_lines FULL JOIN new_lines USING (stlnr, stlal, stlkn) GROUP BY stlnr, stlal
+)
+SELECT * EXCLUDE (new_value), new_value - old_value - price_effect - added_value + removed_value AS changed_value,
+       new_value
+FROM sums
+"""
+
 PRICE_AS_OF_SQL = f"""
 WITH chosen AS (
     SELECT l.*, c.knumh

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,15 @@ from martwright.functions.parsing import as_date
 from martwright.functions.text import is_blank, is_filled
 from martwright.operators.intervals import period_in_force
 from martwright.operators.joins import lookup
-from martwright.plans.boms.lines import LINE, latest_lines, latest_versions, live_alternatives
-from martwright.plans.materials.prices import greatest_amounts, list_conditions, material_prices, with_period
+from martwright.plans.boms.lines import (
+    ALTERNATIVE_LINE,
+    BOM_TABLES,
+    LINE,
+    latest_lines,
+    latest_versions,
+    live_alternatives,
+)
+from martwright.plans.materials.prices import greatest_amounts, list_conditions, material_prices, prices_on, with_period
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
@@ -23,20 +31,21 @@ def line_value() -> Column:
     return F.col("menge") * F.col("list_price")
 
 
-def list_values(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """Each BOM alternative's lines, how many of them can be valued, and their value in all and in spares.
-
-    A line counts once. Among tied versions, that with the greatest material and then quantity stands for it.
-    """
-    lines = (
+def counted_lines(landing: Landing) -> DataFrame:
+    """Each active line once per alternative. Among tied versions, the greatest material and then quantity stands."""
+    return (
         latest_versions(landing.table("bom_lines"), ["idnrk", "menge", "erskz"])
         .groupBy(*LINE)
         .agg(F.max(F.struct("idnrk", "menge")).alias("version"), F.bool_or(is_filled("erskz")).alias("is_spare"))
         .select(*LINE, "version.*", "is_spare")
         .join(live_alternatives(landing.table("bom_status")), list(LINE))
     )
+
+
+def list_values(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Each BOM alternative's :func:`counted_lines`, how many can be valued, and their value in all and in spares."""
     return (
-        lookup(lines, material_prices(landing, rules), "idnrk")
+        lookup(counted_lines(landing), material_prices(landing, rules), "idnrk")
         .groupBy("stlnr", "stlal")
         .agg(
             F.count("*").alias("line_count"),
@@ -47,6 +56,43 @@ def list_values(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def value_bridge(landing: Landing, since: date, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """How each BOM alternative's list value got from the end of the day ``since`` to today.
+
+    The old value, plus the effect of new prices on the old lines, plus added, less removed and plus changed lines,
+    these three at new prices, is exactly the new value. A line without a quantity or price is worth 0.
+    """
+    new_prices = material_prices(landing, rules)
+    old_prices = prices_on(landing, since, rules).withColumnRenamed("list_price", "old_price")
+    old_lines = counted_lines(landing.loaded_before(since + timedelta(days=1), *BOM_TABLES))
+    both = old_lines.withColumn("is_old", F.lit(True)).union(counted_lines(landing).withColumn("is_old", F.lit(False)))
+
+    def of_side(is_old: bool, value: Column) -> Column:
+        """Null just where the line does not exist on that side."""
+        return F.max(F.when(F.col("is_old") == is_old, F.zeroifnull(value)))
+
+    lines = (
+        lookup(lookup(both, new_prices, "idnrk"), old_prices, "idnrk")
+        .groupBy(*ALTERNATIVE_LINE)
+        .agg(
+            of_side(True, F.col("menge") * F.col("old_price")).alias("old"),
+            of_side(True, line_value()).alias("repriced"),
+            of_side(False, line_value()).alias("new"),
+        )
+    )
+    old, repriced, new = F.col("old"), F.col("repriced"), F.col("new")
+    steps = {
+        "old_value": old,
+        "price_effect": repriced - old,
+        "added_value": F.when(old.isNull(), new),
+        "removed_value": F.when(new.isNull(), repriced),
+        "changed_value": new - repriced,
+        "new_value": new,
+    }
+    sums = (F.zeroifnull(F.sum(step)).cast("decimal(38,5)").alias(name) for name, step in steps.items())
+    return lines.groupBy("stlnr", "stlal").agg(*sums)
+
+
 def prices_as_of(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each latest line with the list price that held on its valid-from date, beside today's."""
     lines = materialize(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.plans.boms.lines import BOM_TABLES
 from martwright.plans.equipment.lineage import equipment_closure, inherited_addresses
 from martwright.plans.equipment.master import equipment_master
 from martwright.plans.equipment.structure import structure_from_landing
-from martwright.plans.mart import analysis, items, publish
+from martwright.plans.mart import analysis, items, publish, star
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing, register_landing
 from martwright.sources.scratch import fresh_namespace
@@ -30,6 +33,15 @@ def spare_parts_mart_publish(spark: SparkSession, data_dir: str, rules: MartRule
     return publish.mart_inventory(spark, analytics, access)
 
 
+def spare_parts_star_load(spark: SparkSession, data_dir: str, new_from: date = date(2023, 1, 1)) -> DataFrame:
+    """Load the star schema with the BOMs as they stood before a day, reload it with all, and read it back."""
+    landing, namespace = Landing.in_folder(spark, data_dir), fresh_namespace(spark, "star")
+    structure = structure_from_landing(landing)
+    for load in (landing.loaded_before(new_from, *BOM_TABLES), landing):
+        star.load_star(load, structure, namespace)
+    return star.read_star(spark, namespace)
+
+
 def bom_headers_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance BOMs of the equipment that lies in spare-part trees."""
     landing = Landing.in_folder(spark, data_dir)

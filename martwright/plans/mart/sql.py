@@ -24,6 +24,33 @@ LEFT JOIN material_records v
 LEFT JOIN material_records m ON m.tabname = 'MARA' AND m.matnr = i.idnrk
 """
 
+STAR_SQL = f"""
+WITH items AS MATERIALIZED ({BOM_ITEMS_SQL}),
+facts AS MATERIALIZED (
+    FROM (
+        SELECT 1 AS load, equnr, stlnr, stlkn, idnrk, menge
+        FROM ({HEADERS_IN_SCOPE_SQL}) JOIN ({boms.active_before_sql("2023-01-01")}) USING (stlnr)
+        UNION ALL SELECT 2, equnr, stlnr, stlkn, idnrk, menge FROM items
+    )
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY load, equnr, stlnr, stlkn ORDER BY idnrk DESC NULLS LAST, menge DESC NULLS LAST
+    )
+), equipment_keys AS (
+    SELECT equnr, row_number() OVER (ORDER BY min(load), equnr) AS equipment_key FROM facts GROUP BY equnr
+), materials AS (
+    SELECT idnrk, row_number() OVER (ORDER BY first_load, idnrk) AS material_key, material_text, list_price
+    FROM (SELECT idnrk, min(load) AS first_load FROM facts WHERE idnrk <> '' GROUP BY idnrk)
+    LEFT JOIN (SELECT idnrk, max(material_text) AS material_text, max(kbetr) AS list_price FROM items GROUP BY idnrk)
+    USING (idnrk)
+)
+SELECT equipment_key, equnr, label, stlnr, stlkn, coalesce(material_key, 0) AS material_key, m.idnrk, material_text,
+       list_price, menge
+FROM facts f JOIN equipment_keys USING (equnr)
+JOIN (SELECT equnr, max(label) AS label FROM ({MASTER_SQL}) GROUP BY equnr) USING (equnr)
+LEFT JOIN materials m ON m.idnrk = f.idnrk
+WHERE load = 2
+"""
+
 MART_INVENTORY_SQL = f"""
 SELECT 'class_codes' AS object_name, 'analytics' AS layer, 2::BIGINT AS row_count, 2::BIGINT AS distinct_keys
 UNION ALL SELECT 'v_class_codes', 'access', 2, 2

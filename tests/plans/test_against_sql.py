@@ -85,6 +85,8 @@ STATEMENTS = {
     mart.site_spare_demand: mart_sql.SITE_DEMAND_SQL,
     audits.landing_key_audit: audits_sql.KEY_AUDIT_SQL,
     audits.landing_reference_audit: audits_sql.DANGLING_IDS_SQL,
+    boms.bom_value_bridge: boms_sql.VALUE_BRIDGE_SQL,
+    mart.spare_parts_star_load: mart_sql.STAR_SQL,
     audits.english_text_gaps: audits_sql.TEXT_GAPS_SQL,
 }
 
