@@ -7,6 +7,7 @@ vectors of the paragraphs that came and went.
 
 A paragraph is a line that is not blank, without the white space around it. The vectors hold signed bytes, so a
 sum seldom wraps and also serves as a random projection from which the overlap of two documents is estimated.
+Only the hashing needs Python; fingerprints are added and compared by Spark itself.
 """
 
 from __future__ import annotations
@@ -19,44 +20,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import as_bytes
+from martwright.llm.arrays import let
+from martwright.llm.words import as_bytes, list_array
 
 LANES = 256
 
-_LANE = np.dtype("<i2")
+_MODULUS = 2**16
 _PARAGRAPHS_AT_ONCE = 4096
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add ``fingerprint``: 512 bytes, all of them zero for a null, empty or blank text."""
+    """Add ``fingerprint``: an array of 256 small integers, all zero for a null, empty or blank text."""
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 
 def fingerprint(text: Column) -> Column:
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<smallint>")
     def of_each(texts: pa.Array) -> pa.Array:
-        return pa.array([_vector_sum(_paragraphs(text)).tobytes() for text in as_bytes(texts)], pa.binary())
+        return list_array([_vector_sum(_paragraphs(text)) for text in as_bytes(texts)], np.int16)
 
     return of_each(text)
 
 
+def combine(left: Column, right: Column) -> Column:
+    """The fingerprint of the paragraphs of two texts together."""
+    half = _MODULUS // 2
+    return F.zip_with(left, right, lambda one, other: (F.pmod(one + half + other, _MODULUS) - half).cast("smallint"))
+
+
 def revise(known: Column, removed: Column, inserted: Column) -> Column:
     """A fingerprint after the paragraphs of the text ``removed`` gave way to those of ``inserted``.
 
-    The rest of the document is not needed, and paragraphs that are in both texts are not even hashed. A null
-    fingerprint is that of the empty text.
+    The rest of the document is not needed, and paragraphs that are in both texts are not even hashed.
     """
 
-    def revised(start: bytes, old: bytes, new: bytes) -> bytes:
+    def difference(old: bytes, new: bytes) -> np.ndarray:
         went, came = Counter(_paragraphs(old)), Counter(_paragraphs(new))
-        change = _vector_sum([*(came - went).elements()]) - _vector_sum([*(went - came).elements()])
-        return (_lanes(start) + change).tobytes()
+        return _vector_sum([*(came - went).elements()]) - _vector_sum([*(went - came).elements()])
 
-    @F.arrow_udf("binary")
-    def of_each(starts: pa.Array, olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array(map(revised, as_bytes(starts), as_bytes(olds), as_bytes(news)), pa.binary())
+    @F.arrow_udf("array<smallint>")
+    def change(olds: pa.Array, news: pa.Array) -> pa.Array:
+        return list_array([*map(difference, as_bytes(olds), as_bytes(news))], np.int16)
 
-    return of_each(known, removed, inserted)
+    return combine(known, change(removed, inserted))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -66,19 +72,22 @@ def likeness(left: Column, right: Column) -> Column:
     over 256 times makes the lanes wrap, which blurs the estimate but leaves equality as it is.
     """
 
-    def cosine(first: bytes, second: bytes) -> float:
-        one, other = _lanes(first), _lanes(second)
-        if np.array_equal(one, other):
-            return 1.0
-        # A signed byte is -0.5 on average, which would make all long documents look alike.
-        one, other = one - one.sum() / LANES, other - other.sum() / LANES
-        return min(1.0, max(0.0, one @ other / (np.sqrt((one @ one) * (other @ other)) or 1.0)))
+    def total(lanes: Column) -> Column:
+        return F.aggregate(lanes, F.lit(0.0), lambda so_far, lane: so_far + lane)
+
+    def moments(lanes: Column) -> Column:
+        squares = F.aggregate(lanes, F.lit(0.0), lambda so_far, lane: so_far + lane.cast("int") * lane)
+        return F.struct(lanes.alias("lanes"), total(lanes).alias("sum"), squares.alias("squares"))
 
-    @F.arrow_udf("double")
-    def of_each(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(cosine, as_bytes(firsts), as_bytes(seconds)), pa.float64())
+    def correlation(pair: Column) -> Column:
+        # A signed byte is -0.5 on average, which without centring would make all long documents look alike.
+        one, other = pair[0], pair[1]
+        products = total(F.zip_with(one["lanes"], other["lanes"], lambda a, b: a.cast("int") * b))
+        first, second = (side["squares"] - side["sum"] * side["sum"] / LANES for side in (one, other))
+        estimate = F.try_divide(products - one["sum"] * other["sum"] / LANES, F.sqrt(first * second))
+        return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
 
-    return of_each(left, right)
+    return let(F.transform(F.array(left, right), moments), correlation)
 
 
 def _paragraphs(text: bytes) -> list[bytes]:
@@ -86,12 +95,8 @@ def _paragraphs(text: bytes) -> list[bytes]:
 
 
 def _vector_sum(paragraphs: list[bytes]) -> np.ndarray:
-    total = np.zeros(LANES, _LANE)
+    total = np.zeros(LANES, np.int16)
     for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
         vectors = (hashlib.shake_128(text).digest(LANES) for text in paragraphs[first : first + _PARAGRAPHS_AT_ONCE])
-        total += np.frombuffer(b"".join(vectors), np.int8).reshape(-1, LANES).sum(axis=0, dtype=_LANE)
+        total += np.frombuffer(b"".join(vectors), np.int8).reshape(-1, LANES).sum(axis=0, dtype=np.int16)
     return total
-
-
-def _lanes(stored: bytes) -> np.ndarray:
-    return np.frombuffer(stored, _LANE) if stored else np.zeros(LANES, _LANE)

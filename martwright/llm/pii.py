@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import let, running_totals
 from martwright.llm.corpus import pack, unpack
 from martwright.llm.feistel import permute, quotient
+from martwright.session import runs_on_one_machine
 
 # Maps a rank, the number of ranks and a text that tells unrelated uses apart to the new rank.
 Cipher = Callable[[Column, Column, Column], Column]
@@ -181,7 +182,7 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def session_key(spark: SparkSession) -> str:
     """The key in the session's settings. Only a local session may fall back to a public one, for trying things out."""
     key = spark.conf.get(KEY_SETTING, None)
-    if key is None and not spark.sparkContext.master.startswith("local"):
+    if key is None and not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {KEY_SETTING} to a secret key.")
     return key or "not a secret"
 

@@ -14,7 +14,7 @@ def test_equal_just_when_the_paragraphs_are_whatever_their_order(spark):
     texts = ["a b\nc\nc", "c\n\n a b \r\nc\n", "a b\nc", "b a\nc\nc", "a b c c"]
     found = [row[1] for row in rows_of(add_fingerprints(documents(spark, numbered(texts))), "doc_id", "fingerprint")]
     assert found[0] == found[1]
-    assert len(set(found)) == 4
+    assert len(set(map(tuple, found))) == 4
 
 
 def test_insertions_and_deletions_need_only_the_changed_paragraphs(spark):
@@ -40,5 +40,5 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
 def test_odd_rows(spark, rows):
     found = add_fingerprints(with_clashing_columns(documents(spark, rows))).collect()
     assert len(found) == len(rows)
-    assert all((row.fingerprint == bytes(2 * LANES)) == (not (row.text or "").strip()) for row in found)
+    assert all((row.fingerprint == [0] * LANES) == (not (row.text or "").strip()) for row in found)
     assert_clashes_survive(found)
