@@ -75,7 +75,7 @@ def _targets(totals: DataFrame, schedules: DataFrame, share: float, max_epochs:
 
     Each target is the source's weight times one common level, or its ceiling if that is less. Sources reach
     their ceilings in the order of ceiling per weight. Supposing that just the sources before a given one have
-    done so gives a level, and the true level is the highest of these.
+    done so gives a level, and the true level is the highest of these. The windows hold one row per source.
     """
     valid = (F.count("*") == 1) & F.forall(F.first("schedule"), lambda weight: weight >= 0)
     checked = F.when(valid, F.first("schedule")).otherwise(F.raise_error("A source needs one schedule of weights >= 0."))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.llm.feistel import quotient
 from martwright.sources.scratch import stash
 
 ROWS_PER_BUCKET = 100_000
@@ -29,10 +30,20 @@ def line_up(rows: DataFrame, groups: Sequence[str]) -> Lineup:
     interchangeable. Tickets deal each group into buckets. A row's offset is the total of the buckets before its
     own plus that of the rows before it in its bucket, so the rows are shuffled once and evenly.
     """
-    buckets = max(LEAST_BUCKETS, rows.count() // ROWS_PER_BUCKET)
-    dealt = rows.withColumn("bucket", F.pmod("ticket", F.lit(buckets)))
     cell = [*groups, "bucket"]
-    filled = stash(dealt.groupBy(*cell).agg(F.sum("size").alias("filled")))
+
+    def tally(dealt: DataFrame) -> DataFrame:
+        return stash(dealt.groupBy(*cell).agg(F.sum("size").alias("filled"), F.count("*").alias("rows")))
+
+    number = F.pmod("ticket", F.lit(max(LEAST_BUCKETS, rows.count() // ROWS_PER_BUCKET)))
+    dealt = rows.withColumn("bucket", F.array(number))
+    filled = tally(dealt)
+    crowded = filled.where(F.col("rows") > 4 * ROWS_PER_BUCKET).agg(F.collect_set(F.col("bucket")[0])).first()[0]
+    if crowded:
+        # Only a mass of repeats of one row can crowd a bucket. Where they lie parts them, and storing fixes that.
+        part = F.array(number, "ticket", quotient(F.monotonically_increasing_id(), ROWS_PER_BUCKET))
+        dealt = stash(rows.withColumn("bucket", F.when(number.isin(crowded), part).otherwise(F.array(number))))
+        filled = tally(dealt)
 
     buckets_so_far = Window.partitionBy(*groups).orderBy("bucket")
     starts = filled.select(*cell, (F.sum("filled").over(buckets_so_far) - F.col("filled")).alias("start"))

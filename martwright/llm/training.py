@@ -18,9 +18,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Null ids and labels are left out, and an id with several labels gets the highest. ``ticket`` is a hash by
     which to order the rows, and to keep within the bound should the ids be repeated in ``docs``.
     """
+    usable = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    # Thinning to about twice the bound first keeps the task that picks the lowest hashes small.
+    share = min(1.0, 2 * max_examples / max(1, usable.agg(F.approx_count_distinct("doc_id")).first()[0]))
     chosen = (
-        labels.select("doc_id", F.col(label).alias("label"))
-        .dropna()
+        usable.where(F.xxhash64("doc_id") <= (2 * share - 1) * 2.0**63)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"))

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import queries
+from martwright.llm import offsets, queries
 from martwright.llm.feistel import permute
 from martwright.llm.offsets import line_up
 from martwright.llm.sharding import assign_shards, shuffled_place, write_shards
@@ -62,3 +62,14 @@ def test_a_group_with_half_the_rows_is_lined_up_by_many_tasks(spark):
         lined_up = line_up(rows, ["group"]).rows
         assert busiest_share(lined_up) < 0.1
     assert rows_of(lined_up.where("group = 0"), "offset") == [(offset,) for offset in range(0, 100_000, 2)]
+
+
+def test_a_mass_of_repeats_of_one_row_is_split_without_moving_the_other_rows(spark, monkeypatch):
+    ticket = F.xxhash64(F.when(F.col("id") % 3 > 0, F.col("id"))).alias("ticket")
+    rows = spark.range(30_000).select(ticket, F.lit(1).alias("size"))
+    unsplit = rows_of(line_up(rows, []).rows)
+    monkeypatch.setattr(offsets, "ROWS_PER_BUCKET", 100)
+    with settings(spark, MINIATURE_CLUSTER):
+        split = line_up(rows, []).rows
+        assert busiest_share(split) < 0.1
+    assert rows_of(split) == unsplit
