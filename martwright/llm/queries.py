@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.llm.boosting import Forest
 from martwright.llm.corpus import WORD, read_corpus, whole_text
 from martwright.llm.decontamination import find_leaks
+from martwright.llm.fingerprints import add_fingerprints
 from martwright.llm.mixing import plan_mix, schedules_in_turn
 from martwright.llm.near_duplicates import find_near_duplicates
 from martwright.llm.pii import pseudonymise, session_key
@@ -55,6 +56,11 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for the same paragraphs in any order."""
+    return add_fingerprints(read_corpus(spark, folder)).select("doc_id", "fingerprint")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the base rules find."""
 

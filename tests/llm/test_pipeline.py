@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from martwright.llm import queries
+from martwright.llm.__main__ import main
 from martwright.llm.corpus import read_corpus
 from martwright.sources.scratch import stash
 from tests.llm.corpora import ODD_ROWS, sample_rows, sentence, write_corpus
@@ -42,3 +43,8 @@ def test_odd_and_empty_corpora_run_through(spark, tmp_path, rows, expected):
 def test_jobs_that_need_no_python_use_none(spark, data_root, capsys, job):
     plan = plan_of(job(spark, str(data_root / "sf0.001")), capsys)
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+
+
+def test_command_line_stores_a_jobs_result(spark, tmp_path):
+    main(["fingerprints", write_corpus(tmp_path, ODD_ROWS), str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(ODD_ROWS)
