@@ -45,7 +45,7 @@ def fit_toxicity(
     grade: str = "toxic",
     max_examples: int = 30_000,
     max_terms: int = 2048,
-    lasso: float = 0.3,
+    lasso: float = 0.1,
 ) -> ToxicityModel:
     """Learn the column ``grade`` of ``labels`` from at most ``max_examples`` labelled documents.
 
