@@ -153,6 +153,6 @@ def _similarity() -> Column:
     def total(weights: Column) -> Column:
         return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + F.zeroifnull(weight))
 
-    present = let(F.array_distinct("found"), lambda found: F.map_from_arrays(found, F.array_repeat(F.lit(1), F.size(found))))
+    present = F.map_from_entries(F.transform(F.array_distinct("found"), lambda shingle: F.struct(shingle, F.lit(1))))
     shared = F.map_zip_with(F.map_from_entries("shingles"), present, lambda _, weight, there: weight * there)
     return F.round(total(F.map_values(shared)) / total(F.col("shingles.weight")), 12)

@@ -78,7 +78,8 @@ def _targets(totals: DataFrame, schedules: DataFrame, share: float, max_epochs:
     done so gives a level, and the true level is the highest of these. The windows hold one row per source.
     """
     valid = (F.count("*") == 1) & F.forall(F.first("schedule"), lambda weight: weight >= 0)
-    checked = F.when(valid, F.first("schedule")).otherwise(F.raise_error("A source needs one schedule of weights >= 0."))
+    refusal = F.raise_error("A source needs one schedule, and no weight in it may be negative.")
+    checked = F.when(valid, F.first("schedule")).otherwise(refusal)
     given = schedules.groupBy(_origin().alias("origin")).agg(checked.cast("array<double>").alias("schedule"))
     level_schedule = F.array_repeat(F.coalesce(F.get("schedule", 0), F.lit(0.0)), 2)
     sources = (

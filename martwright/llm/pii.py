@@ -147,19 +147,19 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     if not key:
         raise ValueError("The key must not be empty.")
     cipher = _keyed_cipher(key)
-    anything = rf"(?<![\p{{L}}\d])(?:{'|'.join(format.pattern for format in formats)})(?![\p{{L}}\d])"
+    anything = rf"(?<![\p{{L}}\d])(?:{'|'.join(each.pattern for each in formats)})(?![\p{{L}}\d])"
     text = F.col("text")
 
     def judge(value: Column) -> Column:
-        verdict = F
-        for format in formats:
-            outcome = F.struct(F.lit(format.kind).alias("kind"), format.pseudonym(value, cipher).alias("new"))
-            verdict = verdict.when(value.rlike(f"^(?:{format.pattern})$"), outcome)
-        return verdict
+        def as_one_of(each: Format) -> Column:
+            verdict = F.struct(F.lit(each.kind).alias("kind"), each.pseudonym(value, cipher).alias("new"))
+            return F.when(value.rlike(f"^(?:{each.pattern})$"), verdict)
+
+        return F.coalesce(*map(as_one_of, formats))
 
     def span(verdict: Column, end: Column) -> Column:
-        start = end - F.length(verdict["new"])
-        return F.when(start.isNotNull(), F.struct(verdict["kind"].alias("kind"), start.alias("start"), end.alias("end")))
+        kind, start = verdict["kind"], end - F.length(verdict["new"])
+        return F.when(start.isNotNull(), F.struct(kind.alias("kind"), start.alias("start"), end.alias("end")))
 
     def rewrite(found: Column) -> Column:
         gaps, values, verdicts = found["gaps"], found["values"], found["verdicts"]

@@ -29,8 +29,10 @@ def fingerprint_of(words: Column) -> Column:
     def add_votes(tallies: Column, word: Column) -> Column:
         return F.array(*(tallies[tally] + _votes(F.xxhash64(word), tally) for tally in _TALLIES))
 
-    nothing = F.array_repeat(F.lit(0).cast("bigint"), len(_TALLIES))
-    return F.aggregate(words, nothing, add_votes, lambda done: _majority([done[t] for t in _TALLIES], F.size(words)))
+    def decide(tallies: Column) -> Column:
+        return _majority([tallies[tally] for tally in _TALLIES], F.size(words))
+
+    return F.aggregate(words, _no_votes(), add_votes, decide)
 
 
 def window_fingerprints(texts: DataFrame, key: str, words: Column, sizes: Sequence[int], stride: int) -> DataFrame:
@@ -50,14 +52,14 @@ def window_fingerprints(texts: DataFrame, key: str, words: Column, sizes: Sequen
     in_order = Window.partitionBy(key, "segment").orderBy("step")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     votes = (reduce(operator.add, (_votes(F.col(f"hash_{place}"), t) for place in range(stride))) for t in _TALLIES)
-    running = steps.select(key, "segment", "step", F.array(*(F.sum(vote).over(so_far) for vote in votes)).alias("after"))
+    after = F.array(*(F.sum(vote).over(so_far) for vote in votes))
+    running = steps.select(key, "segment", "step", after.alias("after"))
 
-    nothing = F.array_repeat(F.lit(0).cast("bigint"), len(_TALLIES))
-    openings = (
-        F.struct(F.lit(size).alias("size"), F.nvl(F.lag("after", size // stride).over(in_order), nothing).alias("before"))
-        for size in sizes
-    )
-    opened = running.withColumn("openings", F.array(*openings))
+    def opening(size: int) -> Column:
+        before = F.coalesce(F.lag("after", size // stride).over(in_order), _no_votes())
+        return F.struct(F.lit(size).alias("size"), before.alias("before"))
+
+    opened = running.withColumn("openings", F.array(*map(opening, sizes)))
     windows = opened.select(key, "segment", "step", "after", F.inline_outer("openings"))
     start = (F.col("step") + 1) * stride - F.col("size")
     tallies = [F.get("after", tally) - F.get("before", tally) for tally in _TALLIES]
@@ -81,6 +83,10 @@ def block_keys(fingerprint: Column, size: Column, radius: int) -> Column:
     return F.array(*keys)
 
 
+def _no_votes() -> Column:
+    return F.array_repeat(F.lit(0).cast("bigint"), len(_TALLIES))
+
+
 def _votes(word_hash: Column, tally: int) -> Column:
     return F.shiftright(word_hash, tally).bitwiseAND(_LOWEST_BITS)
 

@@ -23,7 +23,8 @@ from tests.llm.corpora import (
 )
 from tests.support import frame, rows_of
 
-ODD_LABELS = [(900, 0, 0), (901, 0, 1), (903, None, None), (907, 1, 1), (907, 0, 0), (908, 1, 0), (None, 1, 1), (5, 1, 0)]
+ODD_LABELS = [(900, 0, 0), (901, 0, 1), (903, None, None), (907, 1, 1), (907, 0, 0), (908, 1, 0)]
+ODD_LABELS += [(None, 1, 1), (5, 1, 0)]
 
 
 def sample_labels(data_root, scale):

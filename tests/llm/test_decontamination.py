@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from martwright.llm import decontamination, queries
-from martwright.llm.decontamination import LeakRule, drop_leaks, find_leaks
+from martwright.llm.decontamination import drop_leaks, find_leaks
 from martwright.llm.simhash import BITS, block_keys, fingerprint_of, window_fingerprints
 from tests.llm.corpora import (
     BENCHMARK,
@@ -20,14 +20,15 @@ from tests.llm.corpora import (
 from tests.support import frame, rows_of
 
 
-def leaks_by_id(spark, texts, items, rule=LeakRule()):
-    return dict(rows_of(find_leaks(documents(spark, numbered(texts)), frame(spark, BENCHMARK, items), rule), "doc_id", "leaks"))
+def leaks_by_id(spark, texts, items):
+    found = find_leaks(documents(spark, numbered(texts)), frame(spark, BENCHMARK, items))
+    return dict(rows_of(found, "doc_id", "leaks"))
 
 
 def test_quotes_of_any_length_are_found_wherever_they_stand(spark):
     lengths = [7, 10, 11, 14, 15, 26, 27, 59, 150]
     cases = [(length, start) for length in lengths for start in (0, 1, 2, 3, 50)] + [(59, 16_350), (7, 40_001)]
-    texts = [f"{sentence(-1, start)} {sentence(length + 100, length)} {sentence(-2, start % 2)}" for length, start in cases]
+    texts = [f"{sentence(-1, at)} {sentence(length + 100, length)} {sentence(-2, at % 2)}" for length, at in cases]
     found = leaks_by_id(spark, texts, [(length, sentence(length + 100, length)) for length in lengths])
     assert found == {number: [(length, 1.0, start)] for number, (length, start) in enumerate(cases)}
 

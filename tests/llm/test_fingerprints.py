@@ -30,7 +30,7 @@ def test_insertions_and_deletions_need_only_the_changed_paragraphs(spark):
 
 
 def test_likeness_estimates_the_shared_paragraphs(spark):
-    pairs = [(shared / 4000, lines(range(4000)), lines(range(4000 - shared, 8000 - shared))) for shared in (0, 1000, 3600)]
+    pairs = [(n / 4000, lines(range(4000)), lines(range(4000 - n, 8000 - n))) for n in (0, 1000, 3600)]
     rows = frame(spark, "share double, a string, b string", [*pairs, (1.0, "", None), (1.0, "x", "x"), (0.0, "", "x")])
     for share, estimate in rows.select("share", likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect():
         assert estimate == pytest.approx(share, abs=0.15 * (share < 1))

@@ -17,7 +17,10 @@ VALID = {
     "date": ["2024-02-29", "02/29/2024", "29.02.2024"],
     "email": ["Ann.Example+7@example.org", "ann.example+7@example.org", "zoé.12@mail3.example.com"],
 }
-INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 256.0.2.17 1.2.3.4.5 01.2.3.4 2023-02-29 1850-01-01 x4111111111111111"
+INVALID = (
+    "4111111111111112 x4111111111111111 DE88370400440532013000 666-45-6789 "
+    "256.0.2.17 1.2.3.4.5 01.2.3.4 2023-02-29 1850-01-01"
+)
 
 
 def passes_luhn(value):
@@ -37,7 +40,7 @@ def pseudonyms(spark, values, key="test key"):
 def test_pseudonyms_are_valid_values_of_the_same_shape(spark):
     new = pseudonyms(spark, [value for values in VALID.values() for value in values])
     assert all(value != other and shape(value) == shape(other) for value, other in new.items())
-    cards, ibans, ssns, phones, addresses, dates, emails = ([new[value] for value in values] for values in VALID.values())
+    cards, ibans, ssns, phones, addresses, dates, emails = ([*map(new.get, values)] for values in VALID.values())
     assert all(map(passes_luhn, cards)) and cards[0] == cards[1].replace(" ", "")
     for iban in (iban.replace(" ", "") for iban in ibans):
         assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1

@@ -60,7 +60,8 @@ def test_a_full_index_serves_new_rules_and_decides_what_is_scanned(spark):
     docs, rules = documents(spark, numbered(["a Ticket-42", "nothing 7"])), [Rule("t", r"Ticket-\d+"), Rule("n", r"\d")]
     postings = trigram_postings(docs)
     assert rows_of(find_secrets(docs, rules, postings), "secrets.kind") == [(["n"],), (["t", "n", "n"],)]
-    assert rows_of(find_secrets(docs, rules, postings.where("trigram != 'ket'")), "secrets.kind") == [(["n"],), (["n", "n"],)]
+    incomplete = postings.where("trigram != 'ket'")
+    assert rows_of(find_secrets(docs, rules, incomplete), "secrets.kind") == [(["n"],), (["n", "n"],)]
 
 
 def test_job_digests_the_base_spans_of_the_sample(spark, data_root):
