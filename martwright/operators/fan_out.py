@@ -32,7 +32,8 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
         return lookup(rows, partners, keys, how)
 
     # Row numbers, unlike hashes, also part repeated rows. Storing them fixes them for retried tasks.
-    rows, partners = (materialize(side.withColumn("_row", F.monotonically_increasing_id())) for side in (rows, partners))
+    number = F.monotonically_increasing_id()
+    rows, partners = (materialize(side.withColumn("_row", number)) for side in (rows, partners))
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(crowded, list(keys)))
 
     def slices(size: str) -> Column:

@@ -63,9 +63,10 @@ def material_prices(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataF
 
 def prices_on(landing: Landing, day: date, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Like :func:`material_prices` for a given day, from the latest-starting condition whose period holds it."""
-    holding = with_period(list_conditions(landing, rules)).where(F.lit(day).between(F.col("first_day"), F.col("last_day")))
-    chosen = winning_rows(holding, ["matnr"], ["first_day", "knumh"])
-    return lookup(chosen, greatest_amounts(landing), "knumh", "inner").selectExpr("matnr AS idnrk", "kbetr AS list_price")
+    holds = F.lit(day).between(F.col("first_day"), F.col("last_day"))
+    chosen = winning_rows(with_period(list_conditions(landing, rules)).where(holds), ["matnr"], ["first_day", "knumh"])
+    priced = lookup(chosen, greatest_amounts(landing), "knumh", "inner")
+    return priced.selectExpr("matnr AS idnrk", "kbetr AS list_price")
 
 
 def plant_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:

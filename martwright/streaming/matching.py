@@ -86,4 +86,5 @@ def _timed(feed: DataFrame, is_line: bool, *columns: str) -> DataFrame:
     """The feed's equipment rows with ``loaded_at`` in microseconds, the same whatever the session's time zone."""
     seconds = (F.col("loaded_at") - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)")
     rows = feed.where(in_equipment_bom() & all_present([*LINE, "loaded_at"]))
-    return rows.select(*LINE, F.lit(is_line).alias("is_line"), (seconds * 10**6).cast("bigint").alias("micros"), *columns)
+    micros = (seconds * 10**6).cast("bigint")
+    return rows.select(*LINE, F.lit(is_line).alias("is_line"), micros.alias("micros"), *columns)

@@ -1,6 +1,7 @@
 """The walks against plain depth-first and breadth-first searches."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -86,7 +87,7 @@ def pass_sizes(monkeypatch):
 
 
 def test_stacked_forks_below_no_root_do_not_multiply(spark, pass_sizes):
-    layers = [(f"{level}-{node}", f"{level - 1}-{up}", "") for level in range(8) for node in range(8) for up in range(8)]
+    layers = [(f"{level}-{node}", f"{level - 1}-{up}", "") for level, node, up in product(range(8), repeat=3)]
     assert rows_of(root_chains(frame(spark, NODES, [*layers, ("root", None, "")])), "node") == [("root",)]
     assert max(pass_sizes) <= len(layers) + 1
 

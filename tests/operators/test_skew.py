@@ -68,7 +68,8 @@ def test_scan_splits_a_crowded_key(lopsided):
 def test_copies_come_back_whole_and_spread_out(spark):
     copies = spark.range(ROWS).selectExpr("if(id < 100001, -1, id % 7000) AS key", "'same' AS note")
     joined = lookup_all(spark.range(-2, 7000).toDF("key"), [copies], "key")
-    assert rows_of(joined.groupBy("key", "note").count()) == [(-2, None, 1), *rows_of(copies.groupBy("key", "note").count())]
+    expected = [(-2, None, 1), *rows_of(copies.groupBy("key", "note").count())]
+    assert rows_of(joined.groupBy("key", "note").count()) == expected
     assert busiest_share(joined) < 0.1
 
 

@@ -51,8 +51,8 @@ def with_more(samples, table, rows):
 
 def test_items_of_a_bom_on_a_thousand_equipment_come_from_many_tasks(spark, landing_folders):
     samples = Landing.in_folder(spark, landing_folders["sf0.1"])
-    sizes = samples.table("bom_lines").where("stlty = 'E'").groupBy("stlnr").agg(F.count_distinct("stlkn").alias("n"))
-    bom = sizes.where("n >= 350").orderBy("n", "stlnr").first().stlnr
+    sizes = samples.table("bom_lines").where("stlty = 'E'").groupBy("stlnr").count()
+    bom = sizes.where("count >= 350").orderBy("count", "stlnr").first().stlnr
     users = spark.range(1000).selectExpr("concat('new', id) AS equnr", f"'{bom}' AS stlnr", "'4' AS stlan")
     items = bom_items(with_more(samples, "bom_links", users), structure=users)
     assert items.count() > 200_000

@@ -74,5 +74,6 @@ def test_no_prefix_matches_nothing_and_errors_before_any_reload_are_returned(spa
 
     define("vw_sales_a", f"TABLE {namespace}.sales_draft")
     spark.sql(f"DROP VIEW {namespace}.sales_draft")
-    assert [view.status for view in refresh_reports(spark, namespace, "sales").views] == ["failed", "skipped", "skipped"]
+    broken = refresh_reports(spark, namespace, "sales")
+    assert [view.status for view in broken.views] == ["failed", "skipped", "skipped"]
     assert stored(spark, namespace) == {}

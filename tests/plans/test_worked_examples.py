@@ -92,7 +92,8 @@ def test_restatements_count_the_days_until_the_present_value_took_effect(run):
 
 
 def test_key_audit(run):
-    lines = [{}, dict(loaded_at=NEXT_YEAR), dict(stlkn="2"), dict(stlkn="2", idnrk=None), dict(stlkn=""), dict(stpoz=None)]
+    lines = [{}, dict(loaded_at=NEXT_YEAR), dict(stlkn="2"), dict(stlkn="2", idnrk=None)]
+    lines += [dict(stlkn=""), dict(stpoz=None)]
     found = run(audits.landing_key_audit, bom_lines=lines)
     assert len(found) == 16
     assert [row for row in found if any(row[1:])] == [("STPO", 6, 1, 3, 2, 1)]
@@ -120,7 +121,10 @@ def test_text_gaps(run):
 
 def test_margins(run):
     costs = [("A", "S", 4, 99), ("A", "S", 5, 99), ("B", "V", 1, 20), ("C", "S", 0, 3), ("D", "S", 1, 1)]
-    valuations = [dict(tabname="MBEW", matnr=m, bwkey="1100", bwtar="", vprsv=c, stprs=s, verpr=v) for m, c, s, v in costs]
+    valuations = [
+        dict(tabname="MBEW", matnr=matnr, bwkey="1100", bwtar="", vprsv=control, stprs=standard, verpr=moving)
+        for matnr, control, standard, moving in costs
+    ]
     prices = price("A", 10) + price("B", 10) + price("C", 10)
     assert run(materials.material_margins, material_records=valuations, price_records=prices) == [
         ("A", "1100", 5, 10, 5, 2.0, "ok"),
@@ -131,7 +135,8 @@ def test_margins(run):
 
 
 def test_validity_conflicts(run):
-    periods = [("0101", "0131"), ("0110", "0112"), ("0201", "0210"), ("0215", "0220"), ("0230", "0301"), ("0402", "0401")]
+    periods = [("0101", "0131"), ("0110", "0112"), ("0201", "0210"), ("0215", "0220")]
+    periods += [("0230", "0301"), ("0402", "0401")]
     prices = [row for first, last in periods for row in price("M", 1, f"2022{first}", f"2022{last}")]
     assert [(row[4], *row[6:]) for row in run(materials.price_validity_conflicts, price_records=prices)] == [
         ("20220110", "overlap", 3),
@@ -177,7 +182,8 @@ def test_line_exclusions(run):
 
 
 def test_subtree_rollup_counts_a_shared_bom_for_each_user(run):
-    tables = dict(bom_links=[dict(equnr="2"), dict(equnr="3"), dict(equnr="1", stlan="5")], price_records=price("M", 10))
+    links = [dict(equnr="2"), dict(equnr="3"), dict(equnr="1", stlan="5")]
+    tables = dict(bom_links=links, price_records=price("M", 10))
     lines = live(dict(menge=2), dict(stlkn="2", idnrk="unpriced"))
     assert run(mart.equipment_subtree_rollup, **tree(e2="1", e3="2"), **lines, **tables) == [
         ("1", 0, 0, 3, 2, 4, 40),
@@ -193,8 +199,8 @@ def test_site_demand_places_equipment_at_its_inherited_address(run):
         dict(tabname="AUSP", objek="O", klart="023", atinn="16648", atflv=3.0),
     ]
     tables = dict(site_records=sites, class_records=classes, bom_links=[dict(equnr=key) for key in "123"])
-    tables |= tree(e2="1", e3="2") | live(dict(clszu="7"))
-    assert run(mart.site_spare_demand, price_records=price("M", 10), **tables) == [("S", "M", 6, 60), (None, "M", 3, 30)]
+    tables |= tree(e2="1", e3="2") | live(dict(clszu="7")) | dict(price_records=price("M", 10))
+    assert run(mart.site_spare_demand, **tables) == [("S", "M", 6, 60), (None, "M", 3, 30)]
 
 
 def test_value_classes(run):
@@ -202,7 +208,7 @@ def test_value_classes(run):
     lines = live(*(dict(stlkn=material, idnrk=material, menge=value) for material, value in values.items()))
     prices = [row for material in values for row in price(material, 1)]
     found = run(materials.material_value_classes, price_records=prices, bom_links=[dict(equnr="1")], **lines)
-    assert [(row[0], row[1], row[-1]) for row in found] == [("W", 70, "A"), ("X", 20, "A"), ("Y", 6, "B"), ("Z", 4, "C")]
+    assert [(*row[:2], row[-1]) for row in found] == [("W", 70, "A"), ("X", 20, "A"), ("Y", 6, "B"), ("Z", 4, "C")]
 
 
 def test_alternative_differences(run):

@@ -64,7 +64,8 @@ def test_failed_refresh_sets_the_exit_code(spark, namespace, capsys):
 def test_capping_stores_every_ambiguous_country(spark, namespace, tmp_path):
     # Two populations give a country two forecast rows a year.
     countries = [f"country {number:02}" for number in range(30)]
-    panel = [dict(country=name, report_year=year, hospitals=1, population=year) for name in countries for year in (2021, 2022)]
+    years = [dict(report_year=year, hospitals=1, population=year) for year in (2021, 2022)]
+    panel = [dict(country=name, **year) for name in countries for year in years]
     for command in (
         ["register-landing", write_landing(tmp_path, {"hospital_years": panel}), f"{namespace}_landing"],
         ["forecast", f"{namespace}_landing", namespace],
