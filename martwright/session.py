@@ -52,9 +52,9 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def streaming_settings(spark: SparkSession) -> Iterator[None]:
-    """Add the streaming settings for as long as it takes to start a query, which keeps its own copy."""
-    added = _set_where_unset(spark, STREAMING_SETTINGS)
+def added_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Add settings for the length of a block, except those that the session's owner has set."""
+    added = _set_where_unset(spark, settings)
     try:
         yield
     finally:

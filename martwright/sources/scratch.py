@@ -13,11 +13,14 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.session import runs_on_one_machine
+from martwright.session import added_settings, runs_on_one_machine
 from martwright.sources.tables import create_namespace
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished job's shuffle files stay on the executors until a garbage collection happens to free them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back to a temporary folder."""
@@ -61,10 +64,11 @@ def stash(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder as Parquet and read them back.
 
     This cuts the lineage as a checkpoint does. It suits large results: they are compressed, and a reader
-    pays only for the columns that it needs.
+    pays only for the columns that it needs. Spark frees the shuffles that led to them as soon as they are written.
     """
     path = fresh_folder(rows.sparkSession, "stash")
-    rows.write.option("compression", "zstd").parquet(path)
+    with added_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import prepare_session, streaming_settings
+from martwright.session import STREAMING_SETTINGS, added_settings, prepare_session
 from martwright.sources.schemas import LANDING_SCHEMAS
 from martwright.sources.tables import table_exists
 
@@ -54,5 +54,5 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with streaming_settings(spark):
+    with added_settings(spark, STREAMING_SETTINGS):
         return writer.foreachBatch(hand_over).start()
