@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.llm.components import component_roots
 from martwright.llm.corpus import pack, text_digest, unpack, with_texts
 from martwright.llm.feistel import quotient
-from martwright.llm.overlap_join import least_overlap, link_sets
+from martwright.llm.overlap_join import connect_sets, least_overlap, link_sets
 from martwright.llm.words import as_bytes, hash_runs, hash_words, list_array, sorted_distinct
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import stash
@@ -39,29 +39,34 @@ class Likeness:
             raise ValueError("Near copies share over 50 and up to 100 percent of shingles of at least one word.")
 
 
-def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), boundary: int | None = None) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), count_links: bool = True, boundary: int | None = None
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the smallest ``doc_id`` that links lead to, and ``n_links``.
 
     Every row counts as a document, so a repeated row links to its twin. A text without words, or a null one, has
     no shingles and links to nothing. Null ids are passed over; a component of only such has a null id.
-    ``boundary`` is the largest set that the join treats as small, by default the cheapest.
+
+    Exact copies cost no more than one text. Near copies must all be compared to count their links; without
+    ``count_links`` there is no ``n_links``, and the same components come from far fewer comparisons. ``boundary``
+    is the largest set that the join treats as small, by default the cheapest.
     """
-    rows = lookup(pack(docs, digest=text_digest()), _classify(docs, likeness, boundary), "digest")
+    rows = lookup(pack(docs, digest=text_digest()), _classify(docs, likeness, count_links, boundary), "digest")
     return unpack(
         rows,
         n_shingles=F.zeroifnull("size").cast("bigint"),
         component_id=F.when(F.col("size") > 0, F.col("keeper.doc_id")).otherwise(F.col("row.doc_id")),
-        n_links=F.zeroifnull("links"),
+        **({"n_links": F.zeroifnull("links")} if count_links else {}),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each component, that with the smallest id, with its columns unchanged. Unlinked rows all stay."""
-    linked = _classify(docs, likeness, None).where("links > 0").select("digest", "keeper")
+    linked = stash(_classify(docs, likeness, count_links=False).where("links > 0").select("digest", "keeper"))
     rows = lookup(pack(docs, digest=text_digest()), linked, "digest")
     is_unlinked = F.col("keeper").isNull()
     is_keeper = (F.col("digest") == F.col("keeper.digest")) & F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id"))
-    twins = Window.partitionBy("digest", F.when(is_unlinked, F.col("row.doc_id"))).orderBy(F.to_json("row"))
+    twins = Window.partitionBy("digest", "row.doc_id").orderBy(F.when(is_keeper, F.to_json("row")))
     kept = rows.where(is_unlinked | is_keeper).withColumn("twin", F.row_number().over(twins))
     return unpack(kept.where(is_unlinked | (F.col("twin") == 1)))
 
@@ -71,8 +76,11 @@ def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return [sorted_distinct(hash_runs(hashes, max(1, min(length, len(hashes))))) for hashes in hashed]
 
 
-def _classify(docs: DataFrame, likeness: Likeness, boundary: int | None) -> DataFrame:
-    """For each different text with words: its set's ``size``, its ``links``, and the ``keeper`` of its component."""
+def _classify(docs: DataFrame, likeness: Likeness, count_links: bool, boundary: int | None = None) -> DataFrame:
+    """For each different text with words: its set's ``size``, its ``links``, and the ``keeper`` of its component.
+
+    Where links are not counted, ``links`` only tells whether there are any.
+    """
     texts = _profile(docs, likeness)
     sets = texts.groupBy("tag", "set_key", "size").agg(F.sum("copies").alias("weight"), F.min("first").alias("first"))
     suspects = _screen(docs, sets, likeness)
@@ -83,11 +91,12 @@ def _classify(docs: DataFrame, likeness: Likeness, boundary: int | None) -> Data
 
     fetched = with_texts(suspects.select("set_id", "size", "weight", "first.digest"), docs)
     contents = stash(fetched.select("set_id", "size", "weight", shingles("text").alias("elements")))
-    links = stash(link_sets(contents, likeness.percent, boundary))
+    links = stash((link_sets if count_links else connect_sets)(contents, likeness.percent, boundary))
+    partners = F.sum("partners") if count_links else F.count("*")
 
     roots = component_roots(links.select("set_id", "leader")).withColumnRenamed("node", "set_id")
     linked = (
-        suspects.join(links.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id")
+        suspects.join(links.groupBy("set_id").agg(partners.alias("partners")), "set_id")
         .join(roots, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )

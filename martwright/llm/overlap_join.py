@@ -6,8 +6,9 @@ every two-element subset of its prefix and meets the small sets that list the sa
 list of each element of its prefix and meets the sets that it finds twice. The boundary between small and large is
 the size at which the counted work of both is least.
 
-Near copies would all meet each other in every list. So the lists hold cells, bounded bundles of sets whose prefixes
-end alike, and two cells that meet are compared as one matrix product. Pairs of sets never become rows.
+Near copies would all meet each other in every list, so the lists hold bundles of sets whose prefixes end alike.
+A bundle is cut into cells of bounded size, and bundles that meet are compared a pair of cells at a time, each as
+one matrix product. Pairs of sets never become rows.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.components import component_roots
 from martwright.llm.feistel import quotient
 from martwright.operators.joins import lookup, sharded_join
 from martwright.sources.scratch import stash
 
 CELL_SETS = 512
 CELL_ELEMENTS = 250_000
+# Up to so many cells in a bundle, comparing all pairs of them is cheaper than finding out which to skip.
+FEW_CELLS = 8
 
 _SUBSET = 2
 _COLUMNS_AT_ONCE = 4096
@@ -39,23 +43,34 @@ def link_sets(sets: DataFrame, percent: int, boundary: int | None = None) -> Dat
     """All links between sets whose intersection is at least ``percent`` (above 50) of their union, in summary.
 
     ``sets`` is a stored table of different sets: ``set_id``, ``size``, a ``weight``, and ``elements``, an array of
-    distinct longs. Each result row gives a ``set_id``, a ``leader`` that it is connected to, and the summed weight
+    distinct hashes. Each result row gives a ``set_id``, a ``leader`` that it is connected to, and the summed weight
     of some of its ``partners``. Leaders connect just what the links connect, and each partner is in one sum.
     ``boundary`` overrides the largest size that counts as small; it changes the work, never the result.
+
+    Counting every link takes work that grows with the square of a group of near copies, spread over all tasks.
     """
-    members = _in_cells(_prefixes(sets, percent))
-    lists = stash(_inverted_lists(members, F.col("prefix")))
-    if boundary is None:
-        boundary = cheapest_boundary(members, lists)
+    members = _bundle(_prefixes(sets, percent))
+    return _verify(_seats(members, percent, boundary), sets, percent)
 
-    subsets = _inverted_lists(members.where(F.col("size") <= boundary), _subsets(F.col("prefix")))
-    light = _meetings(subsets, subsets, percent, times=1)
-    heavy = _meetings(lists.where(F.col("largest") > boundary), lists, percent, times=_SUBSET)
-    tiles = light.union(heavy).distinct().withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
-    seated = tiles.join(members.select("cell", "set_id"), "cell").join(sets.drop("size"), "set_id")
-    return seated.groupBy("low", "high").applyInArrow(
-        lambda tile: _compare(tile, percent), "set_id bigint, leader bigint, partners bigint"
-    )
+
+def connect_sets(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
+    """Like :func:`link_sets` without ``partners``, in linear work for a group of sets that mostly link.
+
+    Comparing all cells with just the first cell of each bundle that they meet already connects most of such a group.
+    Every comparison between sets that are not yet known to be connected follows, so no component is left in pieces.
+    """
+    prefixes = _prefixes(sets, percent)
+    members = _bundle(prefixes)
+    seats = _seats(members, percent, boundary)
+    if members.where(F.col("bundle.cells") > FEW_CELLS).isEmpty():
+        return _verify(seats, sets, percent).drop("partners")
+
+    first_only = F.when(F.col("cell") == 0, F.col("met")).otherwise(F.col("met").withField("cells", F.lit(1)))
+    scouted = stash(_verify(seats.withColumn("met", first_only), sets, percent).drop("partners"))
+    roots = component_roots(scouted).withColumnRenamed("node", "set_id")
+    large = lookup(roots, roots.groupBy("root").count().where(F.col("count") >= CELL_SETS), "root", "left_semi")
+    members = _bundle(prefixes.drop("root").join(large, "set_id", "left"))
+    return scouted.union(_verify(_seats(members, percent, boundary), sets, percent).drop("partners"))
 
 
 def cheapest_boundary(members: DataFrame, lists: DataFrame) -> int:
@@ -66,7 +81,7 @@ def cheapest_boundary(members: DataFrame, lists: DataFrame) -> int:
 
     length = F.size("prefix").cast("double")
     listing = members.select(size_class("size"), (length * (length - 1) / 2).alias("rows"))
-    scanning = lists.select(size_class("largest"), -F.col("cells"))
+    scanning = lists.select(size_class("largest"), -F.col("length"))
     extra = listing.union(scanning).groupBy("size_class").sum("rows").collect()
     best, least, cost = 0, 0.0, 0.0
     for number, rows in sorted(extra):
@@ -79,7 +94,8 @@ def cheapest_boundary(members: DataFrame, lists: DataFrame) -> int:
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's ``prefix`` without the elements that it alone has, and the first of its commonest ones as ``lead``.
 
-    Rarity counts in powers of two only, so that near copies order their elements alike.
+    Rarity counts in powers of two only, so that near copies order their elements alike. ``root`` is null until the
+    set is known to lie in a large component.
     """
     postings = sets.select("set_id", "size", F.explode("elements").alias("element"))
     counts = postings.groupBy("element").count().where("count > 1")
@@ -95,15 +111,30 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .where(length >= _SUBSET)
         .select("set_id", "size", F.slice("shared", 1, length).alias("prefix"))
         .select("set_id", "size", prefix["element"].alias("prefix"), lead["element"].alias("lead"))
+        .withColumn("root", F.lit(None).cast("bigint"))
     )
 
 
-def _in_cells(prefixes: DataFrame) -> DataFrame:
-    """Deal the sets of each lead into as many cells as keep both the sets and the elements of a cell bounded."""
-    needed = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("size") / CELL_ELEMENTS))
-    dealt = lookup(prefixes, prefixes.groupBy("lead").agg(needed.alias("cells")), "lead", "inner")
-    cell = F.xxhash64("lead", F.pmod(F.xxhash64("set_id"), "cells"))
-    return stash(dealt.select("set_id", "size", "prefix", cell.alias("cell")))
+def _bundle(prefixes: DataFrame) -> DataFrame:
+    """Put the sets of each lead and root in a ``bundle``, and deal them into as many cells as keep each bounded."""
+    named = prefixes.withColumn("id", F.xxhash64("lead", "root"))
+    needed = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("size") / CELL_ELEMENTS)).cast("int")
+    dealt = lookup(named, named.groupBy("id").agg(needed.alias("cells")), "id", "inner")
+    bundle, cell = F.struct("id", "root", "cells"), F.pmod(F.hash("set_id"), "cells")
+    return stash(dealt.select("set_id", "size", "prefix", bundle.alias("bundle"), cell.alias("cell")))
+
+
+def _seats(members: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+    """Each set once for every bundle that its own has ``met``, by the small sets' subsets or the large sets' scans."""
+    lists = stash(_inverted_lists(members, F.col("prefix")))
+    if boundary is None:
+        boundary = cheapest_boundary(members, lists)
+    meetings = _meetings(lists.where(F.col("largest") > boundary), lists, percent, times=_SUBSET)
+    if boundary:
+        subsets = stash(_inverted_lists(members.where(F.col("size") <= boundary), _subsets(F.col("prefix"))))
+        meetings = meetings.union(_meetings(subsets, subsets, percent, times=1))
+    both_ways = meetings.selectExpr("stack(2, bundle, met, met, bundle) AS (bundle, met)").distinct()
+    return members.select("bundle", "cell", "set_id").join(both_ways, "bundle")
 
 
 def _subsets(prefix: Column) -> Column:
@@ -114,27 +145,39 @@ def _subsets(prefix: Column) -> Column:
 
 
 def _inverted_lists(members: DataFrame, signatures: Column) -> DataFrame:
-    """The cells that hold each signature, with the number of such ``cells``. Lists of a single set are left out."""
+    """The bundles that hold each signature, with the ``length`` of that list. Lists of a single set are left out."""
     entries = (
-        members.select("cell", "size", F.explode(signatures).alias("signature"))
-        .groupBy("signature", "cell")
+        members.select("bundle", "size", F.explode(signatures).alias("signature"))
+        .groupBy("signature", "bundle")
         .agg(F.count("*").alias("sets"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
-    lengths = entries.groupBy("signature").agg(F.count("*").alias("cells"))
-    return lookup(entries, lengths, "signature", "inner").where("cells > 1 OR sets > 1")
+    lengths = entries.groupBy("signature").agg(F.count("*").alias("length"))
+    return lookup(entries, lengths, "signature", "inner").where("length > 1 OR sets > 1")
 
 
 def _meetings(probes: DataFrame, lists: DataFrame, percent: int, times: int) -> DataFrame:
-    """The pairs of cells, ``low`` and ``high``, whose sets of fitting sizes meet in at least ``times`` lists."""
-    others = lists.select("signature", "cells", F.struct("cell", "smallest", "largest").alias("other"))
+    """Each ``bundle`` with those ``met`` in at least ``times`` lists by sets of fitting sizes, unless of one root."""
+    others = lists.select("signature", "length", F.struct("bundle", "smallest", "largest").alias("other"))
     fitting = F.least("largest", "other.largest") >= least_overlap(F.greatest("smallest", "other.smallest"), percent)
     return (
-        sharded_join(probes, others, "signature", "other", "cells")
-        .where(fitting & ((F.col("cell") != F.col("other.cell")) | (F.col("sets") > 1)))
-        .groupBy("cell", F.col("other.cell").alias("met"))
+        sharded_join(probes, others, "signature", "other", "length")
+        .where(fitting & F.expr("(bundle != other.bundle OR sets > 1) AND (bundle.root = other.bundle.root) IS NOT TRUE"))
+        .groupBy("bundle", F.col("other.bundle").alias("met"))
         .count()
         .where(F.col("count") >= times)
-        .select(F.least("cell", "met").alias("low"), F.greatest("cell", "met").alias("high"))
+    )
+
+
+def _verify(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Send each set to one tile for every cell of the bundles met, and compare the two cells of each tile."""
+    own, other = F.xxhash64("bundle.id", "cell"), F.xxhash64("met.id", "met_cell")
+    tile = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
+    return (
+        seats.join(sets, "set_id")
+        .withColumn("met_cell", F.explode(F.sequence(F.lit(0), F.col("met.cells") - 1)))
+        .select(*tile, own.alias("cell"), "set_id", "weight", "elements")
+        .groupBy("low", "high")
+        .applyInArrow(lambda rows: _compare(rows, percent), "set_id bigint, leader bigint, partners bigint")
     )
 
 

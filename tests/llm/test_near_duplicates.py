@@ -80,6 +80,24 @@ def test_a_crowd_of_near_copies_is_split_into_cells_without_losing_links(spark,
     assert rows_of(found, *RESULT) == brute_force(rows, 65, 3)
 
 
+def test_without_counts_a_crowd_is_connected_by_few_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "CELL_SETS", 8)
+    verify, visits = overlap_join._verify, []
+
+    def counting(seats, *arguments):
+        visits.append(seats.selectExpr("sum(met.cells)").first()[0])
+        return verify(seats, *arguments)
+
+    monkeypatch.setattr(overlap_join, "_verify", counting)
+    crowd = [f"{sentence('crowd', 60)} {sentence(number, 2)}" for number in range(800)]
+    # Each of these links to one member of the crowd only, or to none.
+    fringe = [f"{sentence('crowd', 60)} {sentence(number, 16 + number % 2)}" for number in range(0, 800, 133)]
+    rows = numbered(crowd + fringe)
+    found = find_near_duplicates(documents(spark, rows), count_links=False)
+    assert rows_of(found, *RESULT[:3]) == [row[:3] for row in brute_force(rows)]
+    assert sum(visits) < 10 * len(rows)
+
+
 def test_job_agrees_with_brute_force_on_the_sample(spark, data_root):
     found = queries.near_duplicate_groups(spark, str(data_root / "sf0.01"))
     assert rows_of(found) == brute_force(sample_rows(data_root, "sf0.01"))
@@ -100,9 +118,9 @@ def test_empty_table(spark):
 
 def test_boundary_lies_where_subsets_stop_paying(spark):
     members = frame(spark, "size int, prefix array<bigint>", [(8, [1, 2, 3]), (16, [1, 2, 3]), (500, list(range(100)))])
-    long_lists = frame(spark, "largest int, cells bigint", [(8, 40), (16, 40), (500, 40)])
+    long_lists = frame(spark, "largest int, length bigint", [(8, 40), (16, 40), (500, 40)])
     assert overlap_join.cheapest_boundary(members, long_lists) == 16
-    assert overlap_join.cheapest_boundary(members, frame(spark, "largest int, cells bigint", [(8, 2)])) == 0
+    assert overlap_join.cheapest_boundary(members, frame(spark, "largest int, length bigint", [(8, 2)])) == 0
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
