@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +49,11 @@ def spare_scores(lines: DataFrame, words: DataFrame, new_from: date) -> DataFram
 
 def _with_chance_by_description(history: DataFrame, words: DataFrame) -> DataFrame:
     """Train on two weighted rows per material, however many lines it is on, and score all materials."""
-    slots = words.groupBy("idnrk").agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS))).alias("slots"))
+    slot = F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS)).cast("string")
+    slots = words.groupBy("idnrk").agg(F.collect_set(slot).alias("slots"))
     described = history.join(slots, "idnrk", "left").withColumn("slots", F.coalesce("slots", F.array()))
-    hasher = HashingTF(inputCol="slots", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    materials, examples = materialize_measured(hasher.transform(described), F.sum("examples"))
+    encoder = CountVectorizerModel.from_vocabulary([*map(str, range(_WORD_SLOTS))], "slots", "features")
+    materials, examples = materialize_measured(encoder.transform(described), F.sum("examples"))
     if not examples:
         return materials.withColumn("chance", F.lit(0.5))
 

@@ -20,10 +20,15 @@ COMMON_WORD = ""
 
 
 def material_words(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct lower-case runs of letters in each material's descriptions: ``idnrk`` and ``word``."""
-    words = F.regexp_extract_all(F.lower("txt"), F.lit(r"\p{L}+"), 0)
-    texts = landing.source("MAKT").where(F.col("spras") == rules.language)
-    return texts.select(F.col("objkey").alias("idnrk"), F.explode(words).alias("word")).distinct()
+    """The distinct lower-case runs of letters in each material's descriptions: ``idnrk`` and ``word``.
+
+    A material without words in the mart's language gets those of its other descriptions.
+    """
+    word = F.explode(F.regexp_extract_all(F.lower("txt"), F.lit(r"\p{L}+"), 0))
+    words = landing.source("MAKT").select(F.col("objkey").alias("idnrk"), "spras", word.alias("word"))
+    native = words.where(F.col("spras") == rules.language)
+    foreign = lookup(words.where(F.col("spras") != rules.language), native.select("idnrk").distinct(), "idnrk", "anti")
+    return native.unionByName(foreign).drop("spras").distinct()
 
 
 def with_words_and_fold(materials: DataFrame, words: DataFrame) -> DataFrame:
