@@ -49,10 +49,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's expected severity of toxicity, learned from the labels that are not held out."""
+    """Each document's expected severity, from 0 (harmless) to 3, learned from the labels that are not held out."""
     docs = read_corpus(spark, folder)
-    return score_toxicity(docs, fit_toxicity(docs, _training_labels(spark, folder))).select(
-        "doc_id", is_held_out().alias("held_out"), "severity", "score", (F.col("score") >= 0.5).alias("toxic")
+    model = fit_toxicity(docs, _training_labels(spark, folder), split_worst_into=3)
+    return score_toxicity(docs, model).select(
+        "doc_id", "severity", "grade", "score", (F.col("score") >= 0.5).alias("toxic"), is_held_out().alias("held_out")
     )
 
 

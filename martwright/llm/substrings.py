@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    texts = _survey(docs, window)
+    texts = _seeded_texts(docs, window)
     blocks = _cut_blocks(with_texts(_shared_seeds(texts), docs), window)
     found = lookup(blocks.select("block_key", "digest", "starts"), _factor(blocks, window), "block_key", "inner")
     placed = found.select("digest", "spans", F.explode("starts").alias("at")).select("digest", "at", F.inline("spans"))
@@ -80,18 +80,18 @@ def _blocks_of(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
     return runs[least[bounds[:-1]] & 0xFFFFFFFF], bounds
 
 
-def _survey(docs: DataFrame, window: int) -> DataFrame:
+def _seeded_texts(docs: DataFrame, window: int) -> DataFrame:
     """For each different text, its ``copies``, its ``n_words`` and the ``seeds`` of its blocks."""
 
     @F.arrow_udf("struct<n_words: int, seeds: array<bigint>>")
-    def survey(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array) -> pa.Array:
         hashed = [hash_words(text.split()) for text in as_bytes(texts)]
         seeds = list_array([_blocks_of(hashes, window)[0] for hashes in hashed])
         return pa.StructArray.from_arrays([pa.array(map(len, hashed), pa.int32()), seeds], ["n_words", "seeds"])
 
-    surveyed = docs.select(text_digest().alias("digest"), survey("text").alias("survey"))
-    texts = surveyed.groupBy("digest").agg(F.count("*").alias("copies"), F.first("survey").alias("survey"))
-    return stash(texts.select("digest", "copies", "survey.*"))
+    described = docs.select(text_digest().alias("digest"), describe("text").alias("facts"))
+    texts = described.groupBy("digest").agg(F.count("*").alias("copies"), F.first("facts").alias("facts"))
+    return stash(texts.select("digest", "copies", "facts.*"))
 
 
 def _shared_seeds(texts: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     grade: str = "toxic",
+    split_worst_into: int = 1,
     max_examples: int = 30_000,
     max_terms: int = 2048,
     lasso: float = 0.1,
@@ -51,6 +52,9 @@ def fit_toxicity(
 
     Grades are any few numbers, the lowest of which means harmless. Only the values of the ``max_terms`` most
     telling terms are collected. With fewer than two grades to learn from, the model finds every text harmless.
+
+    Labels that only say yes or no give no scale of severity. ``split_worst_into`` makes one, by cutting the documents
+    of the worst grade into so many equal grades by how much they use the terms that a first fit found toxic.
     """
     sample = stash(labelled_sample(docs, labels, grade, max_examples))
     terms = _telling_terms(sample, max_terms)
@@ -69,6 +73,11 @@ def fit_toxicity(
     matrix = SparseRows(len(table), *(part.to_numpy() for part in entries))
     grades, ranks = np.unique(marks.to_numpy(), return_inverse=True)
     weights, thresholds = fit_ordinal(matrix, len(terms), ranks, lasso)
+    if split_worst_into > 1 and len(grades) > 1:
+        is_worst, amounts = ranks == len(grades) - 1, matrix.times(np.sign(weights))
+        cuts = np.quantile(amounts[is_worst], np.arange(1, split_worst_into) / split_worst_into)
+        grades, ranks = np.unique(grades[ranks] + is_worst * np.searchsorted(cuts, amounts), return_inverse=True)
+        weights, thresholds = fit_ordinal(matrix, len(terms), ranks, lasso)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], grades if len(grades) else np.zeros(1), thresholds)
 
 

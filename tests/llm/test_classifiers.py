@@ -76,6 +76,14 @@ def test_severity_rises_through_several_grades(spark):
     assert all(row.severity == pytest.approx(grades[row.doc_id], abs=0.3) for row in unseen)
 
 
+def test_yes_or_no_labels_are_graded_by_the_amount_of_abuse(spark):
+    uses = [(0, 0, 0, 1, 3, 9)[number % 6] for number in range(720)]
+    docs = documents(spark, numbered(" ".join(prose(n, 40) + ["grumph"] * count) for n, count in enumerate(uses)))
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(count > 0)) for n, count in enumerate(uses[:600])])
+    unseen = score_toxicity(docs.where("doc_id >= 600"), fit_toxicity(docs, labels, split_worst_into=3))
+    assert {(uses[row.doc_id], row.grade) for row in unseen.collect()} == {(0, 0), (1, 1), (3, 2), (9, 3)}
+
+
 @pytest.mark.parametrize(("rows", "labels"), [(ODD_ROWS, ODD_LABELS), (ODD_ROWS, []), ([], ODD_LABELS)])
 def test_odd_rows_and_labels(spark, rows, labels):
     docs, marks = with_clashing_columns(documents(spark, rows)), frame(spark, LABELS, labels)
