@@ -7,7 +7,7 @@ a left join. So keys with many partners are found first and joined tile by tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,25 +52,30 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     return lookup(calm(rows), calm(partners), keys, how).unionByName(tiles.drop("_rows", "_partners"))
 
 
-def lookup_all(rows: DataFrame, dimensions: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join each of several dimensions on one key, so that a row comes once per combination of its partners.
+def combined_lookup(dimensions: Sequence[DataFrame], key: str) -> Callable[[DataFrame], DataFrame]:
+    """Store and measure several dimensions of one key, and return the step that left-joins them all to rows.
 
-    Unless a key is crowded, the combinations are made per key first, and the rows are shuffled once for them all.
+    A row then comes once per combination of its partners. Unless a key is crowded, the combinations are made per
+    key first, and the rows are shuffled once for them all.
     """
     stacked = materialize(_stack(dimensions, key))
     parts = stacked.columns[1:]
-    if _count_stacked(stacked, key).where(F.col("combinations") > MOST_PARTNERS).isEmpty():
-        combined = stacked.groupBy(key).agg(*(F.collect_list(part).alias(part) for part in parts))
+
+    def all_at_once(rows: DataFrame) -> DataFrame:
+        lists = stacked.groupBy(key).agg(*(F.collect_list(part).alias(part) for part in parts))
+        return lookup(rows, lists.select(key, *map(F.inline_outer, parts)), key)
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
         for part in parts:
-            combined = combined.select("*", F.inline_outer(part))
-        return lookup(rows, combined.drop(*parts), key)
-    for part in parts:
-        rows = fan_out_join(rows, stacked.where(F.col(part).isNotNull()).select(key, f"{part}.*"), [key], "left")
-    return rows
+            rows = fan_out_join(rows, stacked.where(F.col(part).isNotNull()).select(key, f"{part}.*"), [key], "left")
+        return rows
+
+    is_calm = _count_stacked(stacked, key).where(F.col("combinations") > MOST_PARTNERS).isEmpty()
+    return all_at_once if is_calm else one_by_one
 
 
 def count_combinations(dimensions: Sequence[DataFrame], key: str) -> DataFrame:
-    """For each key of any dimension, the ``combinations`` that :func:`lookup_all` gives a row, without making them."""
+    """For each key of any dimension, the ``combinations`` that :func:`combined_lookup` gives a row, without making them."""
     return _count_stacked(_stack(dimensions, key), key)
 
 

@@ -17,6 +17,7 @@ from martwright.functions.text import all_present, is_blank
 from martwright.operators.joins import lookup
 from martwright.operators.versions import latest_rows
 from martwright.plans.rules import DEFAULT_RULES, EQUIPMENT_BOM, STOCK_ITEM, MartRules
+from martwright.session import side_by_side
 
 BOM_TABLES = ("bom_lines", "bom_status")
 LINE = ("stlnr", "stlkn")
@@ -105,19 +106,16 @@ def active_versions(lines: DataFrame, status: DataFrame, details: Sequence[str])
 
 def active_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
     """Each latest version once per live status row, with the ERP's run-together class and status keys."""
-    return (
-        latest_versions(lines)
-        .join(live_status(status), list(LINE))
-        .select(
-            F.lit(EQUIPMENT_BOM).alias("stlty"),
-            *LINE,
-            "stpoz",
-            *LINE_DETAILS,
-            class_key().alias("class_key"),
-            F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM)).alias("status_key"),
-            "stlal",
-            "lkenz",
-        )
+    versions, live = side_by_side(lines.sparkSession, lambda: latest_versions(lines), lambda: live_status(status))
+    return versions.join(live, list(LINE)).select(
+        F.lit(EQUIPMENT_BOM).alias("stlty"),
+        *LINE,
+        "stpoz",
+        *LINE_DETAILS,
+        class_key().alias("class_key"),
+        F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM)).alias("status_key"),
+        "stlal",
+        "lkenz",
     )
 
 

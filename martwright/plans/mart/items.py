@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.fan_out import fan_out_join, lookup_all
+from martwright.operators.fan_out import combined_lookup, fan_out_join
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter
 from martwright.plans.boms.classification import line_classification
 from martwright.plans.boms.lines import BOM_TABLES, active_lines, maintenance_links
 from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, plant_valuations, status_dates
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import material_texts
+from martwright.session import side_by_side
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize_measured
 
@@ -65,9 +66,13 @@ def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT
 
     Each line is described once, and only then repeated for the equipment that uses its BOM.
     """
-    landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
-    lines = active_lines(landing.table("bom_lines"), landing.table("bom_status"))
-    classes = line_classification(landing, rules).withColumn("class_key", F.col("objek"))
-    described = lookup_all(lookup(lines, classes, "class_key"), material_dimensions(landing, rules), "idnrk")
+    (narrowed, headers), with_materials, classes = side_by_side(
+        landing.spark,
+        lambda: narrow_to_boms(landing, headers_in_scope(landing, structure, rules)),
+        lambda: combined_lookup(material_dimensions(landing, rules), "idnrk"),
+        lambda: line_classification(landing, rules).withColumn("class_key", F.col("objek")),
+    )
+    lines = active_lines(narrowed.table("bom_lines"), narrowed.table("bom_status"))
+    described = with_materials(lookup(lines, classes, "class_key"))
     columns = (f"{_LINK_KEYS.get(name, name)} AS {name}" for name in ITEM_COLUMNS)
     return fan_out_join(described, headers, ["stlnr"]).selectExpr(*columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_date
 from martwright.functions.text import all_present
-from martwright.operators.fan_out import lookup_all
+from martwright.operators.fan_out import combined_lookup
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.versions import winning_rows
@@ -86,7 +86,7 @@ def status_dates(landing: Landing) -> DataFrame:
 def dated_valuations(landing: Landing, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each combination of a material's plant valuations and sales status dates. Either part may be missing."""
     parts = [plant_valuations(landing, rules), status_dates(landing)]
-    return lookup_all(union_all(part.select("matnr") for part in parts).distinct(), parts, "matnr")
+    return union_all(part.select("matnr") for part in parts).distinct().transform(combined_lookup(parts, "matnr"))
 
 
 def price_changes(landing: Landing, rules: MartRules = DEFAULT_RULES, suspect_factor: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from threading import Lock
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -20,19 +21,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Without this, a finished job's shuffle files stay on the executors until a garbage collection happens to free them.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CHOOSING_FOLDER = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back to a temporary folder."""
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured and (current is None or urlsplit(configured).path not in current):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir()
+        if configured and (current is None or urlsplit(configured).path not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not runs_on_one_machine(spark):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

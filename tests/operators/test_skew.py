@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.fan_out import fan_out_join, lookup_all
+from martwright.operators.fan_out import combined_lookup, fan_out_join
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.skew import has_crowded_group
@@ -67,7 +67,7 @@ def test_scan_splits_a_crowded_key(lopsided):
 
 def test_copies_come_back_whole_and_spread_out(spark):
     copies = spark.range(ROWS).selectExpr("if(id < 100001, -1, id % 7000) AS key", "'same' AS note")
-    joined = lookup_all(spark.range(-2, 7000).toDF("key"), [copies], "key")
+    joined = spark.range(-2, 7000).toDF("key").transform(combined_lookup([copies], "key"))
     expected = [(-2, None, 1), *rows_of(copies.groupBy("key", "note").count())]
     assert rows_of(joined.groupBy("key", "note").count()) == expected
     assert busiest_share(joined) < 0.1
