@@ -134,7 +134,7 @@ def _profile(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _screen(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sets that can have a link, each with a ``set_id``. Most of a corpus is ruled out by a quarter of its shingles.
+    """The sets that can have a link, each with a ``set_id``. A quarter of the shingles rules out most of a corpus.
 
     A set's sketch is its lowest hashes: as many as it could fail to share with a partner, plus a margin. The lowest
     shingles that two linked sets share, as many as the smaller margin, are then in both sketches. So a set can

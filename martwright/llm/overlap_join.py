@@ -159,9 +159,10 @@ def _meetings(probes: DataFrame, lists: DataFrame, percent: int, times: int) ->
     """Each ``bundle`` with those ``met`` in at least ``times`` lists by sets of fitting sizes, unless of one root."""
     others = lists.select("signature", "length", F.struct("bundle", "smallest", "largest").alias("other"))
     fitting = F.least("largest", "other.largest") >= least_overlap(F.greatest("smallest", "other.smallest"), percent)
+    apart = F.expr("(bundle != other.bundle OR sets > 1) AND (bundle.root = other.bundle.root) IS NOT TRUE")
     return (
         sharded_join(probes, others, "signature", "other", "length")
-        .where(fitting & F.expr("(bundle != other.bundle OR sets > 1) AND (bundle.root = other.bundle.root) IS NOT TRUE"))
+        .where(fitting & apart)
         .groupBy("bundle", F.col("other.bundle").alias("met"))
         .count()
         .where(F.col("count") >= times)
