@@ -75,7 +75,7 @@ def combined_lookup(dimensions: Sequence[DataFrame], key: str) -> Callable[[Data
 
 
 def count_combinations(dimensions: Sequence[DataFrame], key: str) -> DataFrame:
-    """For each key of any dimension, the ``combinations`` that :func:`combined_lookup` gives a row, without making them."""
+    """For each key, the ``combinations`` that :func:`combined_lookup` gives a row, without making them."""
     return _count_stacked(_stack(dimensions, key), key)
 
 
