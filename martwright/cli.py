@@ -21,7 +21,7 @@ from martwright.plans.mart import queries as mart
 from martwright.plans.mart.publish import mart_inventory, publish_mart
 from martwright.plans.materials import queries as materials
 from martwright.plans.models import queries as models
-from martwright.plans.reports.refresh import refresh_reports
+from martwright.plans.reports.refresh import NO_MATCH, refresh_reports
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.session import build_session
 from martwright.sources.landing import Landing, register_landing
@@ -145,7 +145,10 @@ def _publish_mart(args: argparse.Namespace) -> None:
 def _refresh_reports(args: argparse.Namespace) -> int:
     """Reload the reports of all views vw_<prefix>*. Exits with 1 if one fails."""
     result = refresh_reports(build_session(), args.namespace, args.prefix)
-    print("\n".join(f"{view.view}: {view.status}" for view in result.views) or result.status)
+    for view in result.views:
+        print(f"{view.view}: {view.status}")
+    if result.status == NO_MATCH:
+        print("No view matches.")
     if result.error:
         print(result.error, file=sys.stderr)
     return 1 if result.error else 0
