@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import let
 from martwright.llm.corpus import pack, text_digest, unpack, whole_text, with_texts
 from martwright.llm.simhash import block_keys, fingerprint_of, window_fingerprints
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.scratch import stash
 
 STRIDE = 4
 WINDOW_SIZES = (4, 8, 12, 16, 24, 32, 48, 64, 96)
-# The fewest words that are sure to hold a whole window, wherever they stand in a document.
-LEAST_ITEM_WORDS = WINDOW_SIZES[0] + STRIDE - 1
 BROADCAST_ENTRIES = 2_000_000
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """An item has leaked where a passage holds ``least_similarity`` of the weight of the item's shingles."""
+    """An item has leaked where a passage holds ``least_similarity`` of the weight of the item's shingles.
+
+    A phrase of fewer than ``least_words`` words turns up in clean texts by chance, so quoting it is no leak. Lower
+    that to find shorter items too; an item with fewer words than a shingle is a single shingle.
+    """
 
     radius: int = 3
     shingle_words: int = 5
     least_similarity: float = 0.8
+    least_words: int = 5
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -41,8 +44,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     An edited one is found if a window of half the item's size or more stays within the radius. A shingle weighs
     less the more items have it, so a preamble that they share counts for little.
 
-    Items of fewer than ``LEAST_ITEM_WORDS`` words, null ones included, would match by chance and are not looked
-    for. Items with one id, or a null id, are reported once per id. A null or empty text has an empty array.
+    A null or empty item is in no text. Items with one id, or a null id, are reported once per id. A null or empty
+    text has an empty array.
     """
     items = _weighted_items(benchmark, rule)
     places = _candidate_places(docs, _item_windows(items), rule)
@@ -75,7 +78,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(words: Column, length: int) -> Column:
+def _shingles(words: Column, length: Column | int) -> Column:
     def of_all(bound: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - length + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.xxhash64(F.slice(bound, start, length)))
@@ -87,7 +90,7 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per different ``item``: its ``item_ids``, its ``words``, and its ``shingles`` with their weights."""
     items = (
         benchmark.select("item_id", _words().alias("words"))
-        .where(F.size("words") >= LEAST_ITEM_WORDS)
+        .where(F.size("words") >= max(rule.least_words, 1))
         .groupBy("words")
         .agg(F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"))
         .withColumn("item", F.xxhash64("words"))
@@ -100,29 +103,39 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """The fingerprints of each item's windows at every offset, from the largest size that fits down to half of it."""
+    """The fingerprints of each item's windows at every offset, from the largest size that fits down to half of it.
+
+    An item that could lie between two windows of the smallest size is its own window, sought at a ``stride`` of one.
+    """
     words, size, offset = F.col("words"), F.col("size"), F.col("offset")
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda each: each + STRIDE - 1 <= F.size(words))
     largest = F.array_max(fitting)
     sizes = F.filter(fitting, lambda each: (each == largest) | ((2 * each >= largest) & (each > WINDOW_SIZES[0])))
     starts = F.sequence(F.lit(1), F.size(words) - size + 1)
     prints = F.transform(starts, lambda start: let(F.slice(words, start, size), fingerprint_of))
-    windows = items.select("item", words, F.explode(sizes).alias("size")).select(
-        "item", F.size(words).alias("length"), size, F.posexplode(prints).alias("offset", "wanted")
+    is_short = F.size(fitting) == 0
+    sized = items.select(
+        "item",
+        words,
+        F.size(words).alias("length"),
+        F.when(is_short, 1).otherwise(STRIDE).alias("stride"),
+        F.explode(F.when(is_short, F.array(F.size(words))).otherwise(sizes)).alias("size"),
     )
-    return stash(windows.select("item", "length", size, offset, "wanted"))
+    return stash(sized.select("item", "length", "stride", size, F.posexplode(prints).alias("offset", "wanted")))
 
 
 def _candidate_places(docs: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
     """For each text with any, the ``places`` where an item would start if a window within the radius were its own."""
-    counts = dict(item_windows.groupBy("size").count().collect())
+    sizes = F.sort_array(F.collect_set("size")).alias("sizes")
+    scans = item_windows.groupBy("stride").agg(sizes, F.count("*").alias("windows")).collect()
     keys = block_keys(F.col("wanted"), F.col("size"), rule.radius)
     index = item_windows.withColumn("key", F.explode(keys)).drop("size")
-    if sum(counts.values()) * (rule.radius + 1) <= BROADCAST_ENTRIES:
+    if sum(scan.windows for scan in scans) * (rule.radius + 1) <= BROADCAST_ENTRIES:
         index = F.broadcast(index)
 
     texts = docs.select(text_digest().alias("digest"), "text").dropDuplicates(["digest"])
-    windows = window_fingerprints(texts, "digest", _words(), sorted(counts) or WINDOW_SIZES[:1], STRIDE)
+    shapes = [(scan.sizes, scan.stride) for scan in scans] or [(WINDOW_SIZES[:1], STRIDE)]
+    windows = union_all(window_fingerprints(texts, "digest", _words(), *shape) for shape in shapes)
     place = F.struct("item", (F.col("start") - F.col("offset")).alias("start"), "length")
     return stash(
         windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"), F.col("size"), rule.radius)))
@@ -140,7 +153,8 @@ def _passages(texts: DataFrame, rule: LeakRule) -> DataFrame:
     def passage(words: Column, place: Column) -> Column:
         room = F.ceil(place["length"] * (1 - rule.least_similarity)).cast("int")
         opening = F.greatest(place["start"] - room, F.lit(0))
-        found = _shingles(F.slice(words, opening + 1, place["length"] + 2 * room), rule.shingle_words)
+        shingle_words = F.least(place["length"], F.lit(rule.shingle_words))
+        found = _shingles(F.slice(words, opening + 1, place["length"] + 2 * room), shingle_words)
         return F.struct(place["item"].alias("item"), opening.alias("opening"), found.alias("found"))
 
     passages = let(_words(), lambda words: F.transform("places", lambda place: passage(words, place)))

@@ -1,10 +1,11 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import decontamination, queries
-from martwright.llm.decontamination import drop_leaks, find_leaks
+from martwright.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from martwright.llm.simhash import BITS, block_keys, fingerprint_of, window_fingerprints
 from tests.llm.corpora import (
     BENCHMARK,
@@ -20,8 +21,8 @@ from tests.llm.corpora import (
 from tests.support import frame, rows_of
 
 
-def leaks_by_id(spark, texts, items):
-    found = find_leaks(documents(spark, numbered(texts)), frame(spark, BENCHMARK, items))
+def leaks_by_id(spark, texts, items, rule=LeakRule()):
+    found = find_leaks(documents(spark, numbered(texts)), frame(spark, BENCHMARK, items), rule)
     return dict(rows_of(found, "doc_id", "leaks"))
 
 
@@ -33,6 +34,16 @@ def test_quotes_of_any_length_are_found_wherever_they_stand(spark):
     assert found == {number: [(length, 1.0, start)] for number, (length, start) in enumerate(cases)}
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(least_words=1)])
+def test_short_items_are_found_down_to_the_rules_least_words(spark, rule):
+    items = {length: " ".join(f"item{length}word{place}" for place in range(length)) for length in range(1, 9)}
+    cases = [(length, start) for length in items for start in range(4)] + [(5, 16_382)]
+    texts = [f"{sentence(-1, at)} {items[length]} {sentence(-2, at % 2)}" for length, at in cases]
+    expected = [[(length, 1.0, start)] if length >= rule.least_words else [] for length, start in cases]
+    backwards = " ".join(reversed(items[5].split()))
+    assert leaks_by_id(spark, [*texts, backwards], list(items.items()), rule) == dict(enumerate([*expected, []]))
+
+
 def test_similarity_is_the_weighted_share_of_the_items_shingles(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", 0)
     item, preamble = prose("item", 54), sentence("preamble", 44)
