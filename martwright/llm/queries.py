@@ -82,11 +82,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot after a shuffle into shards of equal length, with its size and checksum."""
-    docs = read_corpus(spark, folder)
-    size, checksum = F.octet_length(whole_text()).cast("bigint") + 1, F.crc32(whole_text())
-    measured = docs.select("doc_id", "text", size.alias("size"), checksum.alias("text_crc32"))
-    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(measured, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return assign_shards(read_corpus(spark, folder).select("doc_id", "text"), SHARDS).select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
