@@ -40,19 +40,22 @@ def root_chains(nodes: DataFrame) -> DataFrame:
         single_nodes.selectExpr("node", "parent AS above", "array(node) AS ids", "array(label) AS labels"),
         F.count("above"),
     )
-    finished, reach, screened, held_back = chains.where("above IS NULL"), 1, False, False
+    chains, most_ways = _with_ways(chains)
+    finished, reach, screened = chains.where("above IS NULL"), 1, False
 
     while unfinished:
         growing = chains.where("above IS NOT NULL")
-        if not screened and (held_back or reach >= _UNSCREENED_LENGTH):
-            growing, screened = _leading_to_roots(growing, finished), True
-        growing, upper = _sides(finished.unionByName(growing), screened)
+        if not screened and reach >= _UNSCREENED_LENGTH:
+            # Screened chains may multiply freely, so their ways no longer count.
+            growing = _leading_to_roots(growing, finished).withColumn("ways", F.lit(1))
+            finished, most_ways, screened = finished.withColumn("ways", F.lit(1)), 1, True
+        upper = finished.unionByName(growing).where(f"ways <= {_UNSCREENED_CHAINS_PER_NODE}")
+        upper = upper.toDF(*(f"upper_{name}" for name in upper.columns))
         for _ in range(_STRIDE - 1):
-            growing = _extend_chains(growing, upper)
-        progress = F.struct(F.count("above"), F.max("ways") > _UNSCREENED_CHAINS_PER_NODE)
-        chains, (unfinished, held_back) = materialize_measured(growing, progress)
-        chains = chains.drop("ways")
+            growing = _extend_chains(growing, upper, most_ways)
+        chains, (unfinished, ways) = materialize_measured(growing, F.struct(F.count("above"), F.max("ways")))
         finished, reach = finished.unionByName(chains.where("above IS NULL")), reach * _STRIDE
+        most_ways = max(most_ways, ways or 1)
 
     return finished.selectExpr(
         "node",
@@ -64,40 +67,32 @@ def root_chains(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _sides(chains: DataFrame, screened: bool) -> tuple[DataFrame, DataFrame]:
-    """The chains to extend and those to extend them by, each with the number of ``ways`` up from its node.
-
-    Among the latter, a node with several ways also has a mark, a row without ids; one with too many has only that.
-    Screened chains may multiply freely, so their ways are not counted.
-    """
-    if screened:
-        chains = upper = chains.withColumn("ways", F.lit(1))
-    else:
-        counts = chains.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
-        forks, count = materialize_measured(counts, F.count("*"))
-        chains = lookup(chains, F.broadcast(forks) if count <= _BROADCAST_FORKS else forks, "node").fillna({"ways": 1})
-        upper = chains.where(F.col("ways") <= _UNSCREENED_CHAINS_PER_NODE).unionByName(forks, allowMissingColumns=True)
-    return chains.where("above IS NOT NULL"), upper.toDF(*(f"upper_{name}" for name in upper.columns))
+def _with_ways(chains: DataFrame) -> tuple[DataFrame, int]:
+    """Chains of one node, each with the number of ``ways`` up from that node, and the greatest such number."""
+    counts = chains.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
+    forks, (count, most_ways) = materialize_measured(counts, F.struct(F.count("*"), F.max("ways")))
+    counted = lookup(chains, F.broadcast(forks) if count <= _BROADCAST_FORKS else forks, "node")
+    return counted.fillna({"ways": 1}), most_ways or 1
 
 
-def _extend_chains(chains: DataFrame, upper: DataFrame) -> DataFrame:
+def _extend_chains(chains: DataFrame, upper: DataFrame, most_ways: int) -> DataFrame:
     """Put every fitting upper chain on top of each unfinished chain, and drop those that nothing fits.
 
-    A chain's ``ways`` multiply at each fork. One whose ways would pass the limit meets the fork's mark in place of
-    its chains and stays as it is, so that no node gets more chains than the limit.
+    A chain's ``ways`` multiply at each fork, so a node has no more chains than the greatest ways among them. A
+    chain that an upper one with ``most_ways`` would take past the limit grows only where nothing forks, and else waits.
     """
-    limit = _UNSCREENED_CHAINS_PER_NODE
+    waits = f"ways > {_UNSCREENED_CHAINS_PER_NODE // most_ways}"
     # A finished chain passes through under its own node, so that finished chains do not crowd on null.
     fits = f"""
-        coalesce(above, node) = upper_node AND above IS NOT NULL AND ways <= {limit}
-        AND if(ways * upper_ways <= {limit}, NOT arrays_overlap(ids, upper_ids), upper_ids IS NULL)
+        coalesce(above, node) = upper_node AND above IS NOT NULL
+        AND (upper_ways = 1 OR NOT {waits}) AND NOT arrays_overlap(ids, upper_ids)
     """
     return (
         chains.join(upper, F.expr(fits), "left")
-        .where(f"above IS NULL OR upper_node IS NOT NULL OR ways > {limit}")
+        .where(f"above IS NULL OR upper_node IS NOT NULL OR {waits}")
         .selectExpr(
             "node",
-            "if(upper_ids IS NULL, above, upper_above) AS above",
+            "if(upper_node IS NULL, above, upper_above) AS above",
             "coalesce(concat(upper_ids, ids), ids) AS ids",
             "coalesce(concat(upper_labels, labels), labels) AS labels",
             "ways * coalesce(upper_ways, 1) AS ways",
