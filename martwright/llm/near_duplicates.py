@@ -61,14 +61,19 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each component, that with the smallest id, with its columns unchanged. Unlinked rows all stay."""
+    """One row of each component, that with the smallest id, with its columns unchanged. Unlinked rows all stay.
+
+    Of rows with the same id and text, the other columns choose one, and each task thins its own before any meet.
+    """
     linked = stash(_classify(docs, likeness, count_links=False).where("links > 0").select("digest", "keeper"))
-    rows = lookup(pack(docs, digest=text_digest()), linked, "digest")
-    is_unlinked = F.col("keeper").isNull()
-    is_keeper = (F.col("digest") == F.col("keeper.digest")) & F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id"))
-    twins = Window.partitionBy("digest", "row.doc_id").orderBy(F.when(is_keeper, F.to_json("row")))
-    kept = rows.where(is_unlinked | is_keeper).withColumn("twin", F.row_number().over(twins))
-    return unpack(kept.where(is_unlinked | (F.col("twin") == 1)))
+    rows = pack(docs, digest=text_digest())
+    keepers = (
+        lookup(rows, linked.where("digest = keeper.digest"), "digest", "inner")
+        .where(F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id")))
+        .groupBy("digest")
+        .agg(F.min_by("row", text_digest(F.to_json("row"))).alias("row"))
+    )
+    return unpack(lookup(rows, linked, "digest", "left_anti").unionByName(keepers))
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:

@@ -133,3 +133,11 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_half_alike_is_refused():
     with pytest.raises(ValueError):
         Likeness(percent=50)
+
+
+def test_a_mass_of_rows_with_one_id_and_text_leaves_the_same_one_however_they_are_dealt(spark):
+    twins = [(1, sentence("twin", 20), f"source {number}") for number in range(2000)]
+    docs = documents(spark, twins + [(None, None, None)] * 2000)
+    kept = rows_of(drop_near_duplicates(docs))
+    assert len(kept) == 2001 and len(set(kept) & set(twins)) == 1
+    assert rows_of(drop_near_duplicates(docs.repartition(7))) == kept
