@@ -26,6 +26,8 @@ from martwright.session import runs_on_one_machine
 Cipher = Callable[[Column, Column, Column], Column]
 
 KEY_SETTING = "spark.martwright.pseudonymSecret"
+# Anyone can undo what this key replaces, so it suits only texts about nobody real.
+PUBLIC_KEY = "not a secret"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 _ROUNDS = 10
@@ -184,7 +186,7 @@ def session_key(spark: SparkSession) -> str:
     key = spark.conf.get(KEY_SETTING, None)
     if key is None and not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {KEY_SETTING} to a secret key.")
-    return key or "not a secret"
+    return key or PUBLIC_KEY
 
 
 def _keyed_cipher(key: str) -> Cipher:

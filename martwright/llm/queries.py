@@ -93,9 +93,9 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymised_texts(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Each text with pseudonyms in place of its personal data, and where they stand."""
-    scrubbed = pseudonymise(read_corpus(spark, folder), session_key(spark))
+    scrubbed = pseudonymise(read_corpus(spark, folder), session_key(spark) if key is None else key)
     return scrubbed.select("doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"), "replaced")
 
 

@@ -2,6 +2,8 @@ import ipaddress
 import re
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from martwright.llm import queries
 from martwright.llm.pii import pseudonymise
 from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, numbered, sample_rows, with_clashing_columns
@@ -86,5 +88,14 @@ def test_job_replaces_the_personal_data_of_the_sample(spark, data_root):
     assert changed > 10
 
 
+def test_job_on_a_cluster_takes_a_key_and_refuses_to_run_without(spark, tmp_path, monkeypatch):
+    documents(spark, numbered(VALID["email"])).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+    scrubbed = rows_of(queries.pseudonymised_texts(spark, str(tmp_path), "test key"), "doc_id", "text")
+    assert [text for _, text in scrubbed] == list(pseudonyms(spark, VALID["email"]).values())
+    with pytest.raises(RuntimeError, match="secret key"):
+        queries.pseudonymised_texts(spark, str(tmp_path))
+
+
 def test_empty_table(spark):
     assert pseudonyms(spark, []) == {}
