@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.operators.skew import has_crowded_group
+from martwright.operators.skew import estimate_volume, spread
 from martwright.sources.scratch import materialize
 
 
@@ -26,14 +26,17 @@ def scan_in_order(
     must tell a group's distinct rows apart.
 
     If no group is crowded, a plain window does the work. Otherwise the rows are cut into ranges that are
-    scanned in parallel, and each range is then shifted by the totals of the ranges before it.
+    scanned in parallel, and each range is then shifted by the totals of the ranges before it. Either way,
+    more rows mean more tasks and not larger ones.
     """
     carried, summed = (F.lit(0) if column is None else column for column in (carried, summed))
-    if not has_crowded_group(rows, keys):
-        return _scan(rows.repartition(*keys).distinct(), keys, order, carried, summed)
+    count, crowded = estimate_volume(rows, keys)
+    if not crowded:
+        return _scan(spread(rows, count, keys).distinct(), keys, order, carried, summed)
 
     # Range bounds come from a sample. The checkpoint fixes them for both readers and for retried tasks.
-    ranged = materialize(rows.distinct().repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = spread(rows.distinct(), count, [*keys, *order], by_range=True)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     ranges = [*keys, "_range"]
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +53,7 @@ def scan_in_order(
         )
         .where("_rows < _group_rows")
     )
-    return lookup(_scan(ranged, ranges, order, carried, summed), shifts, ranges).select(
+    return lookup(_scan(spread(ranged, count, ranges), ranges, order, carried, summed), shifts, ranges).select(
         *rows.columns,
         (F.col("position") + F.zeroifnull("_rows_before")).alias("position"),
         F.coalesce("_group_rows", "group_rows").alias("group_rows"),

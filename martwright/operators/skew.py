@@ -1,27 +1,65 @@
-"""Finding out cheaply whether a key is too crowded for the plain way of doing things."""
+"""Finding out cheaply whether rows are too many or too crowded for the plain way of doing things."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The session setting for the most rows of one key that a single task may be given.
+# The session setting for the most rows that a single task may be given.
 TASK_ROWS_SETTING = "spark.martwright.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+# Fewer rows than this are not worth starting a task for, however low the setting.
+_LEAST_TASK_ROWS = 1_000
 
 # A group at the limit is sampled this often on average and reported from half of that on.
 _EXPECTED_HITS = 64
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows for one task, judged from a thin sample of the key columns.
+class Volume(NamedTuple):
+    """About how many rows there are, and whether one key has too many of them for a task."""
+
+    rows: int
+    crowded: bool
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that a single task should be given."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def estimate_volume(rows: DataFrame, keys: Sequence[str]) -> Volume:
+    """Judge the rows from a thin sample of the key columns.
 
     The answer only chooses between plans that give the same result. A group at the limit is missed about
     once in 300,000 times, and one of twice that size practically never.
     """
-    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    hits = min(_EXPECTED_HITS, task_rows)
-    sample = rows.select(*keys).sample(fraction=hits / task_rows, seed=0)
-    return not sample.groupBy(*keys).count().where(F.col("count") >= hits / 2).isEmpty()
+    limit = task_rows(rows.sparkSession)
+    hits = min(_EXPECTED_HITS, limit)
+    groups = rows.select(*keys).sample(fraction=hits / limit, seed=0).groupBy(*keys).count()
+    sampled, largest = groups.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    return Volume(sampled * limit // hits, largest >= hits / 2)
+
+
+def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task, as :func:`estimate_volume` judges it."""
+    return estimate_volume(rows, keys).crowded
+
+
+def spread(rows: DataFrame, count: int, keys: Sequence[str], *, by_range: bool = False) -> DataFrame:
+    """Shuffle about ``count`` rows by their keys, over so many tasks that each gets about :func:`task_rows` at most.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions, so what a task
+    holds in memory would grow with the input. Rows that fit one wave of tasks are left for Spark to divide.
+    """
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks = _tasks_for(spark, count)
+    one_wave = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return shuffle(tasks, *keys) if tasks > one_wave else shuffle(*keys)
+
+
+def _tasks_for(spark: SparkSession, count: int) -> int:
+    return math.ceil(count / max(task_rows(spark), _LEAST_TASK_ROWS))

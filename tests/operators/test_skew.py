@@ -65,6 +65,13 @@ def test_scan_splits_a_crowded_key(lopsided):
     assert len(set(hot)) == 1
 
 
+@pytest.mark.parametrize("key", ["id % 5000", "if(id % 3 = 0, 0, id % 5000)"])
+def test_scan_takes_more_tasks_than_shuffle_partitions_for_many_rows(spark, key):
+    rows = spark.range(ROWS, numPartitions=16).selectExpr(f"{key} AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert busiest_share(scan_in_order(rows, ["key"], ["id"])) < 0.2
+
+
 def test_copies_come_back_whole_and_spread_out(spark):
     copies = spark.range(ROWS).selectExpr("if(id < 100001, -1, id % 7000) AS key", "'same' AS note")
     joined = spark.range(-2, 7000).toDF("key").transform(combined_lookup([copies], "key"))
