@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
+from martwright.operators.skew import estimate_volume, spread, task_rows
 from martwright.plans.boms.lines import has_material, is_stock_item
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, materialize_measured
 
 # A cluster's shares are computed as if it had this many more BOMs, which mutes very small clusters.
 _CLUSTER_SMOOTHING = 2
+_SLICE_PAIRS = 10_000
 
 
 def suggest_missing_parts(
@@ -26,15 +28,34 @@ def suggest_missing_parts(
 
     Where a BOM's clusters offer too few, the list is completed with the most widely used materials.
     """
-    known = materialize(lines.where(is_stock_item() & has_material()).select("stlnr", "idnrk").distinct())
+    held = lines.where(is_stock_item() & has_material()).select("stlnr", "idnrk")
+    count, crowded = estimate_volume(held, ["stlnr"])
+    known = materialize((held if crowded else spread(held, count, ["stlnr"])).distinct())
     clusters = F.array(*(F.min(F.xxhash64(F.lit(seed), "idnrk")) for seed in range(clusterings)))
-    boms = materialize(known.groupBy("stlnr").agg(F.count("*").alias("known_materials"), clusters.alias("clusters")))
+    boms, (pairs, largest) = materialize_measured(
+        known.groupBy("stlnr").agg(F.count("*").alias("known_materials"), clusters.alias("clusters")),
+        F.struct(F.zeroifnull(F.sum("known_materials")), F.zeroifnull(F.max("known_materials"))),
+    )
 
-    offered = _cluster_offers(known, boms, typical_share).join(known, ["stlnr", "idnrk"], "left_anti")
+    offers, offer_count = _cluster_offers(known, boms, typical_share)
+    # While the offers to a BOM are sure to fit one task, a single shuffle serves to score, screen and rank them.
+    fit_one_task = largest * clusterings <= task_rows(lines.sparkSession) * typical_share
+    both = offers.unionByName(known, allowMissingColumns=True)
+    offered = (
+        spread(both, offer_count + pairs, ["stlnr"] if fit_one_task else ["stlnr", "idnrk"])
+        .groupBy("stlnr", "idnrk")
+        .agg(
+            F.max("known_materials").alias("known_materials"),
+            F.sum("share").cast("double").alias("score"),
+            F.bool_or(F.isnull("share")).alias("is_known"),
+        )
+        .where("NOT is_known")
+        .drop("is_known")
+    )
     best = materialize(_best(offered, suggestions))
     short = boms.join(best.where(F.col("rank") == suggestions), "stlnr", "left_anti")
     fallback = (
-        _popular_offers(known, short, suggestions)
+        _popular_offers(known, short, suggestions, largest)
         .join(known, ["stlnr", "idnrk"], "left_anti")
         .join(best, ["stlnr", "idnrk"], "left_anti")
     )
@@ -43,37 +64,51 @@ def suggest_missing_parts(
     )
 
 
-def _cluster_offers(known: DataFrame, boms: DataFrame, typical_share: float) -> DataFrame:
-    """The materials in at least ``typical_share`` of a BOM's cluster, scored by their shares of all its clusters.
+def _cluster_offers(known: DataFrame, boms: DataFrame, typical_share: float) -> tuple[DataFrame, int]:
+    """The materials in at least ``typical_share`` of each of a BOM's clusters with their ``share``, and their count.
 
-    A cluster can have no more of these than its mean BOM size over that share, however many BOMs it has.
+    A cluster can have no more of these than its mean BOM size over that share, however many BOMs it has. What all
+    its BOMs hold is new to none of them and left out, so a cluster of one BOM needs no materials at all.
     """
     members = boms.select("stlnr", "known_materials", F.explode("clusters").alias("cluster"))
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size")).where("cluster_size > 1")
-    holders = (
-        lookup(known, boms, "stlnr", "inner")
-        .select("idnrk", F.explode("clusters").alias("cluster"))
-        .groupBy("cluster", "idnrk")
-        .agg(F.count("*").alias("holders"))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.sum("known_materials").alias("pairs"))
+    members, (holding_count, largest) = materialize_measured(
+        lookup(members, sizes.where("cluster_size > 1"), "cluster", "inner"),
+        F.struct(F.zeroifnull(F.sum("known_materials")), F.zeroifnull(F.max("cluster_size"))),
+    )
+    shared = members.groupBy("stlnr").agg(F.collect_list(F.struct("cluster", "cluster_size", "pairs")).alias("shared"))
+
+    # A cluster's rows travel together, which compresses well. Only a large cluster is sliced by material.
+    slices = F.ceil(F.col("pairs") / _SLICE_PAIRS)
+    holdings = (
+        lookup(known, shared, "stlnr", "inner")
+        .select("idnrk", F.inline("shared"))
+        .select("cluster", F.pmod(F.xxhash64("idnrk"), slices).alias("slice"), "cluster_size", "idnrk")
     )
+    # One material of a crowded cluster can be too much for a task, so those are counted before they are shuffled.
+    limit = task_rows(known.sparkSession)
+    is_crowded = F.col("cluster_size") > limit
+    counts = spread(holdings.where(~is_crowded), holding_count, ["cluster", "slice"]).groupBy(*holdings.columns).count()
+    if largest > limit:
+        counts = counts.union(holdings.where(is_crowded).groupBy(*holdings.columns).count())
+
     share = F.col("holders") / (F.col("cluster_size") + _CLUSTER_SMOOTHING)
     # Decimals add up to the same in any order, so that equal scores stay equal.
-    typical = (
-        lookup(holders, sizes, "cluster", "inner")
-        .where(share >= typical_share)
-        .select("cluster", "idnrk", share.cast("decimal(7,6)").alias("share"))
-    )
-    return (
-        lookup(members, typical, "cluster", "inner")
-        .groupBy("stlnr", "known_materials", "idnrk")
-        .agg(F.sum("share").cast("double").alias("score"))
+    typical, offer_count = materialize_measured(
+        counts.withColumnRenamed("count", "holders")
+        .where((share >= typical_share) & (F.col("holders") < F.col("cluster_size")))
+        .select("cluster", "cluster_size", "idnrk", share.cast("decimal(7,6)").alias("share")),
+        F.zeroifnull(F.sum("cluster_size")),
     )
+    offers = lookup(members, typical.drop("cluster_size"), "cluster", "inner")
+    return offers.select("stlnr", "known_materials", "idnrk", "share"), offer_count
 
 
-def _popular_offers(known: DataFrame, boms: DataFrame, wanted: int) -> DataFrame:
+def _popular_offers(known: DataFrame, boms: DataFrame, wanted: int, largest_bom: int) -> DataFrame:
     """For each BOM, so many of the most widely used materials that ``wanted`` are new to it. Scores are negative."""
     usage = materialize(known.groupBy("idnrk").agg((-F.count("*")).alias("rarity"), F.lit(0).alias("all")))
     ranking = scan_in_order(usage, ["all"], ["rarity", "idnrk"]).select("position", "idnrk")
+    ranking = ranking.where(F.col("position") <= largest_bom + wanted)
     positions = F.sequence(F.lit(1).cast("bigint"), F.col("known_materials") + wanted)
     return lookup(boms.withColumn("position", F.explode(positions)), ranking, "position", "inner").select(
         "stlnr", "known_materials", "idnrk", (-F.col("position")).cast("double").alias("score")

@@ -8,15 +8,16 @@ from statistics import mean, median
 import pandas as pd
 import pytest
 
+from martwright.operators.skew import TASK_ROWS_SETTING
 from martwright.plans.boms.classification import SPARE_ATTRIBUTES
 from martwright.plans.hospitals.queries import hospital_saturation_forecast
 from martwright.plans.hospitals.saturation import saturation_forecast
 from martwright.plans.hospitals.sql import SATURATION_TARGETS_SQL
-from martwright.plans.models import queries, sql
+from martwright.plans.models import missing_parts, queries, sql
 from martwright.plans.models.attributes import suggest_attributes
 from martwright.plans.models.prices import price_estimates
 from martwright.plans.models.spare_flags import spare_scores
-from tests.support import assert_same_rows, frame, landing_frame, landing_of, rows_of, run_sql
+from tests.support import assert_same_rows, frame, landing_frame, landing_of, rows_of, run_sql, settings
 
 every_landing = pytest.mark.parametrize("data_dir", ["sf0.01", "dirty", "empty"], indirect=True)
 ATTRIBUTES = [attribute.text for attribute in SPARE_ATTRIBUTES]
@@ -144,3 +145,22 @@ def test_missing_part_suggestions_beat_popularity(spark, data_dir):
         baseline = {bom: [material for material in popular if material not in known[bom]][:5] for bom in known}
         model, naive = (sum(bool(later[bom] & set(lists[bom])) for bom in known) for lists in (suggested, baseline))
         assert model >= 2 * naive
+
+
+def test_materials_that_a_whole_cluster_holds_are_not_offered(spark):
+    pairs = [(bom, material) for bom in "ABC" for material in "wxy"] + [("A", "z")]
+    known = frame(spark, "stlnr string, idnrk string", pairs)
+    boms = known.groupBy("stlnr").count().selectExpr("stlnr", "count AS known_materials", "array(7L) AS clusters")
+    offers, count = missing_parts._cluster_offers(known, boms, 0.15)
+    assert (rows_of(offers, "stlnr", "idnrk"), count) == ([(bom, "z") for bom in "ABC"], 3)
+
+
+def test_missing_parts_are_the_same_when_boms_and_clusters_are_split(spark, monkeypatch):
+    pairs = [(bom, material) for bom in range(90) for material in range(12) if (bom + material) % 7]
+    pairs += [(90, material) for material in range(200)]
+    lines = landing_frame(spark, "bom_lines", [dict(stlnr=str(bom), idnrk=str(material)) for bom, material in pairs])
+    whole = rows_of(missing_parts.suggest_missing_parts(lines))
+    assert len(whole) == 90 * 5
+    monkeypatch.setattr(missing_parts, "_SLICE_PAIRS", 50)
+    with settings(spark, {TASK_ROWS_SETTING: "20"}):
+        assert rows_of(missing_parts.suggest_missing_parts(lines)) == whole
