@@ -30,8 +30,9 @@ def sales(**values):
 
 
 @pytest.mark.usefixtures("define")
-def test_prefix_is_literal_and_finds_only_catalog_views(spark, namespace):
+def test_prefix_is_literal_and_finds_only_catalog_views(spark, namespace, request):
     spark.range(1).createOrReplaceTempView("vw_sales_temporary")
+    request.addfinalizer(lambda: spark.catalog.dropTempView("vw_sales_temporary"))
     spark.range(1).write.saveAsTable(f"{namespace}.vw_sales_table")
     assert find_report_views(spark, namespace, "Sales") == ["vw_sales_a", "vw_sales_b", "vw_sales_c"]
     assert len(find_report_views(spark, namespace, "")) == 4
