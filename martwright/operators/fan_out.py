@@ -62,7 +62,8 @@ def combined_lookup(dimensions: Sequence[DataFrame], key: str) -> Callable[[Data
     parts = stacked.columns[1:]
 
     def all_at_once(rows: DataFrame) -> DataFrame:
-        lists = stacked.groupBy(key).agg(*(F.collect_list(part).alias(part) for part in parts))
+        # Spark sorts to collect, and a leading hash spares it the slow comparison of keys that begin alike.
+        lists = stacked.groupBy(F.xxhash64(key), key).agg(*(F.collect_list(part).alias(part) for part in parts))
         return lookup(rows, lists.select(key, *map(F.inline_outer, parts)), key)
 
     def one_by_one(rows: DataFrame) -> DataFrame:

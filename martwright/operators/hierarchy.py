@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, union_all
+from martwright.operators.skew import sized_shuffles
 from martwright.sources.scratch import materialize, materialize_measured
 
 SEPARATOR = "/"
@@ -41,7 +42,7 @@ def root_chains(nodes: DataFrame) -> DataFrame:
         F.count("above"),
     )
     chains, most_ways = _with_ways(chains)
-    finished, reach, screened = chains.where("above IS NULL"), 1, False
+    finished, reach, screened, links = chains.where("above IS NULL"), 1, False, unfinished
 
     while unfinished:
         growing = chains.where("above IS NOT NULL")
@@ -53,7 +54,8 @@ def root_chains(nodes: DataFrame) -> DataFrame:
         upper = upper.toDF(*(f"upper_{name}" for name in upper.columns))
         for _ in range(_STRIDE - 1):
             growing = _extend_chains(growing, upper, most_ways)
-        chains, (unfinished, ways) = materialize_measured(growing, F.struct(F.count("above"), F.max("ways")))
+        with sized_shuffles(nodes.sparkSession, links, hash_joins=True):
+            chains, (unfinished, ways) = materialize_measured(growing, F.struct(F.count("above"), F.max("ways")))
         finished, reach = finished.unionByName(chains.where("above IS NULL")), reach * _STRIDE
         most_ways = max(most_ways, ways or 1)
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import added_settings
+
 # The session setting for the most rows that a single task may be given.
 TASK_ROWS_SETTING = "spark.martwright.taskRows"
 DEFAULT_TASK_ROWS = 250_000
@@ -18,6 +21,14 @@ _LEAST_TASK_ROWS = 1_000
 # A group at the limit is sampled this often on average and reported from half of that on.
 _EXPECTED_HITS = 64
 
+# The compressed size of a shuffle partition that is safe to hold in a hash table.
+_SMALL_PARTITION = "16m"
+_HASH_JOINS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": _SMALL_PARTITION,
+    # The JVM does not compile longer methods, and the code that Spark generates for a wide join can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 class Volume(NamedTuple):
     """About how many rows there are, and whether one key has too many of them for a task."""
@@ -61,5 +72,19 @@ def spread(rows: DataFrame, count: int, keys: Sequence[str], *, by_range: bool =
     return shuffle(tasks, *keys) if tasks > one_wave else shuffle(*keys)
 
 
+def sized_shuffles(spark: SparkSession, count: int, *, hash_joins: bool = False) -> AbstractContextManager[None]:
+    """For the length of a block, cut shuffles of up to about ``count`` rows into small partitions.
+
+    Spark sorts by a key's first eight bytes and compares the rows where those tie, as they do for ids padded with
+    zeros. ``hash_joins`` avoids these sorts, except in a join that Spark measures to have a larger partition.
+    """
+    partitions = max(_tasks_for(spark, count), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SMALL_PARTITION,
+    }
+    return added_settings(spark, settings | _HASH_JOINS if hash_joins else settings)
+
+
 def _tasks_for(spark: SparkSession, count: int) -> int:
     return math.ceil(count / max(task_rows(spark), _LEAST_TASK_ROWS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import union_all
+from martwright.operators.skew import sized_shuffles
 from martwright.plans.equipment.master import model_families, publish_equipment_view
 from martwright.plans.equipment.structure import equipment_structure
 from martwright.plans.mart.items import bom_items
@@ -43,8 +44,11 @@ def publish_mart(
     seed_table(spark, class_codes, "klart string", [(code,) for code in CLASS_CODES])
     publish_view(spark, f"TABLE {quote_name(class_codes)}", f"{access_namespace}.v_class_codes")
     master = publish_equipment_view(spark, landing_namespace, access_namespace, rules)
-    structure = publish(equipment_structure(master, model_families(landing, rules), rules), "structure")
-    publish(bom_items(landing, structure, rules), "bom_items")
+    with sized_shuffles(spark, landing.table("equipment_versions").count(), hash_joins=True):
+        structure = publish(equipment_structure(master, model_families(landing, rules), rules), "structure")
+    # Items are joined by sorting, since sorted rows are written faster and take less space.
+    with sized_shuffles(spark, landing.table("bom_lines").count()):
+        publish(bom_items(landing, structure, rules), "bom_items")
 
 
 def mart_inventory(spark: SparkSession, analytics_namespace: str, access_namespace: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.fan_out import combined_lookup, fan_out_join
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
-from martwright.operators.skew import has_crowded_group
+from martwright.operators.skew import has_crowded_group, sized_shuffles
 from martwright.operators.versions import latest_rows
 from tests.support import MINIATURE_CLUSTER, busiest_share, frame, plan_of, rows_of, settings
 
@@ -72,6 +72,21 @@ def test_scan_takes_more_tasks_than_shuffle_partitions_for_many_rows(spark, key)
         assert busiest_share(scan_in_order(rows, ["key"], ["id"])) < 0.2
 
 
+def test_sized_shuffles_grow_with_the_rows_and_join_by_hashing_within_their_block(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def join_plan():
+        joined = session.range(5000).join(session.range(4000), "id", "left")
+        assert len(joined.collect()) == 5000
+        return plan_of(joined, capsys)
+
+    with sized_shuffles(session, 10_000_000, hash_joins=True):
+        plan = join_plan()
+    assert "ShuffledHashJoin" in plan and ", 40), ENSURE_REQUIREMENTS" in plan
+    assert "SortMergeJoin" in join_plan()
+
+
 def test_copies_come_back_whole_and_spread_out(spark):
     copies = spark.range(ROWS).selectExpr("if(id < 100001, -1, id % 7000) AS key", "'same' AS note")
     joined = spark.range(-2, 7000).toDF("key").transform(combined_lookup([copies], "key"))
