@@ -13,7 +13,7 @@ from martwright.plans.equipment.structure import structure_from_landing
 from martwright.plans.mart import analysis, items, publish, star
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.sources.landing import Landing, register_landing
-from martwright.sources.scratch import fresh_namespace
+from martwright.sources.scratch import fresh_namespace, materialize
 from martwright.sources.tables import publish_session_view
 
 
@@ -36,7 +36,7 @@ def spare_parts_mart_publish(spark: SparkSession, data_dir: str, rules: MartRule
 def spare_parts_star_load(spark: SparkSession, data_dir: str, new_from: date = date(2023, 1, 1)) -> DataFrame:
     """Load the star schema with the BOMs as they stood before a day, reload it with all, and read it back."""
     landing, namespace = Landing.in_folder(spark, data_dir), fresh_namespace(spark, "star")
-    structure = structure_from_landing(landing)
+    structure = materialize(structure_from_landing(landing).select("equnr"))
     for load in (landing.loaded_before(new_from, *BOM_TABLES), landing):
         star.load_star(load, structure, namespace)
     return star.read_star(spark, namespace)

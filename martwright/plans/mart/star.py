@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from martwright.operators.fan_out import fan_out_join
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import scan_in_order
+from martwright.operators.skew import sized_shuffles
 from martwright.operators.versions import winning_rows
 from martwright.plans.boms.lines import LINE, has_material, is_stock_item, live_alternatives
 from martwright.plans.mart.items import headers_in_scope, narrow_to_boms
 from martwright.plans.materials.prices import material_prices
 from martwright.plans.rules import DEFAULT_RULES, MartRules
 from martwright.plans.texts import equipment_texts, material_texts
+from martwright.session import side_by_side
 from martwright.sources.keyed import KeyedTable
 from martwright.sources.landing import Landing
 from martwright.sources.scratch import materialize
@@ -33,27 +35,41 @@ def load_star(landing: Landing, structure: DataFrame, namespace: str, rules: Mar
     Among tied versions of a line, that with the greatest material and then quantity is the fact. Dimensions are
     stored before the facts and never lose a member, so stored facts always find theirs, also after a stop.
     """
+    with sized_shuffles(landing.spark, landing.table("bom_lines").count(), hash_joins=True):
+        _load_star(landing, structure, namespace, rules)
+
+
+def _load_star(landing: Landing, structure: DataFrame, namespace: str, rules: MartRules) -> None:
     landing, headers = narrow_to_boms(landing, headers_in_scope(landing, structure, rules))
     versions = landing.table("bom_lines").where(is_stock_item() & F.col("stpoz").isNotNull())
     latest = winning_rows(versions, LINE, ["stpoz", "idnrk", "menge"])
     active = latest.join(live_alternatives(landing.table("bom_status")), list(LINE), "left_semi")
-    lines = materialize(lookup(active, headers.select("stlnr").distinct(), "stlnr", "left_semi"))
+    lines = materialize(lookup(active.drop("stpoz"), headers.select("stlnr").distinct(), "stlnr", "left_semi"))
 
-    labels = equipment_texts(landing, rules).groupBy("equnr").agg(F.max("label").alias("label"))
+    labels = _greatest_text(equipment_texts(landing, rules), "equnr", "label")
     users = lookup(headers, lines.select("stlnr").distinct(), "stlnr", "left_semi").select("equnr").distinct()
-    equipment = merge_members(users.join(labels, "equnr", "left"), f"{namespace}.{EQUIPMENT_TABLE}", "equipment_key")
+    labelled = users.join(labels, "equnr", "left")
 
-    texts = material_texts(landing, rules).groupBy("idnrk").agg(F.max("material_text").alias("material_text"))
+    texts = _greatest_text(material_texts(landing, rules), "idnrk", "material_text")
     used = lines.where(has_material()).select("idnrk").distinct()
     described = used.join(texts, "idnrk", "left").join(material_prices(landing, rules), "idnrk", "left")
-    materials = merge_members(described, f"{namespace}.{MATERIAL_TABLE}", "material_key")
+    equipment, materials = side_by_side(
+        landing.spark,
+        lambda: merge_members(labelled, f"{namespace}.{EQUIPMENT_TABLE}", "equipment_key"),
+        lambda: merge_members(described, f"{namespace}.{MATERIAL_TABLE}", "material_key"),
+    )
 
-    keyed_headers = materialize(lookup(headers, equipment, "equnr"))
+    keyed_headers = materialize(lookup(headers, equipment, "equnr").drop("equnr"))
     facts = fan_out_join(lookup(lines, materials, "idnrk"), keyed_headers, ["stlnr"])
     facts = facts.select("equipment_key", *LINE, "material_key", "menge").fillna({"material_key": NO_MATERIAL})
     replace_table(facts, f"{namespace}.{FACT_TABLE}")
 
 
+def _greatest_text(texts: DataFrame, member: str, text: str) -> DataFrame:
+    """Each member's greatest text. Spark sorts to find it, which is faster by a hash than by ids that begin alike."""
+    return texts.groupBy(F.xxhash64(member), member).agg(F.max(text).alias(text)).select(member, text)
+
+
 def merge_members(members: DataFrame, name: str, key: str) -> DataFrame:
     """Upsert members, whose first column is their id, into a dimension, and return each one's id and ``key``.
 

@@ -4,7 +4,7 @@ import pytest
 
 from martwright import Landing, MartRules
 from martwright.plans.boms.lines import active_lines
-from martwright.plans.mart import publish
+from martwright.plans.mart import publish, queries, star
 from martwright.plans.mart.items import bom_items
 from martwright.plans.mart.sql import BOM_ITEMS_SQL
 from martwright.sources.landing import register_landing
@@ -99,3 +99,11 @@ def test_deployment_that_stopped_is_completed_by_a_rerun(spark, data_root, names
     counts = dict(rows_of(publish.mart_inventory(spark, analytics, access), "object_name", "row_count"))
     assert (counts["class_codes"], counts["v_class_codes"], counts["v_bom_items"]) == (2, 2, len(expected))
     assert [table.tableType for table in spark.catalog.listTables(access) if not table.isTemporary] == ["VIEW"] * 4
+
+
+def test_star_loads_share_one_computed_structure(spark, landing_folders, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(star, "load_star", lambda _, structure, __: plans.append(plan_of(structure, capsys)))
+    monkeypatch.setattr(star, "read_star", lambda *_: None)
+    queries.spare_parts_star_load(spark, landing_folders["dirty"])
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
