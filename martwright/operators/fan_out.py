@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.text import all_present
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
@@ -52,6 +53,19 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     return lookup(calm(rows), calm(partners), keys, how).unionByName(tiles.drop("_rows", "_partners"))
 
 
+def mean_partners(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> float:
+    """How many partners the rows that find any have on average, or 0. Only counts per key are shuffled."""
+    is_row = F.col("_is_row")
+    both = rows.select(*keys, F.lit(True).alias("_is_row")).union(partners.select(*keys, F.lit(False)))
+    counts = (
+        both.where(all_present(keys))
+        .groupBy(*keys)
+        .agg(F.count_if(is_row).cast("double").alias("_rows"), F.count_if(~is_row).alias("_partners"))
+        .where("_rows > 0 AND _partners > 0")
+    )
+    return counts.selectExpr("zeroifnull(sum(_rows * _partners) / sum(_rows))").first()[0]
+
+
 def combined_lookup(dimensions: Sequence[DataFrame], key: str) -> Callable[[DataFrame], DataFrame]:
     """Store and measure several dimensions of one key, and return the step that left-joins them all to rows.
 

@@ -45,6 +45,11 @@ def class_key() -> Column:
     return F.concat(F.lit(EQUIPMENT_BOM), "stlnr", "clszu")
 
 
+def status_key() -> Column:
+    """The key under which the ERP keeps a line's status, run together like :func:`class_key`."""
+    return F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM))
+
+
 def maintenance_links(links: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The distinct pairs of an equipment and a BOM that it uses for maintenance."""
     return links.where(as_number("stlan") == rules.bom_usage).select("equnr", "stlnr").distinct()
@@ -113,7 +118,7 @@ def active_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
         "stpoz",
         *LINE_DETAILS,
         class_key().alias("class_key"),
-        F.concat("stlkn", "stlnr", F.lit(EQUIPMENT_BOM)).alias("status_key"),
+        status_key().alias("status_key"),
         "stlal",
         "lkenz",
     )

@@ -9,12 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.fan_out import combined_lookup, fan_out_join
+from martwright.operators.fan_out import combined_lookup, fan_out_join, mean_partners
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter
 from martwright.plans.boms.classification import line_classification
-from martwright.plans.boms.lines import BOM_TABLES, active_lines, maintenance_links
+from martwright.plans.boms.lines import (
+    BOM_TABLES,
+    active_lines,
+    class_key,
+    is_stock_item,
+    maintenance_links,
+    status_key,
+)
 from martwright.plans.materials.prices import VALUATION_COLUMNS, list_prices, plant_valuations, status_dates
-from martwright.plans.rules import DEFAULT_RULES, MartRules
+from martwright.plans.rules import DEFAULT_RULES, EQUIPMENT_BOM, MartRules
 from martwright.plans.texts import material_texts
 from martwright.session import side_by_side
 from martwright.sources.landing import Landing
@@ -23,6 +30,9 @@ from martwright.sources.scratch import materialize_measured
 # Reports link on these further names for the BOM and material numbers.
 _LINK_KEYS = {"bill_of_material": "stlnr", "amount_key": "idnrk", "price_key": "idnrk", "date_key": "idnrk"}
 
+# Material details nearly double a line's columns, so this many copies without them are less than one with them.
+_FEW_EQUIPMENT_PER_LINE = 1.5
+
 ITEM_COLUMNS = (
     *("equnr", "stlnr", "bill_of_material", "datuv", "menge", "potx1", "posnr", "stlty", "stlkn"),
     *("amount_key", "price_key", "date_key", "idnrk", "material_text", "erskz", "clszu", "stpoz"),
@@ -64,15 +74,28 @@ def material_dimensions(landing: Landing, rules: MartRules = DEFAULT_RULES) -> l
 def bom_items(landing: Landing, structure: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """The item list for the equipment in the structure.
 
-    Each line is described once, and only then repeated for the equipment that uses its BOM.
+    Lines are shuffled as narrow as possible. Material details widen a line and repeat it per price and plant, so
+    they are joined last. Only where BOMs are widely shared is each line described first, and then repeated for the
+    equipment that uses its BOM. Columns that follow from others are filled in after the joins.
     """
     (narrowed, headers), with_materials, classes = side_by_side(
         landing.spark,
         lambda: narrow_to_boms(landing, headers_in_scope(landing, structure, rules)),
         lambda: combined_lookup(material_dimensions(landing, rules), "idnrk"),
-        lambda: line_classification(landing, rules).withColumn("class_key", F.col("objek")),
+        lambda: line_classification(landing, rules).withColumnRenamed("objek", "class_key"),
     )
     lines = active_lines(narrowed.table("bom_lines"), narrowed.table("bom_status"))
-    described = with_materials(lookup(lines, classes, "class_key"))
+    derived = {
+        "stlty": F.lit(EQUIPMENT_BOM),
+        "class_key": class_key(),
+        "status_key": status_key(),
+        # Every classified object has a class type, whereas its number may be missing.
+        "objek": F.when(F.col("klart").isNotNull(), class_key()),
+    }
+    classified = lookup(lines, classes, "class_key").drop(*derived)
+    if mean_partners(landing.table("bom_lines").where(is_stock_item()), headers, ["stlnr"]) <= _FEW_EQUIPMENT_PER_LINE:
+        items = with_materials(fan_out_join(classified, headers, ["stlnr"]))
+    else:
+        items = fan_out_join(with_materials(classified), headers, ["stlnr"])
     columns = (f"{_LINK_KEYS.get(name, name)} AS {name}" for name in ITEM_COLUMNS)
-    return fan_out_join(described, headers, ["stlnr"]).selectExpr(*columns)
+    return items.withColumns(derived).selectExpr(*columns)

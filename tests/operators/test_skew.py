@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.fan_out import combined_lookup, fan_out_join
+from martwright.operators.fan_out import combined_lookup, fan_out_join, mean_partners
 from martwright.operators.joins import PREFILTER_KEYS, lookup, prefilter, sharded_join
 from martwright.operators.ordering import scan_in_order
 from martwright.operators.skew import has_crowded_group, sized_shuffles
@@ -104,6 +104,13 @@ def test_fan_out_join_gives_the_rows_of_a_plain_join_from_many_tasks(spark, how)
     assert busiest_share(joined) < 0.15
 
 
+def test_mean_partners_weighs_each_key_by_its_rows(spark):
+    rows = frame(spark, "key int", [(1,), (1,), (1,), (2,), (3,), (None,)])
+    partners = frame(spark, "key int", [*[(1,)] * 5, (2,), (4,), (None,)])
+    assert mean_partners(rows, partners, ["key"]) == (3 * 5 + 1) / 4
+    assert mean_partners(rows, partners.limit(0), ["key"]) == 0
+
+
 def test_sharded_join_spreads_the_pairs_of_one_group(spark):
     group = spark.range(1000).selectExpr("id div 1000 AS key", "id", "1000 AS size")
     pairs = sharded_join(group.withColumnRenamed("id", "other"), group, "key", "id", "size", shard_rows=10)

@@ -1,5 +1,7 @@
 """Hand-made cases for the mart's items and its deployment."""
 
+import re
+
 import pytest
 
 from martwright import Landing, MartRules
@@ -9,7 +11,7 @@ from martwright.plans.mart.items import bom_items
 from martwright.plans.mart.sql import BOM_ITEMS_SQL
 from martwright.sources.landing import register_landing
 from martwright.sources.tables import read_table
-from tests.support import assert_matches_sql, frame, landing_of, plan_of, rows_of, settings
+from tests.support import assert_matches_sql, frame, in_order, landing_of, plan_of, rows_of, settings
 
 CONDITION = dict(tabname="A909", knumh="K", matnr="M", kschl="PR00", vkorg="1100", datbi="99991231")
 AMOUNT = dict(tabname="KONP", knumh="K", kunnr="", kbetr=5)
@@ -76,6 +78,37 @@ def test_alternatives_attributes_and_valuations_multiply(spark):
     assert items(spark, MartRules(bom_usage=1), **tables).count() == 0
 
 
+def items_of_users(spark, users, **tables):
+    """The mart of a BOM that the given equipment use."""
+    landing = landing_of(spark, bom_links=[dict(equnr=equnr) for equnr in users], **tables)
+    return bom_items(landing, frame(spark, "equnr string", [(equnr,) for equnr in users]))
+
+
+@pytest.mark.parametrize(("users", "last_key"), [("1", "idnrk"), ("123", "stlnr")])
+def test_the_join_that_adds_most_to_a_line_comes_last(spark, capsys, users, last_key):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(items_of_users(spark, users, bom_lines=[{}], bom_status=[{}]), capsys)
+    assert re.search(r"Join \[(\w+)#", plan)[1] == last_key
+    assert "status_key" not in plan.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("users", ["1", "123"])
+def test_null_keys_and_repeats_give_the_same_items_in_either_join_order(spark, users):
+    lines = [dict(clszu="7"), dict(stlkn="2", clszu="8", idnrk=None), dict(stlkn="3", idnrk=""), dict(stlkn=None)]
+    result = items_of_users(
+        spark,
+        users,
+        bom_lines=lines * 2,
+        bom_status=[dict(stlkn=node) for node in ("1", "1", "2", "3", None)],
+        class_records=[{**OBJECT, "cuobj": None}] * 2,
+        material_records=[VALUATION] * 2,
+    )
+    valued = ("E", "M", "EB7", "1BE", "EB7", None, "1100")
+    expected = [valued, valued, ("E", None, "EB8", "2BE", None, None, None), ("E", "", None, "3BE", None, None, None)]
+    columns = ("equnr", "stlty", "idnrk", "class_key", "status_key", "objek", "cuobj", "bwkey")
+    assert rows_of(result, *columns) == in_order((equnr, *row) for equnr in users for row in expected)
+
+
 def test_active_lines_shuffle_each_table_once(spark, data_root, capsys):
     landing = Landing.in_folder(spark, str(data_root / "sf0.001"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
