Read a batch and its keyed table once per merge

Symptom: stream_bom_latest_lines read 17.9 million rows to load 2.0 million line versions.
Evidence: Each batch was scanned twice and reduced twice. From the second batch on, the stored rows were rebuilt from the table's log three times: to look for crowded keys, to pick the latest versions and to find the changes.
Fix: A merge stores the batch and the table's rows for its keys once, reduces them together, and finds the changes against that same copy. Each key hash is broadcast once instead of once per row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1359 -> 1098 s, shuffle 4.41 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 6420 -> 4433 s, shuffle 38.40 -> 23.97 GB, spill 1.87 -> 2.03 GB, read 20.58 -> 14.44 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1345 -> 1001 s, shuffle 4.30 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.27 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_measured
+from martwright.sources.scratch import materialize, materialize_measured
 from martwright.sources.tables import (
     BATCH_COLUMN,
     append_batch,
@@ -86,20 +86,31 @@ class KeyedTable:
 
         ``resolve`` reduces any rows to those that the table should hold for their keys. If resolving its
         own output again, in any mix, changes nothing, then batches may be replayed and come in any order.
+
+        The batch, which has the table's columns, and the table are each read once, and resolved together.
         """
-        rows, touched = self.footprint(resolve(batch))
-        self.replace(touched, resolve(self.read(touched).unionByName(rows)) if self._batches() else rows)
+        rows, named = self.footprint(batch.select(*self.columns))
+        touched = Footprint(named.key_hashes.distinct(), named.size)
+        if not self._batches():
+            self.replace(touched, resolve(rows))
+        elif touched.size:
+            held = materialize(self.read(touched))
+            self._write_changes(held, resolve(held.unionByName(rows)))
         return touched
 
     def replace(self, touched: Footprint, rows: DataFrame) -> None:
         """Put ``rows``, which are distinct and lie within the footprint, in the place of all rows within it."""
         if not touched.size:
             return
-        batches, wanted = self._batches(), _marked(rows.select(*self.columns), True)
-        if not batches:
-            append_batch(wanted, self.log, 0)
-            return
-        compared = wanted.union(_marked(self.read(touched), False)).groupBy(*self.columns)
+        if self._batches():
+            self._write_changes(self.read(touched), rows)
+        else:
+            append_batch(_marked(rows.select(*self.columns), True), self.log, 0)
+
+    def _write_changes(self, held: DataFrame, wanted: DataFrame) -> None:
+        """Add a batch of the rows that must come and go to turn the ``held`` rows into the ``wanted`` ones."""
+        batches = self._batches()
+        compared = _marked(wanted.select(*self.columns), True).union(_marked(held, False)).groupBy(*self.columns)
         differing = compared.agg(F.when(F.count("*") == 1, F.first("_present")).alias("_present"))
         changes, count = materialize_measured(differing.where("_present IS NOT NULL"), F.count("*"))
         if count:

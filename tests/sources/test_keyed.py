@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.sources import keyed
 from martwright.sources.keyed import KeyedTable
 from martwright.sources.tables import read_table
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 
 SCHEMA = "key int, value int"
 AT_FIRST = {key: 1 for key in [*range(19), None]}
@@ -60,6 +60,38 @@ def test_batch_without_news_writes_nothing(spark, table, rows):
     assert file_sizes(table) == before
 
 
+def test_merge_reads_the_batch_and_the_table_once(spark, table, tmp_path, monkeypatch, capsys):
+    frame(spark, SCHEMA, [(3, 5)]).write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    stored, resolved, store = [], [], type(batch).checkpoint
+
+    def noting_store(rows):
+        stored.append(plan_of(rows, capsys))
+        return store(rows)
+
+    def noting_resolve(rows):
+        resolved.append(plan_of(rows, capsys))
+        return greatest(rows)
+
+    monkeypatch.setattr(type(batch), "checkpoint", noting_store)
+    table.merge(batch, noting_resolve)
+    assert [plan.count("FileScan") for plan in resolved] == [0]
+    assert ["FileScan" in plan for plan in stored] == [True, True, False]
+    assert_holds(table, AT_FIRST | {3: 5})
+
+
+def test_rows_that_resolving_drops_leave_the_table_as_it_is(spark, namespace):
+    table = KeyedTable.open(f"{namespace}.t", frame(spark, SCHEMA, []), ["key"])
+    for batch, expected in [
+        ([], {}),
+        ([(1, None), (None, None)], {}),
+        ([(1, 2), (1, 2), (None, 3), (2, None)], {1: 2, None: 3}),
+        ([(1, None), (None, None)], {1: 2, None: 3}),
+    ]:
+        table.merge(frame(spark, SCHEMA, batch), lambda rows: greatest(rows.where("value IS NOT NULL")))
+        assert_holds(table, expected)
+
+
 def test_table_can_be_emptied_and_filled_again(table):
     put(table, AT_FIRST, {})
     assert_holds(table, {})
