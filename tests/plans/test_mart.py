@@ -109,6 +109,15 @@ def test_null_keys_and_repeats_give_the_same_items_in_either_join_order(spark, u
     assert rows_of(result, *columns) == in_order((equnr, *row) for equnr in users for row in expected)
 
 
+def test_published_items_are_whole_and_never_shuffled_with_their_material_details(spark, data_root, capsys):
+    data_dir = str(data_root / "sf0.001")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = queries.bom_items(spark, data_dir)
+        plan = plan_of(result, capsys)
+    assert re.search(r"Join \[(\w+)#", plan)[1] == "idnrk"
+    assert assert_matches_sql(result, data_dir, BOM_ITEMS_SQL)
+
+
 def test_active_lines_shuffle_each_table_once(spark, data_root, capsys):
     landing = Landing.in_folder(spark, str(data_root / "sf0.001"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
